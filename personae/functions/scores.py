@@ -17,11 +17,11 @@ def score_above(score: Column, threshold: float) -> Column:
     range fall back to a double, which is exact enough far from the threshold.
     Text that is not a number never passes (a double alone would let NaN pass).
     """
-    as_decimal = F.try_cast(score, "decimal(38,18)")
+    as_decimal = score.try_cast("decimal(38,18)")
     limit = F.lit(threshold).cast("decimal(38,18)")
     return F.coalesce(
         score.rlike(NUMBER_PATTERN)
-        & F.coalesce(as_decimal > limit, F.try_cast(score, "double") > F.lit(threshold)),
+        & F.coalesce(as_decimal > limit, score.try_cast("double") > F.lit(threshold)),
         F.lit(False),
     )
 

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from personae.operators import outcomes as oc
 from personae.operators import visits as vs
-from personae.sources.clicklog import parse_click_lines
+from personae.sources import clicklog
 from personae.sources.tables import query_view, read_table
 
 PREVIEW_ROWS = 20
 
 
 def _clicks(spark: SparkSession, root: str) -> DataFrame:
-    return parse_click_lines(read_table(spark, root, "click_lines"))
+    return clicklog.parse_click_lines(read_table(spark, root, "click_lines"))
 
 
-def parse_click_lines_query(spark: SparkSession, root: str) -> DataFrame:
+def parse_click_lines(spark: SparkSession, root: str) -> DataFrame:
     """Click lines split into the five string fields by position."""
     return _clicks(spark, root)
 
@@ -150,7 +150,7 @@ SELECT cookie AS cookie_id,
 FROM o GROUP BY cookie
 """
 
-PARSE_CLICK_LINES_QUERY_SQL = CLICKS_SQL
+PARSE_CLICK_LINES_SQL = CLICKS_SQL
 
 PREVIEW_ROWS_SQL = f"SELECT * FROM ({CLICKS_SQL}) c ORDER BY seq LIMIT 20"
 

@@ -72,6 +72,12 @@ def allowed_merchant_messages(spark: SparkSession, root: str) -> DataFrame:
     return mg.allowed_merchant_messages(_decoded(spark, root), _allowlist(spark, root))
 
 
+def accepted_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Records that pass every check of the label job; with the rejected
+    messages they account for every archived row."""
+    return mg.accepted_messages(_decoded(spark, root), _allowlist(spark, root))
+
+
 def latest_orders(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root).drop("version")
 
@@ -226,6 +232,10 @@ SELECT {RECORD_SQL} FROM ({CONFIDENT_SQL}) c
 WHERE merchant IN (SELECT oid_traderno FROM ({MERCHANT_ALLOWLIST_SQL}) a)
 """
 
+ACCEPTED_MESSAGES_SQL = f"""
+SELECT * FROM ({ALLOWED_MERCHANT_MESSAGES_SQL}) a WHERE order_id IS NOT NULL AND order_id <> ''
+"""
+
 LATEST_ORDERS_SQL = f"""
 SELECT order_id, r.identity, r.device, r.merchant, CAST(r."timestamp" AS DATE) AS day FROM (
   SELECT order_id, arg_max({{'identity': identity, 'device': device, 'merchant': merchant,

@@ -8,8 +8,9 @@ Every micro-batch runs the batch operators of the label job:
 2. keep the latest version of each order within the batch and merge it
    into the order state, where a stored row is replaced only by a newer
    version (snapshot rows carry no version and always lose);
-3. recompute the daily counts for the days the batch touched and replace
-   those day partitions of the published cells;
+3. recompute the daily counts for the days the batch touched (all days of
+   the starting state on the first batch) and replace those day partitions
+   of the published cells;
 4. write the offset ledger last.
 
 Each output of batch N is written to a location named by N (or to the
@@ -149,7 +150,10 @@ class LabelBatchWriter:
         state.write.mode("overwrite").parquet(self.paths.state(batch_id))
 
         stored = spark.read.parquet(self.paths.state(batch_id))
-        touched = stored.join(F.broadcast(touched_days), "DATADATE", "left_semi")
+        # The first batch publishes every day of the starting state; later
+        # batches only the days whose orders they changed.
+        touched = stored if batch_id == 0 else stored.join(
+            F.broadcast(touched_days), "DATADATE", "left_semi")
         replace_partitions(od.metrics_to_cells(od.daily_identity_metrics(touched)),
                            self.paths.cells, ["day"])
 

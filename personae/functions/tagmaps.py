@@ -12,7 +12,7 @@ MISSING_WEIGHT = "-999999"
 
 def sorted_entries(m: Column) -> Column:
     """Map entries as an array of (key, value) structs in UTF-8 byte order of key."""
-    return F.array_sort(F.map_entries(m))
+    return F.sort_array(F.map_entries(m))
 
 
 def render_map(m: Column) -> Column:

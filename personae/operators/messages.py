@@ -103,9 +103,14 @@ def stamp_day(messages: DataFrame, time_col: str | None = "timestamp") -> DataFr
     return messages.withColumn("day", day)
 
 
-def rejected_messages(decoded: DataFrame, allowlist: DataFrame,
-                      threshold: float = SCORE_THRESHOLD) -> DataFrame:
-    """Messages the label job does not accept, each with its first failing check."""
+def screen_messages(decoded: DataFrame, allowlist: DataFrame,
+                    threshold: float = SCORE_THRESHOLD) -> DataFrame:
+    """Every decoded message with ``reason``, its first failing check (NULL if accepted).
+
+    Checks in order: corrupt, no_identity, no_score, low_score,
+    merchant_not_allowed, no_order_id.  The allowlist has one row per
+    merchant, so the left join never multiplies messages.
+    """
     ids = allowlist.select(F.col("oid_traderno").alias("merchant"), F.lit(True).alias("_allowed"))
     checked = decoded.join(ids, "merchant", "left")
     reason = (F.when(F.col("corrupt"), "corrupt")
@@ -114,8 +119,15 @@ def rejected_messages(decoded: DataFrame, allowlist: DataFrame,
               .when(~score_above(F.col("score"), threshold), "low_score")
               .when(F.col("_allowed").isNull(), "merchant_not_allowed")
               .when(F.col("order_id").isNull() | (F.col("order_id") == ""), "no_order_id"))
-    return checked.select("topic", "partition", "offset", "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    return checked.select(*RECORD_COLUMNS, "value", reason.alias("reason"))
+
+
+def rejected_messages(decoded: DataFrame, allowlist: DataFrame,
+                      threshold: float = SCORE_THRESHOLD) -> DataFrame:
+    """Messages the label job does not accept, each with its first failing check."""
+    screened = screen_messages(decoded, allowlist, threshold)
+    return screened.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "value", "reason")
 
 
 def accepted_messages(decoded: DataFrame, allowlist: DataFrame,

@@ -49,7 +49,7 @@ def visit_rollup(visits: DataFrame) -> DataFrame:
     item = F.struct("seq", "event", "start_time", "end_time")
     blocks = visits.withColumn("block", F.floor(F.col("seq") / SEQ_CHUNK)).groupBy(
         "cookie", "block").agg(
-        F.array_sort(F.collect_list(item)).alias("items"),
+        F.sort_array(F.collect_list(item)).alias("items"),
         F.min(start).alias("lo"), F.max(end).alias("hi"))
 
     def joined(field: str):
@@ -59,7 +59,7 @@ def visit_rollup(visits: DataFrame) -> DataFrame:
         "block", joined("event").alias("e"), joined("start_time").alias("s"),
         joined("end_time").alias("t")).alias("part"))
     agg = blocks.groupBy("cookie").agg(
-        F.array_sort(F.collect_list("part")).alias("parts"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
         F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     def concat(field: str):

@@ -71,7 +71,7 @@ def invert_tag_maps(profiles: DataFrame) -> DataFrame:
     Entries with a value are sorted by (value, key); the last entry of each
     run of equal values holds the greatest key and is the one kept.
     """
-    pairs = F.array_sort(F.transform(
+    pairs = F.sort_array(F.transform(
         F.filter(F.map_entries("tagsmap"), lambda e: e["value"].isNotNull()),
         lambda e: F.struct(e["value"].alias("k"), e["key"].alias("v"))))
     staged = profiles.select("cookieid", "data_date", pairs.alias("pairs"))

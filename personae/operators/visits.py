@@ -102,17 +102,25 @@ def click_piece(clicks: DataFrame) -> Column:
 
 
 def _chunks(clicks: DataFrame, extra: list[Column]) -> DataFrame:
-    """Level one: per cookie, date and time prefix, the ordered path chunk."""
-    keyed = with_cookie(clicks).withColumn("tkey", F.substring("time", 1, CHUNK_PREFIX))
-    piece = F.struct("time", "seq", click_piece(clicks).alias("piece"))
+    """Level one: per cookie, date and time prefix, the ordered path chunk.
+
+    Row-level values (chunk key, path piece, parsed moment) are computed in
+    a projection first, which runs in generated code; the aggregation then
+    only moves ready values.
+    """
+    keyed = with_cookie(clicks).select(
+        "cookie", "data_date", "time", "seq", "event", "ispaid",
+        F.substring("time", 1, CHUNK_PREFIX).alias("tkey"),
+        F.struct("time", "seq", click_piece(clicks).alias("piece")).alias("piece"),
+        _moment().alias("m"))
     return keyed.groupBy("cookie", "data_date", "tkey").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(piece)), lambda x: x["piece"]), "")
+        F.array_join(F.transform(F.sort_array(F.collect_list("piece")), lambda x: x["piece"]), "")
         .alias("chunk"), *extra)
 
 
 def _join_chunks() -> Column:
     chunk = F.struct("data_date", "tkey", "chunk")
-    return F.array_join(F.transform(F.array_sort(F.collect_list(chunk)), lambda x: x["chunk"]),
+    return F.array_join(F.transform(F.sort_array(F.collect_list(chunk)), lambda x: x["chunk"]),
                         "").alias("path")
 
 
@@ -131,9 +139,9 @@ def first_events(clicks: DataFrame, n: int = 3) -> DataFrame:
     keyed = with_cookie(clicks).withColumn("tkey", F.substring("time", 1, CHUNK_PREFIX))
     item = F.struct("data_date", "time", "seq", "event")
     heads = keyed.groupBy("cookie", "data_date", "tkey").agg(
-        F.slice(F.array_sort(F.collect_list(item)), 1, n).alias("head"))
+        F.slice(F.sort_array(F.collect_list(item)), 1, n).alias("head"))
     top = heads.groupBy("cookie").agg(
-        F.slice(F.array_sort(F.flatten(F.collect_list("head"))), 1, n).alias("top"))
+        F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, n).alias("top"))
     return top.select(F.col("cookie").alias("cookie_id"),
                       *[F.get("top", i)["event"].alias(f"event_{i + 1}") for i in range(n)])
 
@@ -146,7 +154,7 @@ def first_visit_summary(clicks: DataFrame) -> DataFrame:
     """
     chunks = _chunks(clicks, [
         F.count(F.lit(1)).alias("n"), _first(), _last(),
-        F.min(_moment()).alias("lo"), F.max(_moment()).alias("hi")])
+        F.min("m").alias("lo"), F.max("m").alias("hi")])
     agg = chunks.groupBy("cookie").agg(
         _join_chunks(), F.sum("n").alias("n"), F.min("first").alias("first"),
         F.max("last").alias("last"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))

@@ -2,24 +2,29 @@
 
 Every micro-batch runs the batch operators of the label job:
 
-1. decode and validate the payloads, and filter them against the merchant
-   dimension read afresh for this batch (a dimension change is seen by the
-   next batch, at any time of day);
+1. decode and screen the payloads against the merchant dimension read
+   afresh for this batch (a dimension change is seen by the next batch, at
+   any time of day); accepted and rejected records are written apart, as
+   two partitions of one screening table per batch;
 2. keep the latest version of each order within the batch and merge it
    into the order state, where a stored row is replaced only by a newer
-   version (snapshot rows carry no version and always lose);
+   version (rows of the starting table carry no version and always lose);
 3. recompute the daily counts for the days the batch touched (all days of
    the starting state on the first batch) and replace those day partitions
    of the published cells;
 4. write the offset ledger last.
 
-Each output of batch N is written to a location named by N (or to the
-day partitions it replaces), computed from the state of batch N-1, so a
-batch replayed after a failure rewrites the same files.  Spark's checkpoint
-records which batches are committed; a restart resumes after the last one.
-A batch holds at most the records the source's per-trigger cap lets in, so
-the batch's order updates are broadcast to meet the stored state, which is
-only scanned, never shuffled.
+The order state is kept per day.  Batch N writes new versions of the days
+it touched only, below a folder named by N, plus a small list naming the
+current version of every day.  Everything batch N writes is computed from
+the outputs of batch N-1, which are never modified, so a batch replayed
+after a failure rewrites the same files, and a restart resumes from
+Spark's checkpoint after the last committed batch.
+
+A micro-batch holds at most what the source's per-trigger cap lets in, so
+its order updates are broadcast to meet the stored state: the state is
+scanned (only the days' current versions, pruned to the needed columns),
+never shuffled, and only touched days are rewritten.
 """
 
 from __future__ import annotations
@@ -39,6 +44,8 @@ from personae.sources.messages import decode_messages
 LIVE_TRIGGER = "10 seconds"
 
 VERSION_TYPE = "struct<timestamp:timestamp_ntz,topic:string,partition:int,offset:bigint>"
+STATE_SCHEMA = ", ".join(f"{c} string" for c in od.STATE_COLUMNS) + f", version {VERSION_TYPE}"
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 @dataclass(frozen=True)
@@ -55,26 +62,32 @@ class LabelPaths:
         return self._at("checkpoint")
 
     @property
-    def accepted(self) -> str:
-        return self._at("accepted")
-
-    @property
-    def rejected(self) -> str:
-        return self._at("rejected")
+    def screened_root(self) -> str:
+        return self._at("screened")
 
     @property
     def cells(self) -> str:
         return self._at("label_cells")
 
     @property
-    def commits(self) -> str:
-        return self._at("commits")
+    def state_root(self) -> str:
+        return self._at("order_state")
+
+    @property
+    def ledger_root(self) -> str:
+        return self._at("offset_ledger")
+
+    def screened(self, batch_id: int) -> str:
+        return f"{self.screened_root}/batch={batch_id}"
 
     def state(self, batch_id: int) -> str:
-        return self._at(f"order_state/batch={batch_id}")
+        return f"{self.state_root}/batch={batch_id}"
+
+    def days(self, batch_id: int) -> str:
+        return self._at(f"order_state_days/batch={batch_id}")
 
     def ledger(self, batch_id: int) -> str:
-        return self._at(f"offset_ledger/batch={batch_id}")
+        return f"{self.ledger_root}/batch={batch_id}"
 
 
 def state_from_table(orders: DataFrame) -> DataFrame:
@@ -82,7 +95,21 @@ def state_from_table(orders: DataFrame) -> DataFrame:
     return orders.select(*od.STATE_COLUMNS, F.lit(None).cast(VERSION_TYPE).alias("version"))
 
 
-STATE_SCHEMA = ", ".join(f"{c} string" for c in od.STATE_COLUMNS) + f", version {VERSION_TYPE}"
+def read_state(spark: SparkSession, paths: LabelPaths, batch_id: int) -> DataFrame:
+    """The order state after ``batch_id``: each day read from its current version.
+
+    The list of current versions is one row per day; only the batch folders
+    it names are scanned, and a broadcast semi join on the partition
+    columns keeps just the current day of each.
+    """
+    days = spark.read.parquet(paths.days(batch_id))
+    versions = [r.batch for r in days.select("batch").distinct().collect()]
+    if not versions:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    state = (spark.read.schema(f"{STATE_SCHEMA}, batch bigint")
+             .option("basePath", paths.state_root)
+             .parquet(*[paths.state(v) for v in versions]))
+    return state.join(F.broadcast(days), ["batch", "DATADATE"], "left_semi").drop("batch")
 
 
 def merge_versions(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,22 +117,24 @@ def merge_versions(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
 
     ``updates`` is one micro-batch of orders; it meets the state through
     broadcast joins, so the state is scanned once and never shuffled.
-    Returns the new state and the days (``DATADATE``) whose counts change.
+    Returns the merged rows of the touched days (days that lose or gain an
+    order) and those days.
     """
     keys = F.broadcast(updates.select(od.ORDER_KEY))
     replaced = state.join(keys, od.ORDER_KEY, "left_semi")
+    no_version = F.struct(F.lit(None).cast("timestamp_ntz").alias("timestamp"),
+                          F.lit(None).cast("string").alias("topic"),
+                          F.lit(None).cast("int").alias("partition"),
+                          F.lit(None).cast("bigint").alias("offset"))
     row = F.struct(*od.STATE_COLUMNS[1:], "version")
     winners = replaced.unionByName(updates).groupBy(od.ORDER_KEY).agg(
-        F.max_by(row, F.coalesce(F.col("version"), F.struct(
-            F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-            F.lit(None).cast("string").alias("topic"),
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset")))).alias("r"))
+        F.max_by(row, F.coalesce(F.col("version"), no_version)).alias("r"))
     winners = winners.select(od.ORDER_KEY, *[F.col(f"r.{c}").alias(c)
                                              for c in (*od.STATE_COLUMNS[1:], "version")])
-    kept = state.join(keys, od.ORDER_KEY, "left_anti")
-    return kept.unionByName(winners), replaced.select("DATADATE").unionByName(
-        winners.select("DATADATE")).distinct()
+    touched = replaced.select("DATADATE").unionByName(winners.select("DATADATE")).distinct()
+    kept = state.join(keys, od.ORDER_KEY, "left_anti").join(
+        F.broadcast(touched), "DATADATE", "left_semi")
+    return kept.unionByName(winners), touched
 
 
 def _merge_ledger(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -126,42 +155,54 @@ class LabelBatchWriter:
         self.paths = paths
         self.threshold = threshold
 
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        if batch_id > 0:
-            return spark.read.parquet(self.paths.state(batch_id - 1))
+    def _starting_state(self, spark: SparkSession) -> DataFrame:
         if self.initial_state is not None:
             return state_from_table(self.initial_state)
         return spark.createDataFrame([], STATE_SCHEMA)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = decode_messages(batch)
+    def _screen(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
         allowlist = mg.merchant_allowlist(spark.read.parquet(self.merchant_cells_path))
-        decoded.persist()
-        accepted = mg.allowed_merchant_messages(decoded, allowlist, self.threshold)
-        accepted.write.mode("overwrite").parquet(f"{self.paths.accepted}/batch={batch_id}")
-        mg.rejected_messages(decoded, allowlist, self.threshold).write.mode("overwrite").parquet(
-            f"{self.paths.rejected}/batch={batch_id}")
+        screened = mg.screen_messages(decode_messages(batch), allowlist, self.threshold)
+        verdict = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+        screened.withColumn("verdict", verdict).write.mode("overwrite").partitionBy(
+            "verdict").parquet(self.paths.screened(batch_id))
+        return spark.read.parquet(self.paths.screened(batch_id))
+
+    def _merge_state(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """Write the new versions of the touched days and the list of current days.
 
+        Returns the rows of the days whose counts must be republished.
+        """
         latest = mg.latest_orders(accepted)
         updates = od.order_updates(latest).join(
             latest.select(F.col("order_id").alias(od.ORDER_KEY), "version"), od.ORDER_KEY)
-        state, touched_days = merge_versions(self._previous_state(spark, batch_id), updates)
-        state.write.mode("overwrite").parquet(self.paths.state(batch_id))
-
-        stored = spark.read.parquet(self.paths.state(batch_id))
-        # The first batch publishes every day of the starting state; later
-        # batches only the days whose orders they changed.
-        touched = stored if batch_id == 0 else stored.join(
-            F.broadcast(touched_days), "DATADATE", "left_semi")
-        replace_partitions(od.metrics_to_cells(od.daily_identity_metrics(touched)),
-                           self.paths.cells, ["day"])
+        if batch_id == 0:
+            start = self._starting_state(spark)
+            merged, touched = merge_versions(start, updates)
+            rows = start.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(merged)
+            current = None
+        else:
+            rows, touched = merge_versions(read_state(spark, self.paths, batch_id - 1), updates)
+            current = spark.read.parquet(self.paths.days(batch_id - 1))
+        state_path = self.paths.state(batch_id)
+        rows.write.mode("overwrite").partitionBy("DATADATE").parquet(state_path)
+        written = spark.read.schema(STATE_SCHEMA).parquet(state_path)
+        days = written.select("DATADATE").distinct().withColumn(
+            "batch", F.lit(batch_id).cast("bigint"))
+        if current is not None:
+            days = current.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(days)
+        days.write.mode("overwrite").parquet(self.paths.days(batch_id))
+        return written
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        screened = self._screen(spark, batch, batch_id)
+        accepted = screened.where(F.col("verdict") == ACCEPTED)
+        changed = self._merge_state(spark, accepted, batch_id)
+        replace_partitions(od.metrics_to_cells(od.daily_identity_metrics(changed)),
+                           self.paths.cells, ["day"])
         previous = spark.read.parquet(self.paths.ledger(batch_id - 1)) if batch_id > 0 else None
         _merge_ledger(previous, batch).write.mode("overwrite").parquet(self.paths.ledger(batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
-            f"{self.paths.commits}/batch={batch_id}")
-        decoded.unpersist()
 
 
 def start_label_stream(messages: DataFrame, merchant_cells_path: str,
@@ -183,8 +224,8 @@ def start_label_stream(messages: DataFrame, merchant_cells_path: str,
 
 
 def last_batch(spark: SparkSession, paths: LabelPaths) -> int:
-    """Id of the last committed batch."""
-    return spark.read.parquet(paths.commits).agg(F.max("batch")).first()[0]
+    """Id of the last completed batch: the ledger is its last write."""
+    return spark.read.parquet(paths.ledger_root).agg(F.max("batch")).first()[0]
 
 
 def published_cells(spark: SparkSession, paths: LabelPaths) -> DataFrame:
@@ -192,18 +233,31 @@ def published_cells(spark: SparkSession, paths: LabelPaths) -> DataFrame:
     return spark.read.parquet(paths.cells).select("rowkey", "family", "qualifier", "value", "day")
 
 
+def order_state(spark: SparkSession, paths: LabelPaths) -> DataFrame:
+    """The order table after the last batch, in the stored layout."""
+    return read_state(spark, paths, last_batch(spark, paths)).select(*od.STATE_COLUMNS)
+
+
 def final_orders(spark: SparkSession, paths: LabelPaths) -> DataFrame:
     """Latest version of every order the stream accepted."""
-    state = spark.read.parquet(paths.state(last_batch(spark, paths)))
+    state = read_state(spark, paths, last_batch(spark, paths))
     return state.where(F.col("version").isNotNull()).select(
         F.col(od.ORDER_KEY).alias("order_id"), F.col("NO_IDCARD").alias("identity"),
         F.when(F.col("DEVICE_ID") != od.NO_DEVICE, F.col("DEVICE_ID")).alias("device"),
         F.col("OID_TRADERNO").alias("merchant"), F.to_date("DATADATE").alias("day"))
 
 
-def accepted_records(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """Every record the merchant filter let through, over all batches."""
-    return spark.read.parquet(paths.accepted).select(*mg.RECORD_COLUMNS)
+def screened_records(spark: SparkSession, paths: LabelPaths, verdict: str) -> DataFrame:
+    """Records of every batch with one verdict (accepted or rejected) and their reason."""
+    return spark.read.parquet(paths.screened_root).where(F.col("verdict") == verdict)
+
+
+def allowed_merchant_records(spark: SparkSession, paths: LabelPaths) -> DataFrame:
+    """Every record the merchant filter let through, over all batches: accepted
+    records and those rejected only for lacking an order id."""
+    screened = spark.read.parquet(paths.screened_root)
+    passed = (F.col("verdict") == ACCEPTED) | (F.col("reason") == "no_order_id")
+    return screened.where(passed).select(*mg.RECORD_COLUMNS)
 
 
 def final_ledger(spark: SparkSession, paths: LabelPaths) -> DataFrame:

@@ -150,5 +150,9 @@ def test_stream_equals_batch_on_tables(spark, sf001, tmp_path):
     lb.start_label_stream(stream, table_path(sf001, "merchant_cells"),
                           read_table(spark, sf001, "order_snapshot"), str(tmp_path / "out"),
                           trigger={"availableNow": True}).awaitTermination()
-    got = sorted(lb.published_cells(spark, lb.LabelPaths(str(tmp_path / "out"))).collect())
+    paths = lb.LabelPaths(str(tmp_path / "out"))
+    assert lb.last_batch(spark, paths) == 2
+    got = sorted(lb.published_cells(spark, paths).collect())
     assert got == sorted(il.identity_metric_cells(spark, sf001).collect())
+    merged = il.order_state_merge(spark, sf001)
+    assert sorted(lb.order_state(spark, paths).collect()) == sorted(merged.collect())

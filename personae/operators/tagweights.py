@@ -52,14 +52,16 @@ def user_tag_counts(behavior: DataFrame) -> DataFrame:
 def tag_global_counts(counts: DataFrame) -> DataFrame:
     """Rows per tag over all users, and the grand total of tagged rows.
 
-    Built from the (user, tag) counts so the behaviour table is scanned once.
-    The grand total is a one-row aggregate joined by broadcast.
+    Built from the (user, tag) counts, and the grand total from the per-tag
+    totals, so every branch shares one scan and one shuffle of the
+    behaviour table.  The grand total is a one-row aggregate joined by
+    broadcast.
     """
     per_tag = counts.groupBy("org_id").agg(
         F.max("org_name").alias("org_name"),
         F.sum("weight_m_p").alias("weight_w_p"),
     )
-    total = counts.agg(F.coalesce(F.sum("weight_m_p"), F.lit(0)).alias("weight_w_s"))
+    total = per_tag.agg(F.coalesce(F.sum("weight_w_p"), F.lit(0)).alias("weight_w_s"))
     return per_tag.crossJoin(F.broadcast(total))
 
 
@@ -67,9 +69,12 @@ def tag_tfidf_ratio(counts: DataFrame, global_counts: DataFrame) -> DataFrame:
     """Row-count TF-IDF of each tag for each user over all history.
 
     NULL when a factor is NULL or a divisor is 0 (null user, null tag).
+    The null-safe join lets the null tag meet its zero total (its ratio is
+    NULL either way) and keeps Spark from adding a not-null filter to one
+    side only, so both sides reuse the same aggregated counts.
     """
-    tags = global_counts.select("org_id", "weight_w_p", "weight_w_s")
-    joined = counts.join(tags, "org_id", "left")
+    tags = global_counts.select(F.col("org_id").alias("_tag"), "weight_w_p", "weight_w_s")
+    joined = counts.join(tags, counts["org_id"].eqNullSafe(tags["_tag"]), "left")
     tf = F.try_divide(F.col("weight_m_p").cast("double"), F.col("weight_m_s").cast("double"))
     idf = F.log10(F.try_divide(F.col("weight_w_s").cast("double"),
                                F.col("weight_w_p").cast("double")))
@@ -118,11 +123,23 @@ def row_weight_terms(lookback: DataFrame, as_of: str | dt.date,
             * F.col("act_weight") * F.col("cnt"))
 
 
+def with_ratio(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``rows`` with the ratio of their (user, tag), NULL when there is none.
+
+    The keys are compared null-safely: a null tag meets the null-tag ratio,
+    which is NULL anyway, and Spark adds no not-null filter to the ratio
+    side, so the ratio's counts share their scan and shuffle with the tag
+    totals.  Both sides are one row per key after aggregation.
+    """
+    r = ratios.select(F.col("user_id").alias("_u"), F.col("org_id").alias("_t"), "ratio")
+    cond = rows["user_id"].eqNullSafe(r["_u"]) & rows["org_id"].eqNullSafe(r["_t"])
+    return rows.join(r, cond, "left").drop("_u", "_t")
+
+
 def decayed_behavior_weights(lookback: DataFrame, ratios: DataFrame,
                              as_of: str | dt.date, rate: float = DECAY_RATE) -> DataFrame:
     """Each kept behaviour row with its decayed, action-weighted TF-IDF weight."""
-    r = ratios.select("user_id", "org_id", "ratio")
-    joined = lookback.join(r, ["user_id", "org_id"], "left")
+    joined = with_ratio(lookback, ratios)
     return joined.select(
         "user_id", "org_id", "org_name", "cnt", "date_id", "act_type_id", "tag_type_id",
         (row_weight_terms(lookback, as_of, rate) * F.col("ratio")).alias("act_weight"))
@@ -146,8 +163,7 @@ def user_tag_weights(lookback: DataFrame, ratios: DataFrame, as_of: str | dt.dat
     terms = lookback.groupBy("user_id", "org_id").agg(
         F.max("org_name").alias("org_name"),
         F.sum(row_weight_terms(lookback, as_of, rate)).alias("terms"))
-    r = ratios.select("user_id", "org_id", "ratio")
-    return terms.join(r, ["user_id", "org_id"], "left").select(
+    return with_ratio(terms, ratios).select(
         "user_id", "org_id", "org_name", (F.col("terms") * F.col("ratio")).alias("weight"))
 
 

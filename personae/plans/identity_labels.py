@@ -83,7 +83,15 @@ def latest_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    return mg.rejected_messages(_decoded(spark, root), _allowlist(spark, root))
+    """Quarantine of the archive: every message is screened once and written
+    with its verdict, accepted and rejected rows in separate partitions
+    below the work root; the rejected ones are returned."""
+    screened = mg.screen_messages(_decoded(spark, root), _allowlist(spark, root))
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    path = f"{run_folder(spark, 'screened-messages')}/screened"
+    materialize(screened.withColumn("verdict", verdict), path, ["verdict"])
+    return spark.read.parquet(f"{path}/verdict=rejected").select(
+        "topic", "partition", "offset", "value", "reason")
 
 
 def stamp_event_day(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from personae.functions.tagmaps import fill_blank, render_map
+from personae.operators.common import drop_null_keys
 
 CELL_KEY = ("rowkey", "family", "qualifier")
 PROFILE_FAMILY = "cf"
@@ -25,7 +26,7 @@ def to_cells(rows: DataFrame, key: str, columns: Sequence[str], family: str,
 
 def profiles_to_cells(profiles: DataFrame, family: str = PROFILE_FAMILY) -> DataFrame:
     """Three cells per profile with a row key: data_date, reserve and rendered tagsmap."""
-    rows = profiles.where(F.col("cookieid").isNotNull()).select(
+    rows = drop_null_keys(profiles, "cookieid").select(
         "cookieid",
         fill_blank(F.col("data_date")).alias("data_date"),
         fill_blank(F.col("reserve")).alias("reserve"),

@@ -21,6 +21,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from personae.operators.common import drop_null_keys
+
 # exp(-rate * 90) = 1/2: a 90-day half-life.
 DECAY_RATE = 0.00770164
 LOOKBACK_DAYS = 365
@@ -98,8 +100,8 @@ def behavior_lookback(behavior: DataFrame, action_weights: DataFrame,
     dimension: Spark broadcasts it when its measured size is under the
     broadcast threshold and shuffles otherwise.
     """
-    rows = behavior.where(
-        (F.col("date_id") >= F.date_sub(_date(as_of), days)) & F.col("user_id").isNotNull())
+    rows = drop_null_keys(behavior.where(F.col("date_id") >= F.date_sub(_date(as_of), days)),
+                          "user_id")
     return rows.join(select_weight_plan(action_weights, plan_id), "act_type_id", "inner").select(
         "user_id", "org_id", "org_name", "cnt", "date_id", "act_type_id", "tag_type_id",
         "act_weight", "is_time_reduce")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from personae.operators import outcomes as oc
+from personae.operators.common import preview
 from personae.operators import visits as vs
 from personae.sources import clicklog
 from personae.sources.tables import query_view, read_table
@@ -24,7 +24,7 @@ def parse_click_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """The leading parsed click lines by position, a repeatable preview."""
-    return _clicks(spark, root).orderBy("seq").limit(PREVIEW_ROWS)
+    return preview(_clicks(spark, root), ["seq"], PREVIEW_ROWS)
 
 
 def first_visit_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +102,6 @@ def visit_rollup(spark: SparkSession, root: str) -> DataFrame:
     return oc.visit_rollup(read_table(spark, root, "page_visits"))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """Table size as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 # Portable SQL of the same results.
 
 CLICKS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from personae.operators import cells as cl
 from personae.operators import profiles as pf
+from personae.operators.common import row_count
 from personae.session import run_folder
 from personae.sources.tables import read_table, scan_table
 
@@ -97,8 +98,8 @@ def profile_export(spark: SparkSession, root: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every input table, repeats included."""
-    counts = [read_table(spark, root, t).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(t).alias("table_name"), "n") for t in INPUT_TABLES]
+    counts = [row_count(read_table(spark, root, t)).select(F.lit(t).alias("table_name"), "n")
+              for t in INPUT_TABLES]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

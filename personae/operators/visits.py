@@ -9,7 +9,7 @@ any other key.
 
 The ordered click path is the one result that must see every click of a
 cookie in order.  It is built in two levels: first per cookie, date and
-minute of the time text (a prefix of the sort key, so chunks are already in
+second of the time text (a prefix of the sort key, so chunks are already in
 order relative to each other), then the sorted chunks of a cookie are
 joined.  No task ever sorts a whole hot cookie; only the final path text of
 such a cookie is large, because the result itself is.
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from personae.functions.moments import seconds_between, strict_moment_of
 
-# Length of the time-text prefix that splits a cookie's clicks into ordered chunks.
-CHUNK_PREFIX = 5
+# Length of the time-text prefix that splits a cookie's clicks into ordered
+# chunks: the whole HH:mm:ss, so a chunk holds the clicks of one second and
+# even a crawler cookie's chunks stay small.
+CHUNK_PREFIX = 8
 
 
 def with_cookie(clicks: DataFrame) -> DataFrame:

@@ -24,14 +24,21 @@ def to_cells(rows: DataFrame, key: str, columns: Sequence[str], family: str,
     return cells.select("rowkey", F.lit(family).alias("family"), "qualifier", "value", *keep)
 
 
-def profiles_to_cells(profiles: DataFrame, family: str = PROFILE_FAMILY) -> DataFrame:
-    """Three cells per profile with a row key: data_date, reserve and rendered tagsmap."""
+def profiles_to_cells(profiles: DataFrame, family: str = PROFILE_FAMILY,
+                      day_column: str | None = None) -> DataFrame:
+    """Three cells per profile with a row key: data_date, reserve and rendered tagsmap.
+
+    With ``day_column`` each cell also carries the profile's raw day under
+    that name, for writing several days at once.
+    """
+    keep = [F.col("data_date").alias(day_column)] if day_column else []
     rows = drop_null_keys(profiles, "cookieid").select(
-        "cookieid",
+        "cookieid", *keep,
         fill_blank(F.col("data_date")).alias("data_date"),
         fill_blank(F.col("reserve")).alias("reserve"),
         render_map(F.col("tagsmap")).alias("tagsmap"))
-    return to_cells(rows, "cookieid", PROFILE_QUALIFIERS, family)
+    return to_cells(rows, "cookieid", PROFILE_QUALIFIERS, family,
+                    keep=[day_column] if day_column else [])
 
 
 def sort_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -91,6 +91,28 @@ def export_profiles(profiles: DataFrame, data_date: str, out_root: str,
     return profiles.sparkSession.read.parquet(path)
 
 
+def export_all_days(profiles: DataFrame, out_root: str, partitions: int | None = None) -> DataFrame:
+    """Write the cells of every day, each day to ``out_root/day=<data_date>``.
+
+    One range partitioning over (day, rowkey, family, qualifier) serves all
+    days, so the job needs no loop over days: every file is sorted, and
+    within a day the files' key ranges do not overlap.  Returns the cells
+    read back with their day.
+    """
+    keys = ["day", *cl.CELL_KEY]
+    cells = cl.profiles_to_cells(profiles, day_column="day")
+    ranged = (cells.repartitionByRange(partitions, *keys) if partitions
+              else cells.repartitionByRange(*keys))
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy("day").parquet(out_root)
+    schema = "rowkey string, family string, qualifier string, value string, day string"
+    return profiles.sparkSession.read.schema(schema).parquet(out_root)
+
+
+def profile_export_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Export of every day of the profile table in one job."""
+    return export_all_days(_profiles(spark, root), run_folder(spark, "profile-export-all"))
+
+
 def profile_export(spark: SparkSession, root: str) -> DataFrame:
     """Whole export job for the default day into a folder below the work root."""
     return export_profiles(_profiles(spark, root), DEFAULT_DAY, run_folder(spark, "profile-export"))
@@ -191,5 +213,15 @@ FROM ({PROFILE_CELLS_SQL}) c
 
 PROFILE_EXPORT_SQL = PROFILE_CELLS_SQL
 
+PROFILE_EXPORT_ALL_DAYS_SQL = f"""
+WITH d AS (SELECT * FROM profile_tags WHERE cookieid IS NOT NULL)
+SELECT cookieid AS rowkey, 'cf' AS family, 'data_date' AS qualifier,
+       {BLANK_SQL.format(c="data_date")} AS value, data_date AS day FROM d
+UNION ALL
+SELECT cookieid, 'cf', 'reserve', {BLANK_SQL.format(c="reserve")}, data_date FROM d
+UNION ALL
+SELECT cookieid, 'cf', 'tagsmap', {RENDER_SQL.format(m="tagsmap")}, data_date FROM d
+"""
+
 ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n FROM {t}" for t in INPUT_TABLES)

@@ -112,3 +112,23 @@ def test_export_files_sorted_and_disjoint(spark, sf001, tmp_path):
         assert hi < lo
     again = export_profiles(read_table(spark, sf001, "profile_tags"), "2019-01-20", str(tmp_path))
     assert sorted(again.collect()) == first
+
+
+def test_export_all_days_sorted_per_day(spark, sf001, tmp_path):
+    from personae.plans.profile_export import export_all_days
+    from personae.sources.tables import read_table
+    out = export_all_days(read_table(spark, sf001, "profile_tags"), str(tmp_path), partitions=5)
+    days = {r.day for r in out.select("day").distinct().collect()}
+    assert len(days) > 1
+    for day in days:
+        ranges = []
+        for path in sorted(glob.glob(str(tmp_path / f"day={day}" / "*.parquet"))):
+            t = pq.read_table(path).to_pylist()
+            keys = [(r["rowkey"].encode(), r["family"].encode(), r["qualifier"].encode())
+                    for r in t]
+            assert keys == sorted(keys)
+            if keys:
+                ranges.append((keys[0], keys[-1]))
+        ranges.sort()
+        for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+            assert hi < lo

@@ -27,5 +27,9 @@ def score_above(score: Column, threshold: float) -> Column:
 
 
 def score_above_lexical(score: Column, threshold_text: str) -> Column:
-    """The text comparison the original job used: byte order against ``threshold_text``."""
+    """Score text compared as text, in byte order against ``threshold_text``.
+
+    Kept for reproducing label counts that were produced with a text test:
+    0.70, abc and 1e-3 pass it, .9 does not.
+    """
     return F.coalesce(score > F.lit(threshold_text), F.lit(False))

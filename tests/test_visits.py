@@ -126,3 +126,65 @@ def test_visit_rollup(spark):
     row = oc.visit_rollup(visits).first()
     assert (row.events, row.duration_s) == ("abc", 60)
     assert row.ends == "2019-01-01 10:00:092019-01-01 10:01:00"
+
+
+def _brute_force(lines):
+    """Plain-Python visit summary: sort each cookie's clicks and walk them."""
+    visits = {}
+    for seq, line in lines:
+        parts = line.split(",")
+        fields = (parts + [None] * 5)[:5]
+        cookie, event, ispaid, day, time = fields
+        if cookie:
+            visits.setdefault(cookie, []).append((day, time, seq, event, ispaid))
+    key = lambda c: tuple((x is not None, x) for x in c[:3])  # missing fields first
+    out = {}
+    for cookie, clicks in visits.items():
+        clicks.sort(key=key)
+        path = "".join("(" + ",".join("null" if v is None else v for v in (e, p, d, t)) + ")"
+                       for d, t, _, e, p in clicks)
+        moments = [m for m in (python_moment(d, t) for d, t, *_ in clicks) if m]
+        seconds = int((max(moments) - min(moments)).total_seconds()) if moments else 0
+        first, last = clicks[0], clicks[-1]
+        ordered = 0 if first[4] is None or first[4] == "NULL" else 1
+        out[cookie] = (path, first[0], first[1], last[1], first[3], last[3], ordered,
+                       len(clicks), seconds)
+    return out
+
+
+def python_moment(day, time):
+    import datetime as dt
+    import re
+    text = f"{day} {time}" if day is not None and time is not None else None
+    if text is None or not re.fullmatch(
+            r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_summary_matches_brute_force_with_hot_cookie(spark):
+    import random
+    rng = random.Random(7)
+    lines = []
+    for seq in range(3000):
+        cookie = "hot" if seq % 3 == 0 else f"c{rng.randrange(400)}"
+        day = f"2019-01-{rng.randrange(14, 21):02d}"
+        time = f"{rng.randrange(24):02d}:{rng.randrange(60):02d}:{rng.randrange(60):02d}"
+        event = rng.choice(["open", "view", "pay", "VIEW", " cart", "退出"])
+        ispaid = rng.choice(["NULL", "1", "0", ""])
+        odd = rng.random()
+        if odd < 0.02:
+            time = rng.choice(["bad", "24:00:61", "", "9:5:3"])
+        line = f"{cookie},{event},{ispaid},{day},{time}"
+        if 0.02 <= odd < 0.03:
+            line = f"{cookie},{event}"
+        elif 0.03 <= odd < 0.04:
+            line += ",extra," + "x" * 50
+        lines.append((seq, line))
+    lines += [(3000 + i, line) for i, (_, line) in enumerate(lines[:30])]  # repeated lines
+    log = spark.createDataFrame(lines, "line_id bigint, line string").repartition(7)
+    got = {r.cookie_id: tuple(r)[1:] for r in vs.first_visit_summary(parse_click_lines(log)).collect()}
+    assert got == _brute_force(lines)

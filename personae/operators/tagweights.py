@@ -208,3 +208,65 @@ def weighted_profile_maps(weights: DataFrame) -> DataFrame:
     entry = F.when(F.col("org_id").isNotNull(), F.struct("org_id", "weight"))
     return weights.groupBy("user_id").agg(
         F.map_from_entries(F.collect_list(entry)).alias("tagsmap"))
+
+
+def month_starts(behavior: DataFrame) -> DataFrame:
+    """One row holding the sorted first-of-month dates inside the behaviour date span.
+
+    A one-row aggregate: safe to broadcast, and its size depends on the time
+    span only, never on the number of rows.
+    """
+    span = behavior.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+    first = F.when(F.dayofmonth("lo") == 1, F.col("lo")).otherwise(
+        F.add_months(F.trunc("lo", "month"), 1))
+    return span.select(F.when(first <= F.col("hi"), F.sequence(
+        first, F.col("hi"), F.expr("INTERVAL 1 MONTH"))).alias("as_of_dates"))
+
+
+def tag_weight_history(behavior: DataFrame, action_weights: DataFrame, ratios: DataFrame,
+                       as_of_dates: DataFrame, days: int = LOOKBACK_DAYS, plan_id: int = 1,
+                       rate: float = DECAY_RATE) -> DataFrame:
+    """Tag weights for every date of ``as_of_dates`` (one row, sorted date array).
+
+    For each as-of date ``a`` the weight equals ``user_tag_weights`` run with
+    that date.  Rows are not copied per date: the decay splits as
+    exp(-rate*(a-base)) * exp(rate*(d-base)), so each row only needs ``k``,
+    the number of as-of dates whose look-back window it falls in (the first
+    ``k`` of them).  Terms are summed per (user, tag, k), suffix sums over k
+    (at most one row per date) give each date's total, and the date factor
+    is applied last.  Work grows with the rows plus (users x tags x dates).
+    """
+    dates = F.broadcast(as_of_dates.select("as_of_dates"))
+    rows = drop_null_keys(behavior, "user_id").join(
+        select_weight_plan(action_weights, plan_id), "act_type_id", "inner").crossJoin(dates)
+    base = F.col("as_of_dates")[0]
+    k = F.size(F.filter("as_of_dates", lambda a: a <= F.date_add(F.col("date_id"), days)))
+    flag = F.col("is_time_reduce")
+    amount = F.col("act_weight") * F.col("cnt")
+    decaying = F.when(flag == 1, amount * F.exp(F.lit(rate) * F.datediff(F.col("date_id"), base)))
+    flat = F.when(flag == 0, amount)
+    known = F.when(flag.isin(0, 1) & amount.isNotNull(), 1)
+    grouped = rows.withColumn("k", k).where(F.col("k") > 0).groupBy(
+        "user_id", "org_id", "k").agg(
+        F.max("org_name").alias("org_name"), F.sum(decaying).alias("e"),
+        F.sum(flat).alias("z"), F.count(known).alias("n")).crossJoin(dates)
+    down = Window.partitionBy("user_id", "org_id").orderBy(F.col("k").desc())
+    upto = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    suffix = grouped.select(
+        "user_id", "org_id", "k", "as_of_dates",
+        F.coalesce(F.lead("k").over(down), F.lit(0)).alias("k_below"),
+        F.max("org_name").over(upto).alias("org_name"),
+        F.sum("e").over(upto).alias("e"), F.sum("z").over(upto).alias("z"),
+        F.sum("n").over(upto).alias("n"))
+    per_date = suffix.select(
+        "user_id", "org_id", "org_name", "e", "z", "n",
+        F.explode(F.slice("as_of_dates", F.col("k_below") + 1, F.col("k") - F.col("k_below")))
+        .alias("as_of"), F.col("as_of_dates")[0].alias("base"))
+    terms = F.coalesce(F.col("e"), F.lit(0.0)) * F.exp(-F.lit(rate) * F.datediff("as_of", "base")) \
+        + F.coalesce(F.col("z"), F.lit(0.0))
+    weighted = with_ratio(per_date, ratios).select(
+        "as_of", "user_id", "org_id", "org_name",
+        F.when(F.col("n") > 0, terms * F.col("ratio")).alias("weight"))
+    order = Window.partitionBy("as_of", "user_id").orderBy(
+        F.col("weight").desc_nulls_last(), F.col("org_id").asc_nulls_first())
+    return weighted.withColumn("rank", F.row_number().over(order))

@@ -81,6 +81,13 @@ def weighted_profile_maps(spark: SparkSession, root: str) -> DataFrame:
     return tw.weighted_profile_maps(user_tag_weights(spark, root))
 
 
+def user_tag_weight_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked tag weights of every user at each month start of the behaviour span."""
+    behavior = _behavior(spark, root)
+    return tw.tag_weight_history(behavior, read_table(spark, root, "act_weights"),
+                                 _ratios(spark, root), tw.month_starts(behavior))
+
+
 def run_tag_weighting(behavior: DataFrame, action_weights: DataFrame, as_of: str | dt.date,
                       out_root: str, plan_id: int = DEFAULT_PLAN, rate: float = tw.DECAY_RATE,
                       days: int = tw.LOOKBACK_DAYS) -> DataFrame:
@@ -181,3 +188,27 @@ SELECT user_id,
                 FILTER (WHERE org_id IS NOT NULL)), MAP {{}}) AS tagsmap
 FROM ({USER_TAG_WEIGHTS_SQL}) w GROUP BY user_id
 """
+
+USER_TAG_WEIGHT_HISTORY_SQL = f"""
+WITH span AS (SELECT min(date_id) AS lo, max(date_id) AS hi FROM tag_behavior),
+dates AS (
+  SELECT CAST(unnest(generate_series(
+    CASE WHEN day(lo) = 1 THEN lo ELSE date_trunc('month', lo) + INTERVAL 1 MONTH END,
+    hi, INTERVAL 1 MONTH)) AS DATE) AS as_of FROM span),
+r AS ({TAG_TFIDF_RATIO_SQL}),
+l AS (
+  SELECT d.as_of, b.user_id, b.org_id, b.org_name,
+         CASE WHEN w.is_time_reduce = 1 THEN exp(-0.00770164 * (d.as_of - b.date_id))
+              WHEN w.is_time_reduce = 0 THEN 1.0 END * w.act_weight * b.cnt AS term
+  FROM tag_behavior b JOIN act_weights w ON b.act_type_id = w.act_type_id AND w.plan_id = 1
+  JOIN dates d ON b.date_id >= d.as_of - 365
+  WHERE b.user_id IS NOT NULL),
+s AS (
+  SELECT l.as_of, l.user_id, l.org_id, max(l.org_name) AS org_name, sum(l.term) AS terms
+  FROM l GROUP BY l.as_of, l.user_id, l.org_id)
+SELECT s.as_of, s.user_id, s.org_id, s.org_name, s.terms * r.ratio AS weight,
+       CAST(row_number() OVER (PARTITION BY s.as_of, s.user_id
+            ORDER BY s.terms * r.ratio DESC NULLS LAST, s.org_id ASC NULLS FIRST) AS INTEGER)
+         AS rank
+FROM s LEFT JOIN r ON s.user_id = r.user_id AND s.org_id IS NOT DISTINCT FROM r.org_id
+"""

@@ -104,3 +104,27 @@ def test_decay_halves_in_ninety_days(spark):
     row = spark.range(1).select(tw.decay_factor(F.lit("2017-04-21").cast("date"), AS_OF,
                                                 F.lit(1)).alias("f")).first()
     assert row.f == pytest.approx(0.5, abs=1e-6)
+
+
+def test_history_equals_single_dates(spark, behavior, weights):
+    counts = tw.user_tag_counts(behavior)
+    ratios = tw.tag_tfidf_ratio(counts, tw.tag_global_counts(counts))
+    dates = ["2016-08-01", "2017-04-21", "2017-07-20", "2017-10-18"]
+    as_of = spark.range(1).select(F.array(*[F.lit(d).cast("date") for d in dates])
+                                  .alias("as_of_dates"))
+    history = tw.tag_weight_history(behavior, weights, ratios, as_of).collect()
+    for day in dates:
+        single = tw.user_tag_weights(tw.behavior_lookback(behavior, weights, day), ratios, day)
+        want = {(r.user_id, r.org_id): (r.org_name, r.weight) for r in single.collect()}
+        got = {(r.user_id, r.org_id): (r.org_name, r.weight)
+               for r in history if str(r.as_of) == day}
+        assert got.keys() == want.keys()
+        for key, (name, weight) in want.items():
+            assert got[key][0] == name
+            assert (weight is None and got[key][1] is None) or got[key][1] == pytest.approx(weight)
+
+
+def test_month_starts(spark):
+    df = spark.createDataFrame([(d("2016-01-15"),), (d("2016-04-01"),)], "date_id date")
+    got = tw.month_starts(df).first().as_of_dates
+    assert [str(x) for x in got] == ["2016-02-01", "2016-03-01", "2016-04-01"]

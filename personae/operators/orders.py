@@ -32,10 +32,17 @@ def order_updates(latest: DataFrame) -> DataFrame:
 def upsert_rows(current: DataFrame, updates: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     """Whole rows replaced by key; rows without an update kept unchanged.
 
-    Applying the same updates twice gives the same table.
+    One union and one aggregation by key, where an update outranks the
+    stored row: each input is read and shuffled once, whatever the sizes
+    (an anti join would evaluate the updates twice).  Applying the same
+    updates twice gives the same table.
     """
-    kept = current.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    cols = current.columns
+    others = [c for c in cols if c != key]
+    both = current.select(*cols, F.lit(0).alias("_rank")).unionByName(
+        updates.select(*cols, F.lit(1).alias("_rank")))
+    merged = both.groupBy(key).agg(F.max_by(F.struct(*others), F.col("_rank")).alias("_row"))
+    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def _metric_inputs(state: DataFrame) -> DataFrame:

@@ -117,10 +117,19 @@ def identity_metric_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_label_cells(spark: SparkSession, root: str) -> DataFrame:
-    cells = identity_metric_cells(spark, root)
-    current = cells.where(F.col("day") == F.lit(CURRENT_DAY).cast("date")).drop("day")
-    updates = cells.where(F.col("day") == F.lit(UPDATE_DAY).cast("date")).drop("day")
-    return cl.upsert_cells(current, updates)
+    """The serving cells of one day overwritten by those of the next.
+
+    The label cells are written once, partitioned by day, and both days are
+    read back from their partitions, so the counts are computed once.
+    """
+    path = f"{run_folder(spark, 'label-cells')}/cells"
+    materialize(identity_metric_cells(spark, root), path, ["day"])
+    stored = spark.read.parquet(path)
+
+    def day(value: str) -> DataFrame:
+        return stored.where(F.col("day") == F.lit(value).cast("date")).drop("day")
+
+    return cl.upsert_cells(day(CURRENT_DAY), day(UPDATE_DAY))
 
 
 def last_known_identity_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,8 @@ Every micro-batch runs the batch operators of the label job:
    version (rows of the starting table carry no version and always lose);
 3. recompute the daily counts for the days the batch touched (all days of
    the starting state on the first batch) and replace those day partitions
-   of the published cells;
+   of the published cells; a day left without orders is replaced by a
+   marker cell without a row key, so its old cells disappear;
 4. write the offset ledger last.
 
 The order state is kept per day.  Batch N writes new versions of the days
@@ -145,6 +146,20 @@ def _merge_ledger(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return both.groupBy(*of.TOPIC_PARTITION).agg(F.max("untiloffset").alias("untiloffset"))
 
 
+def emptied_day_markers(touched: DataFrame, rows: DataFrame) -> DataFrame:
+    """One cell without a row key for each touched day that has no orders left.
+
+    Overwriting a day partition with this marker removes the day's old
+    cells; readers skip cells without a row key, as the export does.
+    """
+    present = rows.select("DATADATE").distinct()
+    gone = touched.join(F.broadcast(present), "DATADATE", "left_anti")
+    return gone.select(
+        F.lit(None).cast("string").alias("rowkey"), F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("string").alias("value"),
+        F.try_to_date("DATADATE", "yyyy-MM-dd").alias("day"))
+
+
 class LabelBatchWriter:
     """The ``foreachBatch`` body of the label job."""
 
@@ -168,10 +183,12 @@ class LabelBatchWriter:
             "verdict").parquet(self.paths.screened(batch_id))
         return spark.read.parquet(self.paths.screened(batch_id))
 
-    def _merge_state(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> DataFrame:
+    def _merge_state(self, spark: SparkSession, accepted: DataFrame,
+                     batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Write the new versions of the touched days and the list of current days.
 
-        Returns the rows of the days whose counts must be republished.
+        Returns the rows of the days whose counts must be republished, and
+        the touched days.
         """
         latest = mg.latest_orders(accepted)
         updates = od.order_updates(latest).join(
@@ -192,14 +209,15 @@ class LabelBatchWriter:
         if current is not None:
             days = current.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(days)
         days.write.mode("overwrite").parquet(self.paths.days(batch_id))
-        return written
+        return written, touched
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         screened = self._screen(spark, batch, batch_id)
         accepted = screened.where(F.col("verdict") == ACCEPTED)
-        changed = self._merge_state(spark, accepted, batch_id)
-        replace_partitions(od.metrics_to_cells(od.daily_identity_metrics(changed)),
+        changed, touched = self._merge_state(spark, accepted, batch_id)
+        cells = od.metrics_to_cells(od.daily_identity_metrics(changed))
+        replace_partitions(cells.unionByName(emptied_day_markers(touched, changed)),
                            self.paths.cells, ["day"])
         previous = spark.read.parquet(self.paths.ledger(batch_id - 1)) if batch_id > 0 else None
         _merge_ledger(previous, batch).write.mode("overwrite").parquet(self.paths.ledger(batch_id))
@@ -229,8 +247,9 @@ def last_batch(spark: SparkSession, paths: LabelPaths) -> int:
 
 
 def published_cells(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """The label cells as published after the last batch."""
-    return spark.read.parquet(paths.cells).select("rowkey", "family", "qualifier", "value", "day")
+    """The label cells as published after the last batch (markers of emptied days skipped)."""
+    return spark.read.parquet(paths.cells).where(F.col("rowkey").isNotNull()).select(
+        "rowkey", "family", "qualifier", "value", "day")
 
 
 def order_state(spark: SparkSession, paths: LabelPaths) -> DataFrame:

@@ -156,3 +156,19 @@ def test_stream_equals_batch_on_tables(spark, sf001, tmp_path):
     assert got == sorted(il.identity_metric_cells(spark, sf001).collect())
     merged = il.order_state_merge(spark, sf001)
     assert sorted(lb.order_state(spark, paths).collect()) == sorted(merged.collect())
+
+
+def test_day_that_loses_every_order_loses_its_cells(spark, merchant_cells, tmp_path):
+    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+    day1 = dt.datetime(2024, 3, 1, 10, 0, 0)
+    day2 = dt.datetime(2024, 3, 2, 10, 0, 0)
+    first = [("t", 0, 0, day1, None, payload("o1", "p", "0.9", "m1", "d1"))]
+    second = [("t", 0, 1, day2, None, payload("o1", "p", "0.9", "m1", "d1"))]
+    for rows in (first, second):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            incoming)
+    stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
+    lb.start_label_stream(stream, merchant_cells, None, out,
+                          trigger={"availableNow": True}).awaitTermination()
+    cells = lb.published_cells(spark, lb.LabelPaths(out)).collect()
+    assert {str(r.day) for r in cells} == {"2024-03-02"} and len(cells) == 3

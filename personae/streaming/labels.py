@@ -169,6 +169,7 @@ class LabelBatchWriter:
         self.initial_state = initial_state
         self.paths = paths
         self.threshold = threshold
+        self._cached: list[DataFrame] = []
 
     def _starting_state(self, spark: SparkSession) -> DataFrame:
         if self.initial_state is not None:
@@ -191,8 +192,11 @@ class LabelBatchWriter:
         the touched days.
         """
         latest = mg.latest_orders(accepted)
+        # Both are bounded by the batch cap and used several times below.
         updates = od.order_updates(latest).join(
-            latest.select(F.col("order_id").alias(od.ORDER_KEY), "version"), od.ORDER_KEY)
+            latest.select(F.col("order_id").alias(od.ORDER_KEY), "version"), od.ORDER_KEY
+        ).persist()
+        self._cached.append(updates)
         if batch_id == 0:
             start = self._starting_state(spark)
             merged, touched = merge_versions(start, updates)
@@ -201,6 +205,8 @@ class LabelBatchWriter:
         else:
             rows, touched = merge_versions(read_state(spark, self.paths, batch_id - 1), updates)
             current = spark.read.parquet(self.paths.days(batch_id - 1))
+        touched = touched.persist()
+        self._cached.append(touched)
         state_path = self.paths.state(batch_id)
         rows.write.mode("overwrite").partitionBy("DATADATE").parquet(state_path)
         written = spark.read.schema(STATE_SCHEMA).parquet(state_path)
@@ -221,6 +227,9 @@ class LabelBatchWriter:
                            self.paths.cells, ["day"])
         previous = spark.read.parquet(self.paths.ledger(batch_id - 1)) if batch_id > 0 else None
         _merge_ledger(previous, batch).write.mode("overwrite").parquet(self.paths.ledger(batch_id))
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
 
 
 def start_label_stream(messages: DataFrame, merchant_cells_path: str,

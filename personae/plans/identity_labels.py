@@ -191,7 +191,9 @@ def _field_sql(name: str) -> str:
     number = rf"""regexp_extract(value, '"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)"""
     text = f"json_extract_string(jv, '$.{name}')"
     return (f"CASE WHEN corrupt OR {text} = 'null' THEN NULL "
-            f"WHEN {text} IS NOT NULL AND {number} <> '' THEN {number} ELSE {text} END")
+            f"WHEN {text} IS NOT NULL AND {number} <> '' "
+            f"AND TRY_CAST({number} AS DOUBLE) = TRY_CAST({text} AS DOUBLE) THEN {number} "
+            f"ELSE {text} END")
 
 
 DECODED_SQL = f"""

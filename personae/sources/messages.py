@@ -50,7 +50,10 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS
     def field(name: str) -> Column:
         raw = F.col(f"j.{name}")
         number = _number_text(F.col("value"), name)
-        text = F.when(raw.isNotNull() & (number != ""), number).otherwise(raw)
+        # The literal is used only when it is the same number as the decoded
+        # value, so a same-named key deeper in the payload cannot leak in.
+        same = (number != "") & (number.try_cast("double") == raw.try_cast("double"))
+        text = F.when(raw.isNotNull() & same, number).otherwise(raw)
         return F.when(~corrupt & (raw != "null"), text)
 
     return staged.select(*keep, "value",

@@ -71,12 +71,14 @@ def test_decode(spark):
     raw = spark.createDataFrame(
         [("t", 0, 0, T0, None, '{"BE_IDCARD":0.70,"NO_IDCARD":"null","DEVICE_ID":""}'),
          ("t", 0, 1, T0, None, "null"), ("t", 0, 2, T0, None, ""),
-         ("t", 0, 3, T0, None, '{"OID_AUTHORDER":"x"'), ("t", 0, 4, T0, None, "[1]")],
+         ("t", 0, 3, T0, None, '{"OID_AUTHORDER":"x"'), ("t", 0, 4, T0, None, "[1]"),
+         ("t", 0, 5, T0, None, '{"X":{"BE_IDCARD":1},"BE_IDCARD":"0.9","DEVICE_ID":1e-3}')],
         MESSAGE_SCHEMA)
     rows = {r.offset: r for r in decode_messages(raw).collect()}
     assert (rows[0].score, rows[0].identity, rows[0].device, rows[0].corrupt) == (
         "0.70", None, "", False)
     assert all(rows[i].corrupt and rows[i].order_id is None for i in (1, 2, 3, 4))
+    assert (rows[5].score, rows[5].device, rows[5].corrupt) == ("0.9", "1e-3", False)
 
 
 def test_score_tests(spark):

@@ -78,3 +78,34 @@ def test_render_map(spark, values):
     df = spark.createDataFrame([(m,) for m in values], "m map<string,string>")
     got = [r.t for r in df.select(render_map(F.col("m")).alias("t")).collect()]
     assert got == [python_render(m) for m in values]
+
+
+def python_invert(m):
+    if m is None:
+        return None
+    out = {}
+    for k, v in m.items():
+        if v is not None and (v not in out or k.encode() > out[v].encode()):
+            out[v] = k
+    return out
+
+
+def python_split(m):
+    if m is None:
+        return (None, None)
+    items = sorted(m.items(), key=lambda kv: kv[0].encode())
+    return (":".join(k for k, _ in items),
+            ":".join("-999999" if v is None or v == "" else v for _, v in items))
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(maps, min_size=1, max_size=10))
+def test_invert_and_split(spark, values):
+    from personae.operators.profiles import invert_tag_maps, split_tag_columns
+    df = spark.createDataFrame([(str(i), "d", m) for i, m in enumerate(values)],
+                               "cookieid string, data_date string, tagsmap map<string,string>")
+    inverted = {r.cookieid: r.inverted for r in invert_tag_maps(df).collect()}
+    split = {r.cookieid: (r.tag_ids, r.tag_weights) for r in split_tag_columns(df).collect()}
+    for i, m in enumerate(values):
+        assert inverted[str(i)] == python_invert(m)
+        assert split[str(i)] == python_split(m)

@@ -174,3 +174,29 @@ def test_day_that_loses_every_order_loses_its_cells(spark, merchant_cells, tmp_p
                           trigger={"availableNow": True}).awaitTermination()
     cells = lb.published_cells(spark, lb.LabelPaths(out)).collect()
     assert {str(r.day) for r in cells} == {"2024-03-02"} and len(cells) == 3
+
+
+def test_dimension_change_is_seen_by_the_next_batch(spark, merchant_cells, tmp_path):
+    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
+    paths = lb.LabelPaths(out)
+    rows0 = [("t", 0, 0, T0, None, payload("o1", "p", "0.9", "m2", "d1"))]
+    rows1 = [("t", 0, 1, T0, None, payload("o2", "p", "0.9", "m2", "d2"))]
+
+    def run(rows):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            incoming)
+        stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
+        lb.start_label_stream(stream, merchant_cells, None, out,
+                              trigger={"availableNow": True}).awaitTermination()
+
+    run(rows0)
+    # The merchant's code changes between the two batches.
+    spark.createDataFrame([("m2", "info", "industry_category_code", "B00000",
+                            dt.datetime(2024, 6, 1))],
+                          "rowkey string, family string, qualifier string, value string, "
+                          "version_ts timestamp_ntz").write.mode("append").parquet(merchant_cells)
+    run(rows1)
+    passed = {r.order_id for r in lb.allowed_merchant_records(spark, paths).collect()}
+    assert passed == {"o1"}
+    rejected = {r.offset: r.reason for r in lb.screened_records(spark, paths, "rejected").collect()}
+    assert rejected == {1: "merchant_not_allowed"}

@@ -79,3 +79,19 @@ def approx_daily_identity_metrics(state: DataFrame, rsd: float = 0.01) -> DataFr
 def metrics_to_cells(metrics: DataFrame, family: str = LABEL_FAMILY) -> DataFrame:
     """Three cells per (identity, day): the counts as decimal text."""
     return to_cells(metrics, "identity", METRICS, family, keep=["day"])
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per (identity, day), the three counts before and after, where any differs.
+
+    Both inputs are daily metrics with one row per key, so the full outer
+    join cannot multiply rows; a side without the key gives NULL counts.
+    """
+    def side(df: DataFrame, suffix: str) -> DataFrame:
+        return df.select("identity", "day", *[F.col(m).alias(f"{m}_{suffix}") for m in METRICS])
+
+    joined = side(before, "before").join(side(after, "after"), ["identity", "day"], "full")
+    differs = F.lit(False)
+    for m in METRICS:
+        differs = differs | ~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after"))
+    return joined.where(differs)

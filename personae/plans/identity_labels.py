@@ -112,6 +112,12 @@ def approx_daily_identity_metrics(spark: SparkSession, root: str) -> DataFrame:
     return od.approx_daily_identity_metrics(_merged_state(spark, root))
 
 
+def identity_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the archive changes in the label counts of the stored orders."""
+    before = od.daily_identity_metrics(read_table(spark, root, "order_snapshot"))
+    return od.label_changes(before, od.daily_identity_metrics(_merged_state(spark, root)))
+
+
 def identity_metric_cells(spark: SparkSession, root: str) -> DataFrame:
     return od.metrics_to_cells(od.daily_identity_metrics(_merged_state(spark, root)))
 
@@ -279,6 +285,22 @@ SELECT NO_IDCARD AS identity, TRY_CAST(DATADATE AS DATE) AS day,
 FROM ({ORDER_STATE_MERGE_SQL}) s GROUP BY 1, 2
 """
 
+IDENTITY_LABEL_CHANGES_SQL = f"""
+WITH b AS ({DAILY_IDENTITY_METRICS_SQL.replace(f"({ORDER_STATE_MERGE_SQL})", "order_snapshot")}),
+a AS ({DAILY_IDENTITY_METRICS_SQL})
+SELECT coalesce(b.identity, a.identity) AS identity, coalesce(b.day, a.day) AS day,
+  b.SUM_ID_EYE_CPS_CNT_NOW AS SUM_ID_EYE_CPS_CNT_NOW_before,
+  b.SUM_ID_EYE_CPS_DEV_CNT_NOW AS SUM_ID_EYE_CPS_DEV_CNT_NOW_before,
+  b.SUM_ID_EYE_CPS_TRD_CNT_NOW AS SUM_ID_EYE_CPS_TRD_CNT_NOW_before,
+  a.SUM_ID_EYE_CPS_CNT_NOW AS SUM_ID_EYE_CPS_CNT_NOW_after,
+  a.SUM_ID_EYE_CPS_DEV_CNT_NOW AS SUM_ID_EYE_CPS_DEV_CNT_NOW_after,
+  a.SUM_ID_EYE_CPS_TRD_CNT_NOW AS SUM_ID_EYE_CPS_TRD_CNT_NOW_after
+FROM b FULL OUTER JOIN a ON b.identity = a.identity AND b.day = a.day
+WHERE b.SUM_ID_EYE_CPS_CNT_NOW IS DISTINCT FROM a.SUM_ID_EYE_CPS_CNT_NOW
+   OR b.SUM_ID_EYE_CPS_DEV_CNT_NOW IS DISTINCT FROM a.SUM_ID_EYE_CPS_DEV_CNT_NOW
+   OR b.SUM_ID_EYE_CPS_TRD_CNT_NOW IS DISTINCT FROM a.SUM_ID_EYE_CPS_TRD_CNT_NOW
+"""
+
 IDENTITY_METRIC_CELLS_SQL = f"""
 WITH m AS ({DAILY_IDENTITY_METRICS_SQL})
 SELECT identity AS rowkey, 'cf' AS family, 'SUM_ID_EYE_CPS_CNT_NOW' AS qualifier,

@@ -200,3 +200,37 @@ def test_dimension_change_is_seen_by_the_next_batch(spark, merchant_cells, tmp_p
     assert passed == {"o1"}
     rejected = {r.offset: r.reason for r in lb.screened_records(spark, paths, "rejected").collect()}
     assert rejected == {1: "merchant_not_allowed"}
+
+
+def test_random_batch_splits_give_the_batch_result(spark, merchant_cells, tmp_path):
+    import random
+    from personae.operators import orders as orders_op
+    rng = random.Random(11)
+    rows = []
+    for off in range(80):
+        stamp = T0 + dt.timedelta(hours=rng.randrange(48), seconds=rng.randrange(60))
+        rows.append(("t", off % 2, off, stamp, None,
+                     payload(f"o{rng.randrange(12)}", rng.choice(["p", "q", "r"]),
+                             rng.choice(["0.9", "0.95", "0.5"]), rng.choice(["m1", "m2", "m9"]),
+                             rng.choice(["d1", "d2", None]))))
+    messages_df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    allow = mg.merchant_allowlist(spark.read.parquet(merchant_cells))
+    latest = mg.latest_orders(mg.allowed_merchant_messages(decode_messages(messages_df), allow))
+    want_orders = {(r.order_id, r.identity, r.device, r.merchant, str(r.day))
+                   for r in latest.collect()}
+    want_cells = sorted(tuple(r) for r in orders_op.metrics_to_cells(
+        orders_op.daily_identity_metrics(orders_op.order_updates(latest))).collect())
+    for split in range(2):
+        cuts = sorted(rng.sample(range(1, 80), 2))
+        bounds = [0, *cuts, 80]
+        paths = lb.LabelPaths(str(tmp_path / f"split{split}"))
+        writer = lb.LabelBatchWriter(merchant_cells, None, paths)
+        for b in range(3):
+            part = messages_df.where((F.col("offset") >= bounds[b]) & (F.col("offset") < bounds[b + 1]))
+            writer(part, b)
+        got_orders = {(r.order_id, r.identity, r.device, r.merchant, str(r.day))
+                      for r in lb.final_orders(spark, paths).collect()}
+        assert got_orders == want_orders
+        got_cells = sorted(tuple(r) for r in lb.published_cells(spark, paths).collect())
+        assert got_cells == want_cells
+        assert lb.final_ledger(spark, paths).count() == 2

@@ -32,6 +32,7 @@ VERSION_ORDER = ("timestamp", "topic", "partition", "offset")
 
 
 def records(decoded: DataFrame) -> DataFrame:
+    """The record columns of decoded messages, without payload or flags."""
     return decoded.select(*RECORD_COLUMNS)
 
 
@@ -79,6 +80,7 @@ def allowed_merchant_messages(decoded: DataFrame, allowlist: DataFrame,
 
 
 def with_order_id(records_df: DataFrame) -> DataFrame:
+    """Records whose order id is present and not empty."""
     return records_df.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
 
 

@@ -33,72 +33,89 @@ def first_visit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_entry_exit(spark: SparkSession, root: str) -> DataFrame:
+    """Entry date, first and last time and event of every visitor."""
     return vs.session_entry_exit(_clicks(spark, root))
 
 
 def session_order_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered flag of every visitor, judged on the first click."""
     return vs.session_order_flag(_clicks(spark, root))
 
 
 def session_order_flag_any(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered flag of every visitor, judged on any click."""
     return vs.session_order_flag_any(_clicks(spark, root))
 
 
 def session_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per visitor, repeated lines included."""
     return vs.session_depth(_clicks(spark, root))
 
 
 def session_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from the first to the last valid click time per visitor."""
     return vs.session_duration(_clicks(spark, root))
 
 
 def session_path(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered click path of every visitor as one text."""
     return vs.session_path(_clicks(spark, root))
 
 
 def first_events(spark: SparkSession, root: str) -> DataFrame:
+    """The first three events of every visitor's ordered path."""
     return vs.first_events(_clicks(spark, root), 3)
 
 
 def daily_visit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Visit summary per visitor and day."""
     return vs.daily_visit_summary(_clicks(spark, root))
 
 
 def daily_event_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per day and event."""
     return vs.daily_event_visitors(_clicks(spark, root))
 
 
 def approx_daily_event_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per day and event."""
     return vs.approx_daily_event_visitors(_clicks(spark, root))
 
 
 def approx_visit_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of visit depth and duration."""
     return vs.approx_visit_quantiles(vs.visit_stats(_clicks(spark, root)))
 
 
 def click_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every comma-separated token of the raw log."""
     return vs.click_token_counts(read_table(spark, root, "click_lines"))
 
 
 def malformed_click_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log lines that fail a shape or time check, with the reason."""
     return vs.malformed_click_lines(read_table(spark, root, "click_lines"))
 
 
 def conversion_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each visitor id ever had a successful checkout."""
     return oc.conversion_flag(read_table(spark, root, "visit_outcomes"))
 
 
 def outcome_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Members and size of every (event, result) pair of the outcomes."""
     return oc.outcome_groups(read_table(spark, root, "visit_outcomes"))
 
 
 def conversion_by_entry_event(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors and converted visitors per entry event."""
     entry = vs.visit_stats(_clicks(spark, root)).select("cookie_id", "start_event")
     return oc.conversion_by_entry_event(
         entry, oc.conversion_flag(read_table(spark, root, "visit_outcomes")))
 
 
 def visit_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per cookie, page visits concatenated in arrival order, with duration."""
     return oc.visit_rollup(read_table(spark, root, "page_visits"))
 
 

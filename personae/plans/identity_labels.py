@@ -44,31 +44,38 @@ def _merged_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_auth_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived message with its five payload fields and a corrupt flag."""
     return _decoded(spark, root).drop("value")
 
 
 def identified_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded messages with an identity and a score."""
     return mg.records(mg.identified(_decoded(spark, root)))
 
 
 def confident_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Identified messages whose score is a number above 0.7."""
     return mg.records(mg.confident(_decoded(spark, root), mg.SCORE_THRESHOLD))
 
 
 def confident_messages_lexical(spark: SparkSession, root: str) -> DataFrame:
+    """Identified messages whose score text sorts after 0.7."""
     return mg.records(mg.confident(_decoded(spark, root), mg.SCORE_THRESHOLD, lexical=True))
 
 
 def merchant_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant dimension, one row per merchant with its latest values."""
     return mg.merchant_rows(read_table(spark, root, "merchant_cells")).select(
         "rowkey", *mg.MERCHANT_QUALIFIERS)
 
 
 def merchant_allowlist(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants whose latest industry code is allowed."""
     return _allowlist(spark, root)
 
 
 def allowed_merchant_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Confident messages paid at an allowed merchant."""
     return mg.allowed_merchant_messages(_decoded(spark, root), _allowlist(spark, root))
 
 
@@ -79,6 +86,7 @@ def accepted_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every accepted order of the archive."""
     return _latest(spark, root).drop("version")
 
 
@@ -95,6 +103,7 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stamp_event_day(spark: SparkSession, root: str) -> DataFrame:
+    """Every archived message with the day of its timestamp."""
     return mg.stamp_day(read_table(spark, root, "auth_messages")).select(
         "topic", "partition", "offset", "day")
 
@@ -105,10 +114,12 @@ def order_state_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_identity_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Exact daily order, device and merchant counts per identity."""
     return od.daily_identity_metrics(_merged_state(spark, root))
 
 
 def approx_daily_identity_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated daily order, device and merchant counts per identity."""
     return od.approx_daily_identity_metrics(_merged_state(spark, root))
 
 
@@ -119,6 +130,7 @@ def identity_label_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identity_metric_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The daily counts as three serving-store cells per identity and day."""
     return od.metrics_to_cells(od.daily_identity_metrics(_merged_state(spark, root)))
 
 
@@ -139,10 +151,12 @@ def upsert_label_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_known_identity_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Latest value of every label cell across all days."""
     return cl.latest_cells(identity_metric_cells(spark, root), "day")
 
 
 def offset_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Next offset to read per topic partition of the archive."""
     return of.offset_ledger(read_table(spark, root, "auth_messages"))
 
 
@@ -154,11 +168,13 @@ def saved_offsets_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unconsumed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Archived messages at or after their partition's saved position."""
     return of.unconsumed_messages(read_table(spark, root, "auth_messages"),
                                   read_table(spark, root, "saved_offsets"))
 
 
 def rate_capped_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Micro-batch of every unread message under the per-partition cap."""
     return of.rate_capped_batches(read_table(spark, root, "auth_messages"),
                                   read_table(spark, root, "saved_offsets"))
 
@@ -185,6 +201,7 @@ def backfill_labels(messages: DataFrame, merchant_cells: DataFrame, order_state:
 
 
 def identity_labels_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-archive reprocessing into day-partitioned label cells."""
     return backfill_labels(read_table(spark, root, "auth_messages"),
                            read_table(spark, root, "merchant_cells"),
                            read_table(spark, root, "order_snapshot"),

@@ -31,46 +31,57 @@ def _day(spark: SparkSession, root: str, data_date: str) -> DataFrame:
 
 
 def profiles_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """The profiles of the default day with the export's columns."""
     return pf.profiles_for_day(_profiles(spark, root), DEFAULT_DAY)
 
 
 def fill_blank_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Profile fields with null or empty values replaced by NULL."""
     return pf.fill_blank_fields(_profiles(spark, root))
 
 
 def render_tag_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile's tag map in the serving store's text form."""
     return pf.render_tag_maps(_profiles(spark, root))
 
 
 def fill_missing_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Profile maps with missing weights replaced by -999999."""
     return pf.fill_missing_weights(_profiles(spark, root))
 
 
 def cap_oversized_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles with missing weights filled and oversized ones capped."""
     return pf.clean_profiles(_profiles(spark, root), pf.MAX_TAGS)
 
 
 def split_tag_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Tag ids and weights of every profile as two aligned columns."""
     return pf.split_tag_columns(_profiles(spark, root))
 
 
 def invert_tag_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile map inverted from tag -> weight to weight -> tag."""
     return pf.invert_tag_maps(_profiles(spark, root))
 
 
 def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every (cookie, cleaned map)."""
     return pf.profile_duplicates(_profiles(spark, root))
 
 
 def build_tag_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form tag updates folded into one map per id."""
     return pf.build_tag_maps(read_table(spark, root, "tag_pairs"))
 
 
 def profile_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The default day's profiles as three cells each."""
     return cl.profiles_to_cells(_day(spark, root, DEFAULT_DAY))
 
 
 def sort_profile_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The default day's cells with their position in key order."""
     cells = cl.profiles_to_cells(_day(spark, root, DEFAULT_DAY))
     return cl.number_sorted(cells, f"{run_folder(spark, 'profile-cells')}/numbered")
 

@@ -35,3 +35,18 @@ def test_weighting_rerun_replaces_stage_tables(spark, sf0001, tmp_path):
         assert spark.read.parquet(str(tmp_path / stage)).count() > 0
     counts = spark.read.parquet(str(tmp_path / "user_tag_counts")).count()
     assert counts == tag_weighting.user_tag_counts(spark, sf0001).count()
+
+
+def test_command_line_export_and_backfill(spark, sf0001, tmp_path):
+    from personae.__main__ import main
+    main(["export", "--tables", sf0001, "--out", str(tmp_path / "exp"), "--day", "2019-01-20"])
+    assert spark.read.parquet(str(tmp_path / "exp" / "2019-01-20")).count() == \
+        spark_rows_count(spark, sf0001)
+    main(["backfill", "--tables", sf0001, "--out", str(tmp_path / "bf")])
+    assert spark.read.parquet(str(tmp_path / "bf" / "label_cells")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "bf" / "offset_ledger")).count() > 0
+
+
+def spark_rows_count(spark, root):
+    from personae.plans import profile_export
+    return profile_export.profile_cells(spark, root).count()

@@ -25,17 +25,29 @@ def read_message_stream(spark: SparkSession, fmt: str = "kafka", path: str | Non
     as one file per capped batch replays with the same batch sizes.
     """
     reader = spark.readStream.format(fmt)
-    opts = dict(options or {})
+    opts = stream_options(fmt, options, records_per_partition, topic_partitions,
+                          files_per_trigger)
     if fmt == "kafka":
-        opts.setdefault("startingOffsets", "earliest")
-        if topic_partitions:
-            opts.setdefault("maxOffsetsPerTrigger", str(records_per_partition * topic_partitions))
         raw = reader.options(**opts).load()
         return raw.select(
             "topic", "partition", "offset",
             F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"))
-    if files_per_trigger:
-        opts.setdefault("maxFilesPerTrigger", str(files_per_trigger))
     return reader.schema(MESSAGE_SCHEMA).options(**opts).load(path)
+
+
+def stream_options(fmt: str, options: dict[str, str] | None = None,
+                   records_per_partition: int = RECORDS_PER_PARTITION_BATCH,
+                   topic_partitions: int | None = None,
+                   files_per_trigger: int | None = None) -> dict[str, str]:
+    """Source options: earliest start and the per-trigger limit for Kafka,
+    the files-per-trigger limit for a folder source.  Given options win."""
+    opts = dict(options or {})
+    if fmt == "kafka":
+        opts.setdefault("startingOffsets", "earliest")
+        if topic_partitions:
+            opts.setdefault("maxOffsetsPerTrigger", str(records_per_partition * topic_partitions))
+    elif files_per_trigger:
+        opts.setdefault("maxFilesPerTrigger", str(files_per_trigger))
+    return opts

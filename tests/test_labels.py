@@ -234,3 +234,12 @@ def test_random_batch_splits_give_the_batch_result(spark, merchant_cells, tmp_pa
         got_cells = sorted(tuple(r) for r in lb.published_cells(spark, paths).collect())
         assert got_cells == want_cells
         assert lb.final_ledger(spark, paths).count() == 2
+
+
+def test_stream_options():
+    from personae.streaming.source import stream_options
+    kafka = stream_options("kafka", {"subscribe": "t"}, topic_partitions=16)
+    assert kafka == {"subscribe": "t", "startingOffsets": "earliest",
+                     "maxOffsetsPerTrigger": "16000"}
+    assert stream_options("kafka", {"startingOffsets": "latest"})["startingOffsets"] == "latest"
+    assert stream_options("parquet", files_per_trigger=1) == {"maxFilesPerTrigger": "1"}

@@ -20,9 +20,18 @@ def conversion_flag(outcomes: DataFrame, event: str = "checkout",
 
 
 def outcome_groups(outcomes: DataFrame) -> DataFrame:
-    """Sorted member ids (repeats kept) and row count of every (event, result)."""
-    return outcomes.groupBy("event", "result").agg(
-        F.sort_array(F.collect_list("id")).alias("ids"), F.count(F.lit(1)).alias("n"))
+    """Sorted member ids (repeats kept) and row count of every (event, result).
+
+    Rows are first counted per (event, result, id), partially on the map
+    side, so only distinct ids with their counts reach a group's task; the
+    repeats are expanded after sorting.
+    """
+    per_id = outcomes.groupBy("event", "result", "id").agg(F.count(F.lit(1)).alias("c"))
+    member = F.when(F.col("id").isNotNull(), F.struct("id", "c"))
+    groups = per_id.groupBy("event", "result").agg(
+        F.sort_array(F.collect_list(member)).alias("members"), F.sum("c").alias("n"))
+    ids = F.flatten(F.transform("members", lambda m: F.array_repeat(m["id"], m["c"].cast("int"))))
+    return groups.select("event", "result", ids.alias("ids"), "n")
 
 
 def conversion_by_entry_event(entry: DataFrame, flags: DataFrame) -> DataFrame:

@@ -188,3 +188,14 @@ def test_summary_matches_brute_force_with_hot_cookie(spark):
     log = spark.createDataFrame(lines, "line_id bigint, line string").repartition(7)
     got = {r.cookie_id: tuple(r)[1:] for r in vs.first_visit_summary(parse_click_lines(log)).collect()}
     assert got == _brute_force(lines)
+
+
+def test_outcome_groups_keep_repeats_and_count_null_ids(spark):
+    outcomes = spark.createDataFrame(
+        [("b", "checkout", "success"), ("a", "checkout", "success"), ("b", "checkout", "success"),
+         (None, "checkout", "success"), (None, None, None)],
+        "id string, event string, result string")
+    got = {(r.event, r.result): (r.ids, r.n) for r in oc.outcome_groups(outcomes).collect()}
+    assert got == {("checkout", "success"): (["a", "b", "b"], 4), (None, None): ([], 1)}
+    assert oc.outcome_groups(outcomes).schema.simpleString() == \
+        "struct<event:string,result:string,ids:array<string>,n:bigint>"

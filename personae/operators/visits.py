@@ -253,3 +253,12 @@ def malformed_click_lines(click_lines: DataFrame) -> DataFrame:
               .when(moment.isNull(), "bad_time"))
     return click_lines.select("line_id", "line", reason.alias("reason")).where(
         F.col("reason").isNotNull())
+
+
+def duplicate_click_lines(click_lines: DataFrame) -> DataFrame:
+    """Text lines that occur more than once in the log, with their count and
+    the first and last position; counting is partial on the map side."""
+    counts = click_lines.groupBy("line").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"))
+    return counts.where(F.col("n") > 1)

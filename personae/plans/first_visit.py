@@ -97,6 +97,11 @@ def malformed_click_lines(spark: SparkSession, root: str) -> DataFrame:
     return vs.malformed_click_lines(read_table(spark, root, "click_lines"))
 
 
+def duplicate_click_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the raw log that occur more than once, with count and positions."""
+    return vs.duplicate_click_lines(read_table(spark, root, "click_lines"))
+
+
 def conversion_flag(spark: SparkSession, root: str) -> DataFrame:
     """Whether each visitor id ever had a successful checkout."""
     return oc.conversion_flag(read_table(spark, root, "visit_outcomes"))
@@ -234,6 +239,11 @@ SELECT line_id, line, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+DUPLICATE_CLICK_LINES_SQL = """
+SELECT line, count(*) AS n, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM click_lines GROUP BY line HAVING count(*) > 1
+"""
+
 CONVERSION_FLAG_SQL = """
 SELECT id, coalesce(bool_or(coalesce(event = 'checkout' AND result = 'success', false)), false)
        AS converted

@@ -40,3 +40,16 @@ def test_click_scan_reads_only_needed_columns(spark, sf001):
 def test_no_python_in_plan(spark, sf001, query):
     text = plan_text(query(spark, sf001))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_tag_weights_share_the_behaviour_scan(spark, sf001):
+    df = tag_weighting.user_tag_weights(spark, sf001)
+    df.collect()
+    final = plan_text(df).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("Scan parquet") <= 3
+
+
+def test_order_upsert_reads_the_archive_once(spark, sf001):
+    text = plan_text(identity_labels.daily_identity_metrics(spark, sf001))
+    assert text.split("\n\n(")[0].count("Scan parquet") == 3

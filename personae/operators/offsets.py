@@ -52,12 +52,18 @@ def rate_capped_batches(messages: DataFrame, saved: DataFrame,
     The start is the saved position, or the partition's smallest offset
     when none is saved; offsets are contiguous, so record k after the start
     falls in batch floor(k / cap).
+
+    A partition without a saved position is unread as a whole, so its
+    smallest unread offset is its smallest offset: the start comes from the
+    unread rows, and each input is scanned once.  The per-partition starts
+    are one row per topic partition.
     """
-    unread = unconsumed_messages(messages, saved).select("topic", "partition", "offset").distinct()
-    lowest = messages.groupBy(*TOPIC_PARTITION).agg(F.min("offset").alias("lowest"))
-    starts = lowest.join(saved_positions(saved), list(TOPIC_PARTITION), "left").select(
-        *TOPIC_PARTITION, F.coalesce("saved_offset", "lowest").alias("start"))
-    with_start = unread.join(starts, list(TOPIC_PARTITION))
+    joined = messages.join(saved_positions(saved), list(TOPIC_PARTITION), "left")
+    keep = F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset"))
+    unread = joined.where(keep).select(*TOPIC_PARTITION, "offset", "saved_offset").distinct()
+    starts = unread.groupBy(*TOPIC_PARTITION).agg(
+        F.coalesce(F.max("saved_offset"), F.min("offset")).alias("start"))
+    with_start = unread.join(F.broadcast(starts), list(TOPIC_PARTITION))
     return with_start.select(*TOPIC_PARTITION, "offset",
                              F.floor((F.col("offset") - F.col("start")) / cap).cast("bigint")
                              .alias("batch"))

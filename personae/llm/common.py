@@ -12,9 +12,8 @@ from personae.session import run_folder
 from personae.sinks.tables import materialize
 from personae.sources.tables import read_table
 
-# Words are runs of anything but ASCII white space, which is what
-# ``bytes.split()`` yields for UTF-8 text.
-WORD = r"[^\x20\x09-\x0D]+"
+# White space between words; what it leaves is what ``bytes.split()`` yields
+# for UTF-8 text.
 SPACE = r"[\x20\x09-\x0D]+"
 
 

@@ -16,11 +16,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from personae.llm.common import WORD, documents, staged
+from personae.llm.common import SPACE, documents, staged
 
 FAN_IN = 64
 
 
+def word_count(text: Column) -> Column:
+    """Words in ``text``, none if it is null: one more than the single spaces between them."""
+    joined = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " "))
+    gaps = F.length(joined) - F.length(F.replace(joined, F.lit(" "), F.lit("")))
+    return F.when(joined == "", 0).otherwise(gaps + 1).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
                    most: float) -> DataFrame:
     """Words to take from each source, from ``source`` and ``source_size``.
@@ -122,8 +129,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     rows = staged(docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"),
                  F.xxhash64("text", "source").alias("text_key")).alias("doc"), "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
-        "mix-sizes")
+        word_count(F.col("text")).alias("size")), "mix-sizes")
     sources = staged(source_targets(
         rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most),
         "mix-targets").withColumn("rate", F.coalesce(

@@ -10,17 +10,19 @@ symbols that are looked up themselves.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personae.llm.common import documents
 from personae.llm.repeats import (
+    BYTE_HASHES,
     HOT_ANCHOR,
     Found,
     Units,
     covered,
-    mixed,
     repeated_spans,
     rolling,
     spans_hash,
@@ -34,12 +36,12 @@ def word_units(length: int):
 
     def units(text: bytes) -> Units:
         words = text.split()
-        joined = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(1)
+        joined = BYTE_HASHES[np.frombuffer(b"".join(words), np.uint8)]
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        hashes = spans_hash(totals(mixed(joined)), starts, ends) if words else np.zeros(0, np.uint64)
-        passages = rolling(hashes, length) if len(words) >= length else hashes[:0]
-        return Units(hashes, lambda start, n: passages[start:start + n].tobytes())
+        hashes = spans_hash(totals(joined), starts, ends) if words else np.zeros(0, np.uint64)
+        passages = cache(lambda: rolling(hashes, length))
+        return Units(hashes, lambda start, n: passages()[start:start + n].tobytes())
 
     return units
 

@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personae.llm.common import documents
-from personae.llm.repeats import HOT_ANCHOR, Found, Units, covered, mixed, repeated_spans, without_spans
+from personae.llm.repeats import (
+    BYTE_HASHES,
+    HOT_ANCHOR,
+    Found,
+    Units,
+    covered,
+    repeated_spans,
+    without_spans,
+)
 
-BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
 NOTHING = 256
 
 

@@ -82,9 +82,9 @@ def _trade(state: Column, doc: Column) -> Column:
 
 
 def pivotal_rounding(parts: DataFrame) -> DataFrame:
-    """``doc`` and ``extra`` (0 or 1) for ``source``, ``doc``, ``words``, ``part``.
+    """``source``, ``doc`` and ``extra`` (0 or 1) for ``source``, ``doc``, ``words``, ``part``.
 
-    ``doc`` is unique, ``words`` positive and ``part`` in [0, 1).  For each
+    ``doc`` is unique in its source, ``words`` positive and ``part`` in [0, 1).  For each
     source the sum of words * extra misses the sum of words * part by less
     than one document.
     """
@@ -104,14 +104,14 @@ def pivotal_rounding(parts: DataFrame) -> DataFrame:
                          F.expr("cast(array() as array<struct<doc:struct<doc_id:bigint,text_key:bigint>,"
                                 "extra:int>>)").alias("done")),
                 _trade).alias("to")), f"mix-{level}")
-        settled.append(folded.select(F.explode("to.done").alias("d")).select("d.doc", "d.extra"))
+        settled.append(folded.select("source", F.explode("to.done").alias("d")).select("source", "d.doc", "d.extra"))
         rows = folded.select("source", F.expr(f"slot div {FAN_IN}").alias("slot"), "to.open.doc",
                              "to.open.words", "to.open.part")
         if groups <= 1:
             break
         groups, level = -(-groups // FAN_IN), level + 1
     # The one document left over per source goes to the nearer whole number.
-    last = rows.select("doc", (F.col("part") >= 0.5).cast("int").alias("extra"))
+    last = rows.select("source", "doc", (F.col("part") >= 0.5).cast("int").alias("extra"))
     return reduce(DataFrame.unionAll, settled, last)
 
 
@@ -128,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     """
     rows = staged(docs.select(
         F.struct(F.col("doc_id").cast("long").alias("doc_id"),
-                 F.xxhash64("text", "source").alias("text_key")).alias("doc"), "source",
+                 F.xxhash64("text").alias("text_key")).alias("doc"), "source",
         word_count(F.col("text")).alias("size")), "mix-sizes")
     sources = staged(source_targets(
         rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most),
@@ -139,7 +139,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     parts = (parts.join(sources, same_source(parts))
              .select(parts["source"], "doc", "words", (F.col("rate") % 1).alias("part")))
     extra = pivotal_rounding(parts)
-    found = rows.join(extra, rows["doc"].eqNullSafe(extra["doc"]), "left").select(
+    same_doc = rows["doc"].eqNullSafe(extra["doc"]) & rows["source"].eqNullSafe(extra["source"])
+    found = rows.join(extra, same_doc, "left").select(
         rows["doc"], "source", "size", F.coalesce("extra", F.lit(0)).alias("extra"))
     return found.join(sources, same_source(found)).select(
         "doc.doc_id", "doc.text_key", found["source"], "size", "source_size", "target",

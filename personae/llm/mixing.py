@@ -141,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     extra = pivotal_rounding(parts)
     same_doc = rows["doc"].eqNullSafe(extra["doc"]) & rows["source"].eqNullSafe(extra["source"])
     found = rows.join(extra, same_doc, "left").select(
-        rows["doc"], "source", "size", F.coalesce("extra", F.lit(0)).alias("extra"))
+        rows["doc"], rows["source"], "size", F.coalesce("extra", F.lit(0)).alias("extra"))
     return found.join(sources, same_source(found)).select(
         "doc.doc_id", "doc.text_key", found["source"], "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor("rate") + F.col("extra")).otherwise(0).cast("int").alias("copies"))

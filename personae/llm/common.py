@@ -61,7 +61,7 @@ def ranked(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
             .drop("_part", "_at", "_start"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
     """Smaller batches, so that Python copies of few texts are alive at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):

@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ WORD = re.compile(" +[^ ]*")
 # run of spaces that is one piece, and short enough for a bit mask.
 LONGEST = 48
 BROADCAST_STRETCHES = 4_000_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 class Pieces:
@@ -51,8 +52,8 @@ class Pieces:
     def stretches(self, word: str) -> list[str]:
         """``word`` cut where no piece can reach across."""
         cuts, start = [], 0
-        for i in range(1, len(word)):
-            if word[i - 1:i + 1] not in self.inside or i - start == LONGEST:
+        for i, pair in enumerate(map(add, word, word[1:]), 1):
+            if pair not in self.inside or i - start == LONGEST:
                 cuts.append(word[start:i])
                 start = i
         return [*cuts, word[start:]]
@@ -78,7 +79,7 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in slices(batches):
             for text in utf8(batch):
                 seen.update(words(text))
-            if len(seen) > 500_000:
+            if len(seen) > 200_000:
                 yield out()
                 seen.clear()
         yield out()
@@ -123,32 +124,31 @@ class Codes:
         self.keys, self.ends = keys[order], np.asarray(ids.offsets)
         self.ids = np.asarray(ids.flatten())
         self.pieces = pieces
-        self.words: dict[str, list[int] | None] = {}
-
-    def stretch(self, text: str) -> list[int] | None:
-        key = np.uint64(xxhash.xxh64_intdigest(text.encode(), 42)).astype(np.int64)
-        at = int(np.searchsorted(self.keys, key))
-        if at == len(self.keys) or self.keys[at] != key:
-            return None
-        return self.ids[self.ends[at]:self.ends[at + 1]].tolist()
-
-    def word(self, word: str, more: dict[str, list[int]]) -> list[int] | None:
-        """Ids of a word, or None if one of its stretches is neither here nor in ``more``."""
-        if word in self.words and not more:
-            return self.words[word]
-        ids: list[int] | None = []
-        for text in self.pieces.stretches(word):
-            found = more.get(text) or self.stretch(text)
-            if found is None:
-                ids = None
-                break
-            for i in found:
-                ids += [i] if i >= 0 else [self.pieces.bytes[b] for b in chr(-1 - i).encode()]
-        if not more:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+        self.words: dict[str, list[int]] = {}
+
+    def learn(self, words: set[str], more: dict[str, list[int]]) -> list[str]:
+        """Look up all ``words``; returns stretches that are neither here nor in ``more``."""
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words.clear()
+            new = list(words)
+        cuts = [self.pieces.stretches(w) for w in new]
+        found: dict[str, list[int] | None] = dict.fromkeys(chain.from_iterable(cuts))
+        keys = np.fromiter((xxhash.xxh64_intdigest(s.encode(), 42) for s in found), np.uint64,
+                           len(found)).view(np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        here = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        for text, row, hit in zip(list(found), at.tolist(), here.tolist(), strict=True):
+            ids = self.ids[self.ends[row]:self.ends[row + 1]].tolist() if hit else more.get(text)
+            if ids and min(ids) < 0:
+                ids = [j for i in ids for j in (
+                    [i] if i >= 0 else [self.pieces.bytes[b] for b in chr(-1 - i).encode()])]
+            found[text] = ids
+        for word, cut in zip(new, cuts, strict=True):
+            parts = [found[s] for s in cut]
+            if None not in parts:
+                self.words[word] = list(chain.from_iterable(parts))
+        return [text for text, ids in found.items() if ids is None]
 
 
 def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int = BROADCAST_STRETCHES) -> DataFrame:
@@ -170,9 +170,8 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [(key, s) for key, text in zip(batch.column("text_key").to_pylist(), utf8(batch), strict=True)
-                     for s in {s for w in set(words(text)) if codes.value.word(w, {}) is None
-                               for s in pieces.stretches(w)}]
+            found = [(key, stretch) for key, text in zip(batch.column("text_key").to_pylist(), utf8(batch), strict=True)
+                     for stretch in codes.value.learn(set(words(text)), {})]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()),
                                               pa.array([x[1] for x in found], pa.string())], ["text_key", "stretch"])
 
@@ -185,10 +184,12 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
         rows = rows.join(more, "text_key", "left")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 500):
-            ids = [reduce(lambda out, w, extra=dict(more or ()): out.extend(codes.value.word(w, extra)) or out,
-                          words(text), [])
-                   for text, more in zip(utf8(batch), batch.column("more").to_pylist(), strict=True)]
+        for batch in slices(batches):
+            ids = []
+            for text, more in zip(utf8(batch), batch.column("more").to_pylist(), strict=True):
+                found = words(text)
+                codes.value.learn(set(found), dict(more or ()))
+                ids.append(list(chain.from_iterable(map(codes.value.words.__getitem__, found))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
                  pa.array([pieces.decode(x).decode() for x in ids], pa.string())], ["doc_id", "ids", "decoded"])

@@ -124,14 +124,19 @@ class Codes:
         self.keys, self.ends = keys[order], np.asarray(ids.offsets)
         self.ids = np.asarray(ids.flatten())
         self.pieces = pieces
+        # Words looked up lately, and those of the time before.
         self.words: dict[str, list[int]] = {}
+        self.before: dict[str, list[int]] = {}
 
     def learn(self, words: set[str], more: dict[str, list[int]]) -> list[str]:
         """Look up all ``words``; returns stretches that are neither here nor in ``more``."""
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
+            self.before, self.words = self.words, {}
             new = list(words)
+        if self.before:
+            self.words.update((w, self.before[w]) for w in new if w in self.before)
+            new = [w for w in new if w not in self.before]
         cuts = [self.pieces.stretches(w) for w in new]
         found: dict[str, list[int] | None] = dict.fromkeys(chain.from_iterable(cuts))
         keys = np.fromiter((xxhash.xxh64_intdigest(s.encode(), 42) for s in found), np.uint64,

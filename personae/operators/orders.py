@@ -67,13 +67,18 @@ def daily_identity_metrics(state: DataFrame) -> DataFrame:
         F.count_distinct("OID_TRADERNO").alias(METRIC_MERCHANTS))
 
 
-def approx_daily_identity_metrics(state: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the three daily counts, in one pass without Expand."""
-    rows = _metric_inputs(state)
-    return rows.groupBy("identity", "day").agg(
-        F.greatest(F.approx_count_distinct("OID_AUTHORDER", rsd), F.lit(1)).alias(METRIC_ORDERS),
-        F.approx_count_distinct("device", rsd).alias(METRIC_DEVICES),
-        F.approx_count_distinct("OID_TRADERNO", rsd).alias(METRIC_MERCHANTS))
+def approx_daily_identity_metrics(state: DataFrame, lg_size: int = 12) -> DataFrame:
+    """Estimates of the three daily counts, in one pass without Expand.
+
+    The sketches grow with what they hold, so the many small groups stay
+    cheap; 2**12 buckets keep the error near 1.6 percent.
+    """
+    estimate = lambda column: F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(lg_size))), F.lit(0))
+    return _metric_inputs(state).groupBy("identity", "day").agg(
+        estimate("OID_AUTHORDER").alias(METRIC_ORDERS),
+        estimate("device").alias(METRIC_DEVICES),
+        estimate("OID_TRADERNO").alias(METRIC_MERCHANTS))
 
 
 def metrics_to_cells(metrics: DataFrame, family: str = LABEL_FAMILY) -> DataFrame:

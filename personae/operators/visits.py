@@ -17,7 +17,7 @@ such a cookie is large, because the result itself is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from personae.functions.moments import seconds_between, strict_moment_of
@@ -135,17 +135,13 @@ def session_path(clicks: DataFrame) -> DataFrame:
 def first_events(clicks: DataFrame, n: int = 3) -> DataFrame:
     """The event fields of the first ``n`` clicks of each cookie (NULL past the end).
 
-    The first ``n`` are taken per chunk, then among the chunk heads of the
-    cookie, so a hot cookie never forms one large list.
+    The limit on the row number lets Spark drop all but ``n`` clicks of a
+    cookie before the shuffle.
     """
-    keyed = with_cookie(clicks).withColumn("tkey", F.substring("time", 1, CHUNK_PREFIX))
-    item = F.struct("data_date", "time", "seq", "event")
-    heads = keyed.groupBy("cookie", "data_date", "tkey").agg(
-        F.slice(F.sort_array(F.collect_list(item)), 1, n).alias("head"))
-    top = heads.groupBy("cookie").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, n).alias("top"))
-    return top.select(F.col("cookie").alias("cookie_id"),
-                      *[F.get("top", i)["event"].alias(f"event_{i + 1}") for i in range(n)])
+    order = Window.partitionBy("cookie").orderBy("data_date", "time", "seq")
+    heads = with_cookie(clicks).withColumn("at", F.row_number().over(order)).where(F.col("at") <= n)
+    return heads.groupBy(F.col("cookie").alias("cookie_id")).agg(
+        *[F.max(F.when(F.col("at") == i, F.col("event"))).alias(f"event_{i}") for i in range(1, n + 1)])
 
 
 def first_visit_summary(clicks: DataFrame) -> DataFrame:
@@ -207,8 +203,7 @@ def daily_event_visitors(clicks: DataFrame) -> DataFrame:
 def approx_daily_event_visitors(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct cookies per (date, event).
 
-    With ``rsd`` 0.01 the 10% tolerance is ten standard errors; small groups
-    are counted exactly by the sparse representation.
+    With ``rsd`` 0.01 the 10% tolerance is ten standard errors.
     """
     return with_cookie(clicks).groupBy("data_date", "event").agg(
         F.approx_count_distinct("cookie", rsd).alias("visitors"))
@@ -237,7 +232,7 @@ def click_token_counts(click_lines: DataFrame) -> DataFrame:
     Trailing commas are stripped and lines left empty are skipped; inner
     empty fields are tokens.  Counting is partial on the map side.
     """
-    trimmed = click_lines.select(F.regexp_replace("line", ",+$", "").alias("t")).where(
+    trimmed = click_lines.select(F.rtrim("line", F.lit(",")).alias("t")).where(
         F.col("t") != "")
     tokens = trimmed.select(F.explode(F.split("t", ",", -1)).alias("token"))
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("cnt"))
@@ -247,7 +242,7 @@ def malformed_click_lines(click_lines: DataFrame) -> DataFrame:
     """Lines whose shape or time cannot be trusted, with the first failing check."""
     parts = F.split("line", ",", -1)
     moment = strict_moment_of(F.get(parts, 3), F.get(parts, 4))
-    reason = (F.when(F.col("line").rlike("^,*$"), "empty")
+    reason = (F.when(F.rtrim("line", F.lit(",")) == "", "empty")
               .when(F.size(parts) < 5, "short")
               .when(F.size(parts) > 5, "long")
               .when(moment.isNull(), "bad_time"))

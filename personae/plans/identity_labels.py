@@ -97,8 +97,10 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     screened = mg.screen_messages(_decoded(spark, root), _allowlist(spark, root))
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     path = f"{run_folder(spark, 'screened-messages')}/screened"
-    materialize(screened.withColumn("verdict", verdict), path, ["verdict"])
-    return spark.read.parquet(f"{path}/verdict=rejected").select(
+    screened = screened.withColumn("verdict", verdict)
+    screened.write.partitionBy("verdict").parquet(path)
+    # With the schema given, a verdict that no message got is no error.
+    return spark.read.schema(screened.schema).parquet(path).where("verdict = 'rejected'").select(
         "topic", "partition", "offset", "value", "reason")
 
 

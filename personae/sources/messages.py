@@ -16,45 +16,41 @@ PAYLOAD_FIELDS = {
 }
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp")
-CORRUPT_FIELD = "_corrupt"
 
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in PAYLOAD_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+# A JSON number that is the value of a key.  Quoted, it keeps its text, which
+# ``from_json`` would write anew (0.70 becomes 0.7).
+KEYED_NUMBER = (r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])")
 
-
-def _number_text(value: Column, field: str) -> Column:
-    """The literal text of a JSON number given for ``field``, else empty.
-
-    ``from_json`` re-renders numbers (0.70 becomes 0.7); the payload keeps
-    the number as written.
-    """
-    return F.regexp_extract(
-        value, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+# The payload is parsed as the first of two values of an object, so that text
+# after it cannot pass unseen.
+ENVELOPE = T.StructType([
+    T.StructField("v", T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])),
+    T.StructField("end", T.IntegerType()),
+    T.StructField("_corrupt", T.StringType())])
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
-    """Decode every message with one ``from_json`` pass and an explicit schema.
+    """Decode every message with an explicit schema.
 
     A missing field, JSON null or the text null gives NULL; a number keeps
-    its JSON text; empty text stays.  Values that are not one JSON object
-    (bad syntax, truncation, empty text, the literal null, arrays) are
-    flagged ``corrupt`` with all five fields NULL, never a failure.
+    its JSON text; empty text stays.  Values that are not exactly one JSON
+    object (bad syntax, truncation, text after the object, the literal null,
+    arrays) are flagged ``corrupt`` with all five fields NULL, never a failure.
     """
-    parsed = F.from_json("value", PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    wrapped = F.concat(F.lit('{"v":'), F.regexp_replace("value", KEYED_NUMBER, '$1"$2"'), F.lit(',"end":1}'))
+    parsed = F.from_json("wrapped", ENVELOPE,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    staged = messages.select(*keep, "value", parsed.alias("j"))
-    corrupt = F.col("j").isNull() | F.col(f"j.{CORRUPT_FIELD}").isNotNull()
+    staged = (messages.select(*keep, "value", wrapped.alias("wrapped"))
+              .select("*", parsed.alias("j")))
+    whole = (F.col("j.v").isNotNull() & F.col("j._corrupt").isNull() & (F.col("j.end") == 1)
+             & (F.size(F.json_object_keys("wrapped")) == 2))
+    corrupt = ~F.coalesce(whole, F.lit(False))
 
     def field(name: str) -> Column:
-        raw = F.col(f"j.{name}")
-        number = _number_text(F.col("value"), name)
-        # The literal is used only when it is the same number as the decoded
-        # value, so a same-named key deeper in the payload cannot leak in.
-        same = (number != "") & (number.try_cast("double") == raw.try_cast("double"))
-        text = F.when(raw.isNotNull() & same, number).otherwise(raw)
-        return F.when(~corrupt & (raw != "null"), text)
+        text = F.col(f"j.v.{name}")
+        return F.when(~corrupt & (text != "null"), text)
 
     return staged.select(*keep, "value",
                          *[field(src).alias(dst) for src, dst in PAYLOAD_FIELDS.items()],

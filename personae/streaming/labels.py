@@ -87,6 +87,10 @@ class LabelPaths:
     def days(self, batch_id: int) -> str:
         return self._at(f"order_state_days/batch={batch_id}")
 
+    def touched(self, batch_id: int) -> str:
+        """Days that any attempt of a batch has published."""
+        return self._at(f"touched_days/batch={batch_id}")
+
     def ledger(self, batch_id: int) -> str:
         return f"{self.ledger_root}/batch={batch_id}"
 
@@ -116,12 +120,12 @@ def read_state(spark: SparkSession, paths: LabelPaths, batch_id: int) -> DataFra
 def merge_versions(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert by order id where the newer version wins.
 
-    ``updates`` is one micro-batch of orders; it meets the state through
-    broadcast joins, so the state is scanned once and never shuffled.
+    ``updates`` is one micro-batch of orders; while it is small,
+    Spark broadcasts it and the state is never shuffled.
     Returns the merged rows of the touched days (days that lose or gain an
     order) and those days.
     """
-    keys = F.broadcast(updates.select(od.ORDER_KEY))
+    keys = updates.select(od.ORDER_KEY)
     replaced = state.join(keys, od.ORDER_KEY, "left_semi")
     no_version = F.struct(F.lit(None).cast("timestamp_ntz").alias("timestamp"),
                           F.lit(None).cast("string").alias("topic"),
@@ -180,9 +184,10 @@ class LabelBatchWriter:
         allowlist = mg.merchant_allowlist(spark.read.parquet(self.merchant_cells_path))
         screened = mg.screen_messages(decode_messages(batch), allowlist, self.threshold)
         verdict = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-        screened.withColumn("verdict", verdict).write.mode("overwrite").partitionBy(
-            "verdict").parquet(self.paths.screened(batch_id))
-        return spark.read.parquet(self.paths.screened(batch_id))
+        screened = screened.withColumn("verdict", verdict)
+        screened.write.mode("overwrite").partitionBy("verdict").parquet(self.paths.screened(batch_id))
+        # A batch without rows leaves no file to take a schema from.
+        return spark.read.schema(screened.schema).parquet(self.paths.screened(batch_id))
 
     def _merge_state(self, spark: SparkSession, accepted: DataFrame,
                      batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +226,13 @@ class LabelBatchWriter:
         spark = batch.sparkSession
         screened = self._screen(spark, batch, batch_id)
         accepted = screened.where(F.col("verdict") == ACCEPTED)
-        changed, touched = self._merge_state(spark, accepted, batch_id)
+        _, touched = self._merge_state(spark, accepted, batch_id)
+        # An earlier attempt of this batch may have published other days, if the
+        # merchant table changed since; its list is kept and they are republished.
+        touched.write.mode("append").parquet(self.paths.touched(batch_id))
+        touched = spark.read.schema("DATADATE string").parquet(self.paths.touched(batch_id)).distinct()
+        changed = read_state(spark, self.paths, batch_id).join(
+            F.broadcast(touched), "DATADATE", "left_semi")
         cells = od.metrics_to_cells(od.daily_identity_metrics(changed))
         replace_partitions(cells.unionByName(emptied_day_markers(touched, changed)),
                            self.paths.cells, ["day"])
@@ -251,13 +262,18 @@ def start_label_stream(messages: DataFrame, merchant_cells_path: str,
 
 
 def last_batch(spark: SparkSession, paths: LabelPaths) -> int:
-    """Id of the last completed batch: the ledger is its last write."""
-    return spark.read.parquet(paths.ledger_root).agg(F.max("batch")).first()[0]
+    """Id of the last completed batch: the ledger is its last write.
+
+    Found from the files alone, since batches without messages have no rows.
+    """
+    files = spark.read.format("binaryFile").load(paths.ledger_root)
+    return files.agg(F.max("batch")).first()[0]
 
 
 def published_cells(spark: SparkSession, paths: LabelPaths) -> DataFrame:
     """The label cells as published after the last batch (markers of emptied days skipped)."""
-    return spark.read.parquet(paths.cells).where(F.col("rowkey").isNotNull()).select(
+    cells = spark.read.schema("rowkey string, family string, qualifier string, value string, day date")
+    return cells.parquet(paths.cells).where(F.col("rowkey").isNotNull()).select(
         "rowkey", "family", "qualifier", "value", "day")
 
 

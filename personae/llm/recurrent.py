@@ -35,7 +35,8 @@ class Shape(NamedTuple):
 def classes_of(counts: np.ndarray, classes: int) -> Shape:
     """Classes with about equal counts, so that frequent words have small ones."""
     share = (np.cumsum(counts) - counts) / max(1, counts.sum())
-    return Shape(len(counts), tuple(np.unique(np.searchsorted(share, np.arange(classes) / classes)).tolist()))
+    firsts = np.minimum(np.searchsorted(share, np.arange(classes) / classes), len(counts) - 1)
+    return Shape(len(counts), tuple(np.unique(firsts).tolist()))
 
 
 def unpack(shape: Shape, flat: np.ndarray) -> dict[str, np.ndarray]:

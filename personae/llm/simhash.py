@@ -125,7 +125,7 @@ def fingerprint_links(values: DataFrame, radius: int) -> DataFrame:
         for m in pairs]
     trees = usual
     for part in divided:
-        trees = trees.unionAll(part)
+        trees = trees.unionByName(part)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -134,7 +134,7 @@ def fingerprint_links(values: DataFrame, radius: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_signed(x[i]) for x in links], pa.int64()) for i in (0, 1)], ["u", "v"])
 
-    return (trees.groupBy(*shard).agg(F.collect_list("value").alias("members"))
+    return (trees.groupBy(*shard).agg(F.collect_set("value").alias("members"))
             .where(F.size("members") > 1).select("members").mapInArrow(search, "u long, v long"))
 
 

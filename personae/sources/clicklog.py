@@ -42,8 +42,8 @@ def parse_click_lines(click_lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line with its position in the log as ``line_id``.
 
-    ``monotonically_increasing_id`` grows with file and offset order, so it
-    is a valid tie-breaker for lines of equal time.
+    Ids grow with the position inside a file.  Between files they follow the
+    order in which Spark reads them, which need not be that of their names.
     """
     text = spark.read.schema("value string").text(path)
     return text.select(F.monotonically_increasing_id().alias("line_id"),

@@ -14,23 +14,24 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personae.llm.common import documents, slices, staged, text_key, utf8
 
-WORD = re.compile(" +[^ ]*")
+WORD = re.compile(" ( *[^ ]*)")
 # Stretches without a safe place to cut are cut here; a multiple of the longest
 # run of spaces that is one piece, and short enough for a bit mask.
 LONGEST = 48
 BROADCAST_STRETCHES = 4_000_000
-CACHED_WORDS = 100_000
+CACHED_WORDS = 150_000
 
 
 class Pieces:
@@ -47,24 +48,30 @@ class Pieces:
         self.score = {i: model.get_score(i) for i in self.text}
         self.longest = max(map(len, self.text.values()))
         self.inside = {a + b for piece in self.text.values() for a, b in zip(piece, piece[1:], strict=False)}
-        self.out = {i: t.encode() for i, t in self.text.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        spelling = {i: t.encode() for i, t in self.text.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spelling = pa.array([spelling.get(i) for i in ids], pa.large_binary())
 
     def stretches(self, word: str) -> list[str]:
         """``word`` cut where no piece can reach across."""
-        cuts, start = [], 0
-        for i, pair in enumerate(map(add, word, word[1:]), 1):
-            if pair not in self.inside or i - start == LONGEST:
-                cuts.append(word[start:i])
-                start = i
-        return [*cuts, word[start:]]
+        if len(word) <= LONGEST and self.inside.issuperset(map(add, word, word[1:])):
+            return [word]
+        joined = map(self.inside.__contains__, map(add, word, word[1:]))
+        cuts = [0, *(i for i, whole in enumerate(joined, 1) if not whole), len(word)]
+        return [word[i:min(i + LONGEST, end)] for start, end in pairwise(cuts) for i in range(start, end, LONGEST)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.out.__getitem__, ids))[1:]
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids, without the space that encoding adds in front."""
+        spelled = pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), self.spelling.take(ids.values))
+        texts = pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
+        return pc.binary_replace_slice(texts, 0, 1, b"").cast(pa.large_string())
 
 
 def words(text: bytes) -> list[str]:
-    """Words with the spaces before them; a text starts with one more space."""
-    return WORD.findall(" " + text.decode()) if text else []
+    """Words with the spaces before them, less one space each; a text starts with one more space."""
+    if not text:
+        return []
+    spaced = " " + text.decode()
+    return WORD.findall(spaced) if "  " in spaced else spaced[1:].split(" ")
 
 
 def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
@@ -75,7 +82,7 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array({s for word in seen for s in pieces.stretches(word)}, pa.string())], ["stretch"])
+                [pa.array({s for word in seen for s in pieces.stretches(" " + word)}, pa.string())], ["stretch"])
         for batch in slices(batches):
             for text in utf8(batch):
                 seen.update(words(text))
@@ -121,39 +128,49 @@ class Codes:
         keys = rows["key"].to_numpy()
         order = np.argsort(keys)
         ids = rows["ids"].combine_chunks().take(pa.array(order))
-        self.keys, self.ends = keys[order], np.asarray(ids.offsets)
-        self.ids = np.asarray(ids.flatten())
+        self.keys, self.ends = keys[order], 4 * np.asarray(ids.offsets).astype(np.int64)
+        numbers = np.asarray(ids.flatten()).astype(np.int32, copy=False)
+        self.ids = numbers.tobytes()
+        self.spelled = np.minimum.reduceat(numbers, np.asarray(ids.offsets)[:-1]) < 0 if len(keys) else keys
         self.pieces = pieces
         # Words looked up lately, and those of the time before.
-        self.words: dict[str, list[int]] = {}
-        self.before: dict[str, list[int]] = {}
-
-    def learn(self, words: set[str], more: dict[str, list[int]]) -> list[str]:
-        """Look up all ``words``; returns stretches that are neither here nor in ``more``."""
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.before, self.words = self.words, {}
-            new = list(words)
-        if self.before:
-            self.words.update((w, self.before[w]) for w in new if w in self.before)
-            new = [w for w in new if w not in self.before]
-        cuts = [self.pieces.stretches(w) for w in new]
-        found: dict[str, list[int] | None] = dict.fromkeys(chain.from_iterable(cuts))
-        keys = np.fromiter((xxhash.xxh64_intdigest(s.encode(), 42) for s in found), np.uint64,
-                           len(found)).view(np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        here = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
-        for text, row, hit in zip(list(found), at.tolist(), here.tolist(), strict=True):
-            ids = self.ids[self.ends[row]:self.ends[row + 1]].tolist() if hit else more.get(text)
-            if ids and min(ids) < 0:
-                ids = [j for i in ids for j in (
-                    [i] if i >= 0 else [self.pieces.bytes[b] for b in chr(-1 - i).encode()])]
-            found[text] = ids
+        self.recent: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        """Ids as 32-bit numbers; characters without a piece are spelled in bytes."""
+        return np.array([j for i in ids for j in (
+            [i] if i >= 0 else [self.pieces.bytes[b] for b in chr(-1 - i).encode()])], np.int32).tobytes()
+
+    def look_up(self, words: set[str], more: dict[str, list[int]]) -> tuple[dict[str, bytes], list[str]]:
+        """Packed ids of ``words``, and the stretches that are neither here nor in ``more``."""
+        out = {w: ids for w in words if (ids := self.recent.get(w) or self.before.get(w))}
+        new = [w for w in words if w not in out]
+        cuts = [self.pieces.stretches(" " + w) for w in new]
+        texts = list(dict.fromkeys(chain.from_iterable(cuts)))
+        keys = np.fromiter((xxhash.xxh64_intdigest(s.encode(), 42) for s in texts), np.uint64,
+                           len(texts)).view(np.int64)
+        found = {}
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            here = self.keys[at] == keys
+            rows = at[here]
+            found = {text: self.ids[start:end] for text, start, end in zip(
+                compress(texts, here.tolist()), self.ends[rows].tolist(), self.ends[rows + 1].tolist(), strict=True)}
+            for text in compress(list(found), self.spelled[rows].tolist()):
+                found[text] = self._packed(np.frombuffer(found[text], np.int32).tolist())
+        missing = [text for text in texts if text not in found]
+        others = {text: self._packed(more[text]) for text in missing if text in more}
         for word, cut in zip(new, cuts, strict=True):
-            parts = [found[s] for s in cut]
+            # Only what these arrays hold is remembered, whatever ``more`` says.
+            parts = [found.get(s) for s in cut]
             if None not in parts:
-                self.words[word] = list(chain.from_iterable(parts))
-        return [text for text, ids in found.items() if ids is None]
+                out[word] = self.recent[word] = b"".join(parts)
+            elif all(s in found or s in others for s in cut):
+                out[word] = b"".join(found.get(s) or others[s] for s in cut)
+        if len(self.recent) > CACHED_WORDS:
+            self.before, self.recent = self.recent, {}
+        return out, [text for text in missing if text not in others]
 
 
 def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int = BROADCAST_STRETCHES) -> DataFrame:
@@ -176,7 +193,7 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [(key, stretch) for key, text in zip(batch.column("text_key").to_pylist(), utf8(batch), strict=True)
-                     for stretch in codes.value.learn(set(words(text)), {})]
+                     for stretch in codes.value.look_up(set(words(text)), {})[1]]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()),
                                               pa.array([x[1] for x in found], pa.string())], ["text_key", "stretch"])
 
@@ -190,14 +207,14 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = []
-            for text, more in zip(utf8(batch), batch.column("more").to_pylist(), strict=True):
-                found = words(text)
-                codes.value.learn(set(found), dict(more or ()))
-                ids.append(list(chain.from_iterable(map(codes.value.words.__getitem__, found))))
+            found = [words(text) for text in utf8(batch)]
+            more = dict(chain.from_iterable(m or () for m in batch.column("more").to_pylist()))
+            packed = codes.value.look_up(set(chain.from_iterable(found)), more)[0]
+            ids = [b"".join(map(packed.__getitem__, text)) for text in found]
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array([pieces.decode(x).decode() for x in ids], pa.string())], ["doc_id", "ids", "decoded"])
+                [batch.column("doc_id"), lists, pieces.decode(lists).cast(pa.string())], ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.select("doc_id", "text", "more").mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded string")

@@ -31,7 +31,7 @@ WORD = re.compile(" ( *[^ ]*)")
 # run of spaces that is one piece, and short enough for a bit mask.
 LONGEST = 48
 BROADCAST_STRETCHES = 4_000_000
-CACHED_WORDS = 150_000
+CACHED_WORDS = 50_000
 
 
 class Pieces:
@@ -86,7 +86,7 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in slices(batches):
             for text in utf8(batch):
                 seen.update(words(text))
-            if len(seen) > 200_000:
+            if len(seen) > 100_000:
                 yield out()
                 seen.clear()
         yield out()
@@ -128,7 +128,7 @@ class Codes:
         keys = rows["key"].to_numpy()
         order = np.argsort(keys)
         ids = rows["ids"].combine_chunks().take(pa.array(order))
-        self.keys, self.ends = keys[order], 4 * np.asarray(ids.offsets).astype(np.int64)
+        self.keys, self.ends = keys[order], 4 * np.asarray(ids.offsets)
         numbers = np.asarray(ids.flatten()).astype(np.int32, copy=False)
         self.ids = numbers.tobytes()
         self.spelled = np.minimum.reduceat(numbers, np.asarray(ids.offsets)[:-1]) < 0 if len(keys) else keys
@@ -214,7 +214,7 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists, pieces.decode(lists).cast(pa.string())], ["doc_id", "ids", "decoded"])
+                [batch.column("doc_id"), lists, codes.value.pieces.decode(lists).cast(pa.string())], ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.select("doc_id", "text", "more").mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded string")

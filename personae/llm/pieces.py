@@ -15,7 +15,6 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain, compress, pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +46,34 @@ class Pieces:
                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.score = {i: model.get_score(i) for i in self.text}
         self.longest = max(map(len, self.text.values()))
-        self.inside = {a + b for piece in self.text.values() for a, b in zip(piece, piece[1:], strict=False)}
+        self.single = {ord(t): i for i, t in self.text.items() if len(t) == 1}
+        inside = {(ord(a), ord(b)) for piece in self.text.values() for a, b in pairwise(piece)}
+        # Number of each character that stands beside another in a piece, 0 for others.
+        found = sorted(set(chain.from_iterable(inside)))
+        self.number = np.zeros(found[-1] + 2, np.int32)
+        self.number[found] = np.arange(1, len(found) + 1)
+        self.beside = np.zeros((len(found) + 1, len(found) + 1), bool)
+        self.beside[tuple(self.number[list(side)] for side in zip(*inside, strict=True))] = True
         spelling = {i: t.encode() for i, t in self.text.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.spelling = pa.array([spelling.get(i) for i in ids], pa.large_binary())
 
-    def stretches(self, word: str) -> list[str]:
-        """``word`` cut where no piece can reach across."""
-        if len(word) <= LONGEST and self.inside.issuperset(map(add, word, word[1:])):
-            return [word]
-        joined = map(self.inside.__contains__, map(add, word, word[1:]))
-        cuts = [0, *(i for i, whole in enumerate(joined, 1) if not whole), len(word)]
-        return [word[i:min(i + LONGEST, end)] for start, end in pairwise(cuts) for i in range(start, end, LONGEST)]
+    def stretches(self, words: list[str]) -> tuple[list[str], list[int]]:
+        """All ``words``, each after a space, cut where no piece can reach across, and the first cut of each word."""
+        text = " ".join(["", *words])
+        if not words:
+            return [], []
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        numbers = self.number[np.minimum(codes, len(self.number) - 1)]
+        starts = np.ones(len(codes) + 1, bool)
+        np.logical_not(self.beside[numbers[:-1], numbers[1:]], out=starts[1:-1])
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        firsts = np.cumsum(sizes) - sizes
+        starts[firsts] = True
+        cuts = np.flatnonzero(starts)
+        for at in np.flatnonzero(np.diff(cuts) > LONGEST).tolist():
+            starts[cuts[at]:cuts[at + 1]:LONGEST] = True
+        cuts = np.flatnonzero(starts)
+        return [text[i:j] for i, j in pairwise(cuts.tolist())], np.searchsorted(cuts, firsts).tolist()
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids, without the space that encoding adds in front."""
@@ -82,7 +98,7 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array({s for word in seen for s in pieces.stretches(" " + word)}, pa.string())], ["stretch"])
+                [pa.array(set(pieces.stretches(list(seen))[0]), pa.string())], ["stretch"])
         for batch in slices(batches):
             for text in utf8(batch):
                 seen.update(words(text))
@@ -95,30 +111,37 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def encode_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
-    """``stretch``, ``seen`` and its ``ids``; a character without a piece is its negative code less one."""
+    """``stretch``, ``seen`` and its ``ids``; a single character is its negative code less one."""
     table = stretches.sparkSession.createDataFrame(
-        [(text, i, -pieces.score[i]) for i, text in pieces.text.items()], "piece string, id int, rank double")
+        [(text, i, -pieces.score[i]) for i, text in pieces.text.items() if len(text) > 1],
+        "piece string, id int, rank double")
     n = F.length("stretch")
-    starts = F.explode(F.sequence(F.lit(1), n)).alias("start")
-    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), n - F.col("start") + 1))).alias("size")
-    lattice = (stretches.select("stretch", "seen", starts).select("*", sizes)
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))).alias("start")
+    sizes = F.explode(F.sequence(F.lit(2), F.greatest(
+        F.least(F.lit(pieces.longest), n - F.col("start") + 1), F.lit(2)))).alias("size")
+    # Single characters are the path's start and need no edge; a stretch without
+    # edges keeps its first row.  Sorted rows are cheap to group.
+    lattice = (stretches.sortWithinPartitions("stretch").select("stretch", "seen", starts).select("*", sizes)
                .withColumn("piece", F.expr("substring(stretch, start, size)"))
-               .join(F.broadcast(table), "piece", "left").where("id is not null or size = 1")
-               .groupBy("stretch").agg(F.first("seen").alias("seen"), F.sort_array(F.collect_list(F.struct(
-                   F.coalesce("rank", F.lit(0.0)).alias("rank"), (F.col("start") - 1).alias("i"),
-                   (F.col("start") + F.col("size") - 1).alias("j"),
-                   F.coalesce("id", -1 - F.ascii("piece")).alias("id")))).alias("edges")))
+               .join(F.broadcast(table), "piece", "left").where("id is not null or (start = 1 and size = 2)")
+               .groupBy("stretch").agg(F.first("seen").alias("seen"), F.sort_array(F.collect_list(F.when(
+                   F.col("id").isNotNull(), F.struct(
+                       "rank", (F.col("start") - 1).alias("i"), (F.col("start") + F.col("size") - 1).alias("j"),
+                       "id")))).alias("edges")))
     # Bit k of the mask says that a token starts at character k; an edge applies
     # if it starts and ends at tokens and has one token start inside.
     inside = "(shiftleft(1L, e.j) - shiftleft(2L, e.i))"
     merged = F.expr(
-        f"""aggregate(filter(edges, e -> e.j - e.i > 1), shiftleft(2L, length(stretch)) - 1, (mask, e) ->
+        f"""aggregate(edges, shiftleft(2L, length(stretch)) - 1, (mask, e) ->
             if((shiftright(mask, e.i) & shiftright(mask, e.j) & 1) = 1 and bit_count(mask & {inside}) = 1,
                mask & ~{inside}, mask))""")
     return lattice.withColumn("mask", merged).select("stretch", "seen", F.expr(
-        f"""transform(array_sort(transform(filter(edges, e ->
-              (shiftright(mask, e.i) & shiftright(mask, e.j) & 1) = 1 and (mask & {inside}) = 0),
-              e -> struct(e.i, e.id))), e -> e.id)""").alias("ids"))
+        f"""transform(array_sort(concat(
+              transform(filter(edges, e ->
+                (shiftright(mask, e.i) & shiftright(mask, e.j) & 1) = 1 and (mask & {inside}) = 0),
+                e -> struct(e.i as i, e.id as id)),
+              transform(filter(sequence(0, length(stretch) - 1), i -> (shiftright(mask, i) & 3) = 3),
+                i -> struct(i as i, -1 - ascii(substring(stretch, i + 1, 1)) as id)))), e -> e.id)""").alias("ids"))
 
 
 class Codes:
@@ -129,7 +152,10 @@ class Codes:
         order = np.argsort(keys)
         ids = rows["ids"].combine_chunks().take(pa.array(order))
         self.keys, self.ends = keys[order], 4 * np.asarray(ids.offsets)
-        numbers = np.asarray(ids.flatten()).astype(np.int32, copy=False)
+        numbers = np.array(ids.flatten(), np.int32)
+        single = np.flatnonzero(numbers < 0)
+        codes, place = np.unique(numbers[single], return_inverse=True)
+        numbers[single] = np.array([pieces.single.get(-1 - c, c) for c in codes.tolist()], np.int32)[place]
         self.ids = numbers.tobytes()
         self.spelled = np.minimum.reduceat(numbers, np.asarray(ids.offsets)[:-1]) < 0 if len(keys) else keys
         self.pieces = pieces
@@ -140,14 +166,15 @@ class Codes:
     def _packed(self, ids: list[int]) -> bytes:
         """Ids as 32-bit numbers; characters without a piece are spelled in bytes."""
         return np.array([j for i in ids for j in (
-            [i] if i >= 0 else [self.pieces.bytes[b] for b in chr(-1 - i).encode()])], np.int32).tobytes()
+            [i] if i >= 0 else [self.pieces.single[-1 - i]] if -1 - i in self.pieces.single
+            else [self.pieces.bytes[b] for b in chr(-1 - i).encode()])], np.int32).tobytes()
 
     def look_up(self, words: set[str], more: dict[str, list[int]]) -> tuple[dict[str, bytes], list[str]]:
         """Packed ids of ``words``, and the stretches that are neither here nor in ``more``."""
         out = {w: ids for w in words if (ids := self.recent.get(w) or self.before.get(w))}
         new = [w for w in words if w not in out]
-        cuts = [self.pieces.stretches(" " + w) for w in new]
-        texts = list(dict.fromkeys(chain.from_iterable(cuts)))
+        cuts, firsts = self.pieces.stretches(new)
+        texts = list(dict.fromkeys(cuts))
         keys = np.fromiter((xxhash.xxh64_intdigest(s.encode(), 42) for s in texts), np.uint64,
                            len(texts)).view(np.int64)
         found = {}
@@ -161,13 +188,15 @@ class Codes:
                 found[text] = self._packed(np.frombuffer(found[text], np.int32).tolist())
         missing = [text for text in texts if text not in found]
         others = {text: self._packed(more[text]) for text in missing if text in more}
-        for word, cut in zip(new, cuts, strict=True):
+        parts = list(map(found.get, cuts))
+        for word, (i, j) in zip(new, pairwise([*firsts, len(cuts)]), strict=True):
             # Only what these arrays hold is remembered, whatever ``more`` says.
-            parts = [found.get(s) for s in cut]
-            if None not in parts:
-                out[word] = self.recent[word] = b"".join(parts)
-            elif all(s in found or s in others for s in cut):
-                out[word] = b"".join(found.get(s) or others[s] for s in cut)
+            if j == i + 1 and parts[i]:
+                out[word] = self.recent[word] = parts[i]
+            elif None not in parts[i:j]:
+                out[word] = self.recent[word] = b"".join(parts[i:j])
+            elif all(s in found or s in others for s in cuts[i:j]):
+                out[word] = b"".join(found.get(s) or others[s] for s in cuts[i:j])
         if len(self.recent) > CACHED_WORDS:
             self.before, self.recent = self.recent, {}
         return out, [text for text in missing if text not in others]

@@ -2,6 +2,7 @@
 
     python -m personae tag-weighting --tables DIR --out DIR --as-of 2017-07-20
     python -m personae export --tables DIR --out DIR --day 2019-01-20
+    python -m personae first-visit --log PATH --out DIR
     python -m personae backfill --tables DIR --out DIR
     python -m personae stream --merchants DIR --out DIR --kafka-servers HOSTS
                               --topic NAME --topic-partitions 8 [--order-state DIR]
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from personae.plans import identity_labels, profile_export, tag_weighting
+from personae.plans import first_visit, identity_labels, profile_export, tag_weighting
 from personae.session import build_session
 from personae.sources.tables import read_table
 from personae.streaming.labels import start_label_stream
@@ -35,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     export.add_argument("--out", required=True)
     export.add_argument("--day", required=True)
 
+    visits = jobs.add_parser("first-visit", help="visit summary of a click log in text files")
+    visits.add_argument("--log", required=True)
+    visits.add_argument("--out", required=True)
+
     backfill = jobs.add_parser("backfill", help="label cells from the whole message archive")
     backfill.add_argument("--tables", required=True)
     backfill.add_argument("--out", required=True)
@@ -56,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "export":
         profile_export.export_profiles(read_table(spark, args.tables, "profile_tags"),
                                        args.day, args.out)
+    elif args.job == "first-visit":
+        first_visit.summarise_click_log(spark, args.log, args.out)
     elif args.job == "backfill":
         identity_labels.backfill_labels(read_table(spark, args.tables, "auth_messages"),
                                         read_table(spark, args.tables, "merchant_cells"),

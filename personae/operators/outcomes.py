@@ -34,6 +34,14 @@ def outcome_groups(outcomes: DataFrame) -> DataFrame:
     return groups.select("event", "result", ids.alias("ids"), "n")
 
 
+def outcome_members(outcomes: DataFrame) -> DataFrame:
+    """How often each id occurs with each (event, result), one row per id.
+
+    The long form of the outcome groups: no list holds a whole group.
+    """
+    return outcomes.groupBy("event", "result", "id").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def conversion_by_entry_event(entry: DataFrame, flags: DataFrame) -> DataFrame:
     """Visitors and converted visitors per entry event.
 

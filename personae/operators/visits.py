@@ -132,6 +132,17 @@ def session_path(clicks: DataFrame) -> DataFrame:
         F.col("cookie").alias("cookie_id"), "path")
 
 
+def session_steps(clicks: DataFrame) -> DataFrame:
+    """The click path of each cookie with one row per click.
+
+    Sorted by ``data_date``, ``time`` and ``seq``, nulls first, the pieces of
+    a cookie are its path.  No value grows with the log and nothing is
+    shuffled, so a crawler's path costs no more than its lines.
+    """
+    return with_cookie(clicks).select(F.col("cookie").alias("cookie_id"), "data_date", "time", "seq",
+                                      click_piece(clicks).alias("piece"))
+
+
 def first_events(clicks: DataFrame, n: int = 3) -> DataFrame:
     """The event fields of the first ``n`` clicks of each cookie (NULL past the end).
 
@@ -168,6 +179,23 @@ def first_visit_summary(clicks: DataFrame) -> DataFrame:
         _duration(F.col("lo"), F.col("hi")).alias("duration_s"))
 
 
+def visit_overview(clicks: DataFrame) -> DataFrame:
+    """The first-visit summary without the path: one bounded row per cookie."""
+    agg = with_cookie(clicks).groupBy("cookie").agg(
+        _first(), _last(), F.count(F.lit(1)).alias("visit_num"),
+        F.min(_moment()).alias("lo"), F.max(_moment()).alias("hi"))
+    return agg.select(
+        F.col("cookie").alias("cookie_id"),
+        F.col("first.data_date").alias("entry_date"),
+        F.col("first.time").alias("start_time"),
+        F.col("last.time").alias("end_time"),
+        F.col("first.event").alias("start_event"),
+        F.col("last.event").alias("end_event"),
+        _ordered_flag(F.col("first")).alias("ordered"),
+        "visit_num",
+        _duration(F.col("lo"), F.col("hi")).alias("duration_s"))
+
+
 def visit_stats(clicks: DataFrame) -> DataFrame:
     """Depth, duration and entry event per cookie, without the path."""
     agg = with_cookie(clicks).groupBy("cookie").agg(

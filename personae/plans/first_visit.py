@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from personae.operators import outcomes as oc
 from personae.operators.common import preview
 from personae.operators import visits as vs
+from personae.sinks.tables import materialize
 from personae.sources import clicklog
 from personae.sources.tables import query_view, read_table
 
@@ -62,6 +63,21 @@ def session_path(spark: SparkSession, root: str) -> DataFrame:
     return vs.session_path(_clicks(spark, root))
 
 
+def session_steps(spark: SparkSession, root: str) -> DataFrame:
+    """The click path of every visitor with one row per click."""
+    return vs.session_steps(_clicks(spark, root))
+
+
+def visit_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Entry, exit, order flag, depth and duration of every visitor, without the path."""
+    return vs.visit_overview(_clicks(spark, root))
+
+
+def summarise_click_log(spark: SparkSession, log: str, out: str) -> DataFrame:
+    """First-visit job from text files: the visit overview of ``log`` stored as table ``out``."""
+    return materialize(vs.visit_overview(clicklog.read_click_log(spark, log)), out)
+
+
 def first_events(spark: SparkSession, root: str) -> DataFrame:
     """The first three events of every visitor's ordered path."""
     return vs.first_events(_clicks(spark, root), 3)
@@ -112,6 +128,11 @@ def outcome_groups(spark: SparkSession, root: str) -> DataFrame:
     return oc.outcome_groups(read_table(spark, root, "visit_outcomes"))
 
 
+def outcome_members(spark: SparkSession, root: str) -> DataFrame:
+    """How often each id occurs with each (event, result) pair of the outcomes."""
+    return oc.outcome_members(read_table(spark, root, "visit_outcomes"))
+
+
 def conversion_by_entry_event(spark: SparkSession, root: str) -> DataFrame:
     """Visitors and converted visitors per entry event."""
     entry = vs.visit_stats(_clicks(spark, root)).select("cookie_id", "start_event")
@@ -190,6 +211,18 @@ SESSION_DURATION_SQL = f"SELECT cookie_id, duration_s FROM ({VISITS_SQL}) v"
 
 SESSION_PATH_SQL = f"SELECT cookie_id, path FROM ({VISITS_SQL}) v"
 
+SESSION_STEPS_SQL = f"""
+SELECT cookie AS cookie_id, data_date, time, seq,
+  '(' || coalesce(event, 'null') || ',' || coalesce(ispaid, 'null') || ','
+  || coalesce(data_date, 'null') || ',' || coalesce(time, 'null') || ')' AS piece
+FROM ({CLICKS_SQL}) c WHERE cookie <> ''
+"""
+
+VISIT_OVERVIEW_SQL = f"""
+SELECT cookie_id, entry_date, start_time, end_time, start_event, end_event, ordered,
+       visit_num, duration_s FROM ({VISITS_SQL}) v
+"""
+
 FIRST_EVENTS_SQL = f"""
 SELECT cookie_id, events[1] AS event_1, events[2] AS event_2, events[3] AS event_3
 FROM ({VISITS_SQL}) v
@@ -256,6 +289,10 @@ SELECT event, result, coalesce(list(id ORDER BY id) FILTER (WHERE id IS NOT NULL
 FROM visit_outcomes GROUP BY event, result
 """
 
+OUTCOME_MEMBERS_SQL = """
+SELECT event, result, id, count(*) AS occurrences FROM visit_outcomes GROUP BY event, result, id
+"""
+
 CONVERSION_BY_ENTRY_EVENT_SQL = f"""
 SELECT v.start_event, count(*) AS visitors,
        CAST(sum(CASE WHEN f.converted THEN 1 ELSE 0 END) AS BIGINT) AS converted

@@ -15,7 +15,7 @@ from personae.operators import messages as mg
 from personae.operators import offsets as of
 from personae.operators import orders as od
 from personae.session import run_folder
-from personae.sinks.tables import materialize, replace_partitions
+from personae.sinks.tables import materialize, merge_in_place
 from personae.sources.messages import decode_messages
 from personae.sources.tables import read_table
 
@@ -110,9 +110,16 @@ def stamp_event_day(spark: SparkSession, root: str) -> DataFrame:
         "topic", "partition", "offset", "day")
 
 
-def order_state_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merged order state, written as a new table version below the work root."""
-    return materialize(_merged_state(spark, root), f"{run_folder(spark, 'order-state')}/state")
+def order_state_merge(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The archive's latest orders merged into the order table at ``location``.
+
+    The table starts as the stored snapshot; without a location it is a new
+    one below the work root.
+    """
+    updates = od.order_updates(_latest(spark, root))
+    return merge_in_place(read_table(spark, root, "order_snapshot"),
+                          location or run_folder(spark, "order-state"),
+                          lambda stored: od.upsert_rows(stored, updates))
 
 
 def daily_identity_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +169,16 @@ def offset_ledger(spark: SparkSession, root: str) -> DataFrame:
     return of.offset_ledger(read_table(spark, root, "auth_messages"))
 
 
-def saved_offsets_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Saved positions merged with the archive's ledger, written as a new version."""
-    merged = of.merge_saved_offsets(read_table(spark, root, "saved_offsets"),
-                                    of.offset_ledger(read_table(spark, root, "auth_messages")))
-    return materialize(merged, f"{run_folder(spark, 'saved-offsets')}/offsets")
+def saved_offsets_merge(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The archive's next positions merged into the offsets table at ``location``.
+
+    The table starts as the saved positions; without a location it is a new
+    one below the work root.
+    """
+    ledger = of.offset_ledger(read_table(spark, root, "auth_messages"))
+    return merge_in_place(read_table(spark, root, "saved_offsets"),
+                          location or run_folder(spark, "saved-offsets"),
+                          lambda saved: of.merge_saved_offsets(saved, ledger))
 
 
 def unconsumed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -186,9 +198,10 @@ def backfill_labels(messages: DataFrame, merchant_cells: DataFrame, order_state:
     """Reprocess a whole message archive into the per-day label cells.
 
     Writes, in this order: the merged order state (a new table below
-    ``out_root``), the label cells partitioned by day (each day present is
-    replaced, others stay), and the offset ledger last, so a ledger never
-    claims data whose outputs are missing.  Returns the cells read back.
+    ``out_root``), the label cells partitioned by day (the whole table, so a
+    day without orders any more has no cells), and the offset ledger last, so
+    a ledger never claims data whose outputs are missing.  Returns the cells
+    read back.
     """
     base = out_root.rstrip("/")
     decoded = decode_messages(messages)
@@ -196,9 +209,9 @@ def backfill_labels(messages: DataFrame, merchant_cells: DataFrame, order_state:
         decoded, mg.merchant_allowlist(merchant_cells)))
     state = materialize(od.upsert_rows(order_state, od.order_updates(latest)), f"{base}/order_state")
     cells = od.metrics_to_cells(od.daily_identity_metrics(state))
-    replace_partitions(cells, f"{base}/label_cells", ["day"])
+    stored = materialize(cells, f"{base}/label_cells", ["day"])
     materialize(of.offset_ledger(messages), f"{base}/offset_ledger")
-    return messages.sparkSession.read.parquet(f"{base}/label_cells").select(
+    return stored.select(
         "rowkey", "family", "qualifier", "value", "day")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,14 +40,21 @@ def parse_click_lines(click_lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line with its position in the log as ``line_id``.
+    """One row per text line with its position in the log as ``line_id``, from 0.
 
-    Ids grow with the position inside a file.  Between files they follow the
-    order in which Spark reads them, which need not be that of their names.
+    Files follow one another in the order of their paths.  Lines are counted
+    per block of a file first; a block's lines then continue the count of
+    those before it, so no task holds more than its blocks.
     """
-    text = spark.read.schema("value string").text(path)
-    return text.select(F.monotonically_increasing_id().alias("line_id"),
-                       F.col("value").alias("line"))
+    text = spark.read.schema("value string").text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    blocks = text.groupBy("file", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    # One row per block of the files.
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file", "block", (
+        F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return text.join(shifts, ["file", "block"]).select((F.col("at") + F.col("shift")).alias("line_id"), "line")
 
 
 def read_click_log(spark: SparkSession, path: str) -> DataFrame:

@@ -206,6 +206,8 @@ class LabelBatchWriter:
             start = self._starting_state(spark)
             merged, touched = merge_versions(start, updates)
             rows = start.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(merged)
+            # The first batch publishes every day of the starting state.
+            touched = touched.unionByName(start.select("DATADATE")).distinct()
             current = None
         else:
             rows, touched = merge_versions(read_state(spark, self.paths, batch_id - 1), updates)

@@ -1,6 +1,9 @@
 """Log-likelihood of whole documents under a language model trained on the corpus.
 
-Word counts come from all training documents.  The recurrent model is trained
+Word counts come from all training documents, and every word in them is in the
+model: frequent words with weights of their own, the others at the leaves of a
+tree that has about one leaf a word.  Words of one leaf share it by their
+counts.  The recurrent model is trained
 on all of them too: after a short start on a few texts, every task goes on over
 its own part of the corpus, and the models are averaged by words seen.
 """
@@ -9,6 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import isqrt
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from personae.llm.common import documents, slices, staged, utf8
-from personae.llm.recurrent import Shape, classes_of, new_model, run_texts
+from personae.llm.recurrent import LEVELS, Shape, classes_of, new_model, run_texts, tree_of
 
 KNOWN_WORDS = 200_000
-MODEL_WORDS = 1024
-CLASSES = 32
+LEAST_OWN = 1024
 START_DOCS = 2000
 LONGEST_KNOWN = 64
 END = b""
@@ -52,35 +56,67 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("count"))
 
 
+def leaf_of(word: bytes, branches: int) -> int:
+    """Leaf of a word in the model's tree: by its beginning, its ending and then all of it."""
+    upper = crc32(word[:3]) % branches * branches + crc32(word[-3:]) % branches
+    return upper * branches ** 2 + crc32(word) % branches ** 2
+
+
+def leaf_totals(counts: DataFrame, own: set[bytes], branches: int) -> np.ndarray:
+    """Sum of (count + 1) over the words of each leaf, one of them never seen."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(leaf_of(w, branches), n + 1) for w, n in zip(
+                batch["word"].to_pylist(), batch["count"].to_pylist(), strict=True) if w not in own]
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()),
+                                              pa.array([x[1] for x in found], pa.int64())], ["leaf", "n"])
+
+    rows = counts.select("word", "count").mapInArrow(add, "leaf long, n long").groupBy("leaf").agg(
+        F.sum("n").alias("n")).toArrow()
+    totals = np.ones(branches ** LEVELS)
+    totals[rows["leaf"].to_numpy()] += rows["n"].to_numpy()
+    return totals
+
+
 class Vocabulary:
-    """The most frequent words with their counts, the model's words first."""
+    """The most frequent words with their counts, those with weights of their own first, and the tree of the others."""
 
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         self.tokens, self.distinct = int(total[0]), int(total[1])
+        own = max(LEAST_OWN, isqrt(self.distinct))
         top = (counts.where(F.octet_length("word") <= LONGEST_KNOWN)
                .orderBy(F.desc(F.col("word") == F.lit(bytearray(END))), F.desc("count"), "word")
-               .limit(KNOWN_WORDS).toArrow())
+               .limit(max(KNOWN_WORDS, own)).toArrow())
         words, found = top["word"].to_pylist(), top["count"].to_numpy().astype(np.int64)
-        order = np.argsort(-found[:MODEL_WORDS], kind="stable")
-        words[:MODEL_WORDS] = [words[i] for i in order]
-        found[:MODEL_WORDS] = found[:MODEL_WORDS][order]
+        order = np.argsort(-found[:own], kind="stable")
+        words[:own] = [words[i] for i in order]
+        found[:own] = found[:own][order]
         self.number = {w: i for i, w in enumerate(words)}
         self.log_count = np.append(np.log10(found + 1), 0.0)
-        self.model_counts = found[:MODEL_WORDS] if len(found) else np.ones(1, np.int64)
-        rest = self.tokens - int(found[:MODEL_WORDS].sum())
-        self.unknown = rest
-        # Shares of (count + 1) among words outside the model, one of them never seen.
-        self.log_rest = float(np.log10(rest + self.distinct - len(found[:MODEL_WORDS]) + 1))
+        self.own_counts = found[:own] if len(found) else np.ones(1, np.int64)
+        self.others = self.tokens - int(found[:own].sum())
+        self.branches = int(np.ceil(max(1, self.distinct - own) ** (1 / LEVELS)))
+        totals = leaf_totals(counts, set(words[:own]), self.branches)
+        self.tree = tree_of(totals, self.branches)
+        self.log_total = np.log10(totals).astype(np.float32)
+        # What the model calls each known word: its number, or its leaf after all own words.
+        size = len(self.own_counts)
+        self.model_id = np.array([*range(len(words[:own])), *(
+            size + leaf_of(w, self.branches) for w in words[own:]), -1], np.int64)
         self.log_all = float(np.log10(self.tokens + self.distinct + 1))
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Number of each word, -1 if it is not among the known ones."""
         return np.fromiter((self.number.get(w, -1) for w in words), np.int32, len(words))
 
-
-def model_ids(numbers: np.ndarray, shape: Shape) -> np.ndarray:
-    return np.where((numbers < 0) | (numbers >= shape.words), shape.words, numbers)
+    def model_ids(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
+        """What the model calls each of ``words``, whose ``numbers`` are given."""
+        ids = self.model_id[numbers]
+        for i in np.flatnonzero(numbers < 0).tolist():
+            ids[i] = len(self.own_counts) + leaf_of(words[i], self.branches)
+        return ids
 
 
 def _averaged(parts: DataFrame) -> DataFrame:
@@ -104,16 +140,18 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, shape: Shape, known) -
     def learn(start: np.ndarray):
         def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat, squares, seen = start.copy(), np.full(len(start), 1e-6, np.float32), 0
+            v = known.value
             for batch in slices(batches, 2000):
-                ids = [model_ids(known.value.numbers(tokens(t)), shape) for t in utf8(batch)]
-                run_texts(shape, flat, ids, squares)
+                texts = map(tokens, utf8(batch))
+                ids = [v.model_ids(words, v.numbers(words)) for words in texts]
+                run_texts(shape, v.tree, flat, ids, squares)
                 seen += sum(map(len, ids))
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen], "model": [flat.tobytes()]})
         return over
 
     kind = "seen long, model binary"
-    flat = new_model(shape, vocabulary.model_counts, vocabulary.unknown)
+    flat = new_model(shape, vocabulary.own_counts, vocabulary.others)
     first = texts.orderBy(F.xxhash64("doc_id")).limit(START_DOCS).select("text")
     for rows in (first, texts.select("text")):
         parts = staged(rows.mapInArrow(learn(flat), kind), "models")
@@ -137,7 +175,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     training = rows.where(~F.col("held_out"))
     counts = staged(word_counts(training), "word-counts")
     vocabulary = Vocabulary(counts)
-    shape = classes_of(vocabulary.model_counts, CLASSES)
+    shape = classes_of(vocabulary.own_counts, isqrt(len(vocabulary.own_counts)), vocabulary.branches)
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     model = docs.sparkSession.sparkContext.broadcast(train_model(training, vocabulary, shape, known))
 
@@ -148,24 +186,25 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             for text in utf8(batch):
                 words = tokens(text)
                 n = v.numbers(words)
-                logs, outside = v.log_count[n], (n < 0) | (n >= shape.words)
+                logs, named = v.log_count[n], v.model_ids(words, n)
+                in_tree = named >= shape.words
                 rare = Counter(w for w, x in zip(words, n.tolist(), strict=True) if x < 0)
-                ids.append(model_ids(n, shape))
-                out.append((len(n), int((n >= 0).sum()), float(logs.sum()), float(logs[outside].sum()),
-                            int(outside.sum()), list(rare.items())))
-            found = run_texts(shape, model.value, ids) / np.log(10)
-            columns = list(zip(*out, strict=True)) if out else [()] * 6
+                ids.append(named)
+                shares = logs[in_tree] - v.log_total[named[in_tree] - shape.words]
+                out.append((len(n), int((n >= 0).sum()), float(logs.sum()), float(shares.sum()), list(rare.items())))
+            found = run_texts(shape, v.tree, model.value, ids) / np.log(10)
+            columns = list(zip(*out, strict=True)) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(found, pa.float64()),
                  *(pa.array(c, t) for c, t in zip(columns, (
-                     pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(),
+                     pa.int64(), pa.int64(), pa.float64(), pa.float64(),
                      pa.map_(pa.binary(), pa.int64())), strict=True))],
-                ["doc_id", "held_out", "model", "n_tokens", "n_known", "logs", "outside_logs", "n_outside", "rare"])
+                ["doc_id", "held_out", "model", "n_tokens", "n_known", "logs", "leaf_logs", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = staged(rows.mapInArrow(
         score, f"doc_id {kind}, held_out boolean, model double, n_tokens long, n_known long, logs double, "
-        "outside_logs double, n_outside long, rare map<binary,bigint>")
+        "leaf_logs double, rare map<binary,bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = (scored.select("row", F.explode("rare").alias("word", "n")).join(counts, "word").groupBy("row")
             .agg(F.sum("n").alias("rare_known"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_logs")))
@@ -175,8 +214,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + logs - F.col("n_tokens") * vocabulary.log_all).alias("base_score"),
-        (F.col("model") + F.col("outside_logs") + logs
-         - F.col("n_outside") * vocabulary.log_rest).alias("score"))
+        (F.col("model") + F.col("leaf_logs") + logs).alias("score"))
 
 
 def lm_scoring(spark: SparkSession, root: str) -> DataFrame:

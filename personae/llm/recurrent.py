@@ -2,7 +2,10 @@
 
 The next word is predicted in two steps, first its class and then the word
 within the class, so that a step costs two small softmaxes instead of one over
-all words.  Class 0 stands for every word the model doesn't know.  Texts run
+all words.  Frequent words have weights of their own.  All others are in class
+0, at the leaves of a tree with ``LEVELS`` levels: a word is found by one small
+softmax a level, and its weights are put together from those of its digits on
+the way, so that the vocabulary can grow without an end.  Texts run
 side by side in lanes; the state is carried from window to window until a
 text ends, and gradients stop at the start of a window.
 """
@@ -17,26 +20,38 @@ STATE = 16
 WINDOW = 32
 LANES = 128
 RATE = 0.1
+LEVELS = 4
 
 
 class Shape(NamedTuple):
-    """Words by falling count, and the first word of each class after class 0."""
+    """Words by falling count, the first word of each class after class 0, and the branches of a node in its tree.
+
+    A number from ``words`` on is a leaf of the tree.
+    """
 
     words: int
     firsts: tuple[int, ...]
+    branches: int = 1
 
     @property
     def sizes(self) -> list[tuple[str, tuple[int, ...]]]:
         classes = len(self.firsts) + 1
-        return [("inputs", (self.words + 2, 3 * STATE)), ("recurrent", (STATE, 3 * STATE)),
-                ("classes", (STATE + 1, classes)), ("outputs", (STATE + 1, self.words))]
+        return [("inputs", (self.words + 1 + 2 * self.branches ** 2, 3 * STATE)), ("recurrent", (STATE, 3 * STATE)),
+                ("classes", (STATE + 1, classes)), ("outputs", (STATE + 1, self.words)),
+                ("levels", (LEVELS, STATE + 1, self.branches))]
 
 
-def classes_of(counts: np.ndarray, classes: int) -> Shape:
+def classes_of(counts: np.ndarray, classes: int, branches: int = 1) -> Shape:
     """Classes with about equal counts, so that frequent words have small ones."""
     share = (np.cumsum(counts) - counts) / max(1, counts.sum())
     firsts = np.minimum(np.searchsorted(share, np.arange(classes) / classes), len(counts) - 1)
-    return Shape(len(counts), tuple(np.unique(firsts).tolist()))
+    return Shape(len(counts), tuple(np.unique(firsts).tolist()), branches)
+
+
+def tree_of(totals: np.ndarray, branches: int) -> list[np.ndarray]:
+    """Logarithms of the counts below each branch, a row for each node, level by level."""
+    return [np.log(totals.reshape(branches ** (level + 1), -1).sum(axis=1)).astype(np.float32).reshape(-1, branches)
+            for level in range(LEVELS)]
 
 
 def unpack(shape: Shape, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -54,6 +69,7 @@ def new_model(shape: Shape, counts: np.ndarray, unknown: int) -> np.ndarray:
     p = unpack(shape, flat)
     p["outputs"][-1] = np.log(counts)
     p["classes"][-1] = np.log([max(1, unknown), *np.add.reduceat(counts, shape.firsts)])
+    p["levels"][:, -1] = 0
     return flat
 
 
@@ -72,7 +88,7 @@ def lanes(texts: list[np.ndarray], width: int = LANES) -> tuple[np.ndarray, np.n
     for lane in heap:
         np.random.default_rng(len(lane)).shuffle(lane)
     order = np.argsort(-loads, kind="stable")
-    words = np.zeros((int(loads.max()), len(heap)), np.int32)
+    words = np.zeros((int(loads.max()), len(heap)), np.int64)
     owner = np.full(words.shape, -1, np.int32)
     for column, lane in enumerate(order):
         if heap[lane]:
@@ -82,9 +98,11 @@ def lanes(texts: list[np.ndarray], width: int = LANES) -> tuple[np.ndarray, np.n
 
 
 def _softmax_step(x: np.ndarray, weights: np.ndarray, target: np.ndarray,
-                  grads: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+                  grads: np.ndarray | None, prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probabilities of the targets, and the gradient for ``x`` when training."""
     scores = x @ weights[:-1] + weights[-1]
+    if prior is not None:
+        scores += prior
     scores -= scores.max(axis=1, keepdims=True)
     rows = np.arange(len(x))
     picked = scores[rows, target]
@@ -99,15 +117,34 @@ def _softmax_step(x: np.ndarray, weights: np.ndarray, target: np.ndarray,
     return picked - np.log(total), scores @ weights[:-1].T
 
 
-def run_window(shape: Shape, p: dict, g: dict | None, state: np.ndarray, before: np.ndarray,
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``total``; rows may repeat."""
+    if len(rows):
+        order = np.argsort(rows, kind="stable")
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total[rows[order][starts]] += np.add.reduceat(values[order], starts, axis=0)
+
+
+def run_window(shape: Shape, tree: list[np.ndarray], p: dict, g: dict | None, state: np.ndarray, before: np.ndarray,
                words: np.ndarray, fresh: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One window of all active lanes: log-probabilities of ``words`` and the state after them.
 
-    ``before`` is the word before each of ``words`` and ``fresh`` marks where
-    a text starts.  With ``g``, gradients of the summed loss are added to it.
+    ``before`` is the word before each of ``words``, -1 where a text starts,
+    which ``fresh`` marks too.  With ``g``, gradients of the summed loss are
+    added to it.
     """
     steps, width = words.shape
-    inputs = p["inputs"][before]
+    # The start of a text has the row after the words; a leaf has one row for
+    # the upper half of its digits and one for the lower half.
+    flat, pairs = before.ravel(), shape.branches ** 2
+    leaves = np.flatnonzero(flat >= shape.words)
+    upper, lower = np.divmod(flat[leaves] - shape.words, pairs)
+    lower += shape.words + 1 + pairs
+    places = np.where(flat < 0, shape.words, flat)
+    places[leaves] = upper + shape.words + 1
+    inputs = p["inputs"][places]
+    inputs[leaves] += p["inputs"][lower]
+    inputs = inputs.reshape(steps, width, -1)
     keep = (~fresh).astype(np.float32)[..., None]
     old, new, n, a = (np.empty((steps, width, STATE), np.float32) for _ in range(4))
     gates = np.empty((steps, width, 2 * STATE), np.float32)
@@ -141,6 +178,15 @@ def run_window(shape: Shape, p: dict, g: dict | None, state: np.ndarray, before:
             logp[rows] += more
             if g is not None:
                 back[rows] += dx
+    rows = order[:bounds[1]]
+    if len(rows) and shape.branches > 1:
+        x, leaf = hidden[rows], target[rows] - shape.words
+        for level, prior in enumerate(tree):
+            node, digit = np.divmod(leaf // shape.branches ** (LEVELS - 1 - level), shape.branches)
+            more, dx = _softmax_step(x, p["levels"][level], digit, g and g["levels"][level], prior[node])
+            logp[rows] += more
+            if g is not None:
+                back[rows] += dx
     out = np.zeros(steps * width, np.float32)
     out[at] = logp
     if g is not None:
@@ -161,32 +207,30 @@ def run_window(shape: Shape, p: dict, g: dict | None, state: np.ndarray, before:
             dh = np.multiply(d, keep[t], out=d)
         dinputs[..., :2 * STATE] = dinto[..., :2 * STATE]
         g["recurrent"] += old.reshape(-1, STATE).T @ dinto.reshape(-1, 3 * STATE)
-        flat = before.ravel()
-        order = np.argsort(flat, kind="stable")
-        starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        g["inputs"][flat[order][starts]] += np.add.reduceat(
-            dinputs.reshape(-1, 3 * STATE)[order], starts, axis=0)
+        dinputs = dinputs.reshape(-1, 3 * STATE)
+        _add_rows(g["inputs"], places, dinputs)
+        _add_rows(g["inputs"], lower, dinputs[leaves])
     return out.reshape(steps, width), state
 
 
-def run_texts(shape: Shape, flat: np.ndarray, texts: list[np.ndarray],
+def run_texts(shape: Shape, tree: list[np.ndarray], flat: np.ndarray, texts: list[np.ndarray],
               squares: np.ndarray | None = None) -> np.ndarray:
     """Natural log-probability of every text, each an array of word numbers.
 
-    A number of ``shape.words`` is an unknown word.  With ``squares``, the
-    running sums of squared gradients, ``flat`` is trained on the way.
+    A word in the tree counts as its leaf.  With ``squares``, the running sums
+    of squared gradients, ``flat`` is trained on the way.
     """
     found = np.zeros(len(texts))
     if not texts:
         return found
     words, owner, active = lanes(texts)
     fresh = np.diff(owner, axis=0, prepend=np.full((1, owner.shape[1]), -1)) != 0
-    before = np.where(fresh, shape.words + 1, np.vstack([words[:1], words[:-1]]))
+    before = np.where(fresh, -1, np.vstack([words[:1], words[:-1]]))
     p, state = unpack(shape, flat), np.zeros((words.shape[1], STATE), np.float32)
     for start in range(0, len(words), WINDOW):
         part, width = slice(start, start + WINDOW), int(active[start])
         grads = None if squares is None else np.zeros_like(flat)
-        logp, state = run_window(shape, p, None if grads is None else unpack(shape, grads), state[:width],
+        logp, state = run_window(shape, tree, p, None if grads is None else unpack(shape, grads), state[:width],
                                  before[part, :width], words[part, :width], fresh[part, :width],
                                  owner[part, :width] >= 0)
         live = owner[part, :width]

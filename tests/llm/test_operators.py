@@ -10,11 +10,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from personae.llm import exact_dedup, language_id, lm_scoring, mixing, pieces, quality, sharding, simhash
+from personae.llm import exact_dedup, language_id, lm_scoring, mixing, pieces, quality, recurrent, sharding, simhash
 from personae.llm import substring_dedup as words_dedup
 from personae.llm import suffix_dedup as bytes_dedup
 
@@ -200,6 +201,35 @@ def test_model_beats_word_counts_on_held_out_text(spark, empty):
     assert lm_scoring.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_model_tells_all_words_apart(spark):
+    rng = random.Random(4)
+    sides = [[f"{c}{i}" for i in range(1500)] for c in "ab"]
+    data = [(i, " ".join(rng.choices(sides[i % 2], k=40))) for i in range(1500)]
+    frame = spark.createDataFrame(data, "doc_id long, text string")
+    vocabulary = lm_scoring.Vocabulary(lm_scoring.word_counts(frame))
+    words = [w for side in sides for w in side if vocabulary.model_ids(
+        [w.encode()], vocabulary.numbers([w.encode()]))[0] >= len(vocabulary.own_counts)][::40]
+    assert len(words) > 40
+    pairs = [(5000 + 2 * i + k, " ".join(pair[::1 - 2 * k])) for i, pair in enumerate(
+        zip(words, words[1:], strict=False)) for k in (0, 1)]
+    more = spark.createDataFrame(pairs, "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.score_documents(frame.union(more), F.col("doc_id") >= 1400).collect()}
+    assert all(abs(found[i].score - found[i + 1].score) > 1e-6 for i, _ in pairs[::2])
+    held = [found[i] for i in range(1400, 1500)]
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    counts, branches = np.array([9, 5, 3]), 2
+    shape = recurrent.classes_of(counts, 2, branches)
+    tree = recurrent.tree_of(np.arange(1.0, 17), branches)
+    model = recurrent.new_model(shape, counts, 20)
+    for before in ([], [1], [7, 2], [18]):
+        start = recurrent.run_texts(shape, tree, model, [np.array(before, np.int64)])[0] if before else 0
+        found = recurrent.run_texts(shape, tree, model, [np.array([*before, w]) for w in range(3 + 16)])
+        assert np.exp(found - start).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_pieces_equal_the_library_and_decode(spark, docs, rows, empty):
     import sentencepiece
 

@@ -6,7 +6,8 @@ grouped by stretch, and a fold over them picks the path.  The model's pieces
 come from byte-pair merges, so the fold takes edges in the order of their
 scores and merges two neighbours into one where an edge spans just them.  That
 gives the ids the model itself defines, which the path of the best total score
-does not.
+does not.  Stretches too long for the fold's bit mask are merged in the same
+order with a heap, which takes little more time for each character of a long one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -26,9 +28,8 @@ from pyspark.sql import functions as F
 from personae.llm.common import documents, slices, staged, text_key, utf8
 
 WORD = re.compile(" ( *[^ ]*)")
-# Stretches without a safe place to cut are cut here; a multiple of the longest
-# run of spaces that is one piece, and short enough for a bit mask.
-LONGEST = 48
+# Characters of a stretch whose token starts fit a bit mask.
+MASKED = 48
 BROADCAST_STRETCHES = 4_000_000
 CACHED_WORDS = 50_000
 
@@ -70,9 +71,6 @@ class Pieces:
         firsts = np.cumsum(sizes) - sizes
         starts[firsts] = True
         cuts = np.flatnonzero(starts)
-        for at in np.flatnonzero(np.diff(cuts) > LONGEST).tolist():
-            starts[cuts[at]:cuts[at + 1]:LONGEST] = True
-        cuts = np.flatnonzero(starts)
         return [text[i:j] for i, j in pairwise(cuts.tolist())], np.searchsorted(cuts, firsts).tolist()
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -110,8 +108,50 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
     return texts.select("text").mapInArrow(find, "stretch string").groupBy("stretch").agg(F.count("*").alias("seen"))
 
 
+def merge(text: str, ids: dict[str, int], score: dict[int, float]) -> list[int]:
+    """Ids of a text of any length; a single character is its negative code less one.
+
+    The best-scored pair of neighbours that is a piece is merged first, the
+    left one of equals.
+    """
+    # Where the token that starts at a character ends (0: none starts there), and where the one before it starts.
+    ends, before, pairs = list(range(1, len(text) + 1)), list(range(-1, len(text))), []
+
+    def offer(i: int) -> None:
+        j = ends[i]
+        if j < len(text) and (piece := ids.get(text[i:ends[j]])) is not None:
+            heappush(pairs, (-score[piece], i, j, ends[j]))
+
+    for i in range(len(text)):
+        offer(i)
+    while pairs:
+        _, i, j, end = heappop(pairs)
+        if ends[i] == j and ends[j] == end:
+            ends[i], ends[j], before[end] = end, 0, i
+            offer(i)
+            if i:
+                offer(before[i])
+    return [ids[text[i:j]] if j > i + 1 else -1 - ord(text[i]) for i, j in enumerate(ends) if j]
+
+
 def encode_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
     """``stretch``, ``seen`` and its ``ids``; a single character is its negative code less one."""
+
+    def merge_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = {text: i for i, text in pieces.text.items()}
+        for batch in slices(batches):
+            found = [merge(text, ids, pieces.score) for text in batch["stretch"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["stretch"], batch["seen"], pa.array(found, pa.list_(pa.int32()))],
+                                             ["stretch", "seen", "ids"])
+
+    is_long = F.length("stretch") > MASKED
+    long = stretches.where(is_long).select("stretch", "seen").mapInArrow(
+        merge_long, "stretch string, seen long, ids array<int>")
+    return fold_stretches(stretches.where(~is_long), pieces).unionByName(long)
+
+
+def fold_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
+    """``encode_stretches`` for those of at most ``MASKED`` characters."""
     table = stretches.sparkSession.createDataFrame(
         [(text, i, -pieces.score[i]) for i, text in pieces.text.items() if len(text) > 1],
         "piece string, id int, rank double")
@@ -205,15 +245,14 @@ class Codes:
 def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int = BROADCAST_STRETCHES) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with its ``ids`` and the text ``decoded`` from them.
 
-    Ids are those of the model, with two exceptions that keep decoding exact or
-    memory bounded: the character U+2581 is encoded as bytes, and a stretch
-    with no safe cut in 48 characters is cut there.  A null text has no ids.
+    Ids are those of the model, but for one exception that keeps decoding
+    exact: the character U+2581 is encoded as bytes.  A null text has no ids.
     The most widespread stretches are broadcast, up to a fixed number; texts
     with others get theirs by a join.  An empty table gives an empty result.
     """
     pieces = Pieces(model_file)
     spark = docs.sparkSession
-    table = staged(encode_stretches(distinct_stretches(docs, pieces), pieces), "stretches")
+    table = staged(encode_stretches(staged(distinct_stretches(docs, pieces), "distinct-stretches"), pieces), "stretches")
     complete = table.count() <= broadcast_stretches
     top = table if complete else table.orderBy(F.desc("seen"), "stretch").limit(broadcast_stretches)
     codes = spark.sparkContext.broadcast(Codes(top.select(F.xxhash64("stretch").alias("key"), "ids").toArrow(), pieces))

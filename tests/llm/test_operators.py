@@ -238,10 +238,24 @@ def test_pieces_equal_the_library_and_decode(spark, docs, rows, empty):
         for r in pieces.encode_documents(docs.where("doc_id != 3"), pieces.default_model(), limit).collect():
             text = rows[r.doc_id][1] or ""
             assert r.decoded == text
-            assert text.startswith("xxx") or list(r.ids) == model.encode(text)
+            assert list(r.ids) == model.encode(text)
     assert pieces.encode_documents(empty, pieces.default_model()).count() == 0
 
 
+def test_long_words_have_the_ids_of_the_library(spark):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(letters, k=size)) for size in (47, 48, 49, 50, 97, 400, 3000)
+             for letters in ("etaoinshr", "abcdefghijklmnopqrstuvwxyz", "=-", "aeé語😀", "ab/.-_0123456789")]
+    texts += ["=" * 999, "internationalization" * 30, "a" + " " * 333 + "b", "https://example.org/" + "some/long/path/" * 40]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in pieces.encode_documents(frame, pieces.default_model()).collect():
+        assert r.decoded == texts[r.doc_id]
+        assert list(r.ids) == model.encode(texts[r.doc_id])
+
+
 def test_pipeline_stages_keep_columns(spark, docs, empty):
     for start in (docs, empty):
         stage_docs = start

@@ -87,3 +87,19 @@ def visit_rollup(visits: DataFrame) -> DataFrame:
         concat("t").alias("ends"),
         F.coalesce(seconds_between(F.col("lo"), F.col("hi")), F.lit(0)).cast("bigint")
         .alias("duration_s"))
+
+
+def page_visit_steps(visits: DataFrame) -> DataFrame:
+    """Every page visit with its arrival position in ``seq``, one row each.
+
+    The long form of the rollup's texts: no value holds a whole cookie.
+    """
+    return visits.select("cookie", "seq", "event", "start_time", "end_time")
+
+
+def page_visit_durations(visits: DataFrame) -> DataFrame:
+    """Seconds from the earliest valid start to the latest valid end of each cookie; 0 without either."""
+    times = visits.groupBy("cookie").agg(F.min(strict_moment(F.col("start_time"))).alias("lo"),
+                                         F.max(strict_moment(F.col("end_time"))).alias("hi"))
+    return times.select("cookie", F.coalesce(seconds_between(F.col("lo"), F.col("hi")), F.lit(0))
+                        .cast("bigint").alias("duration_s"))

@@ -145,6 +145,16 @@ def visit_rollup(spark: SparkSession, root: str) -> DataFrame:
     return oc.visit_rollup(read_table(spark, root, "page_visits"))
 
 
+def page_visit_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Every page visit of every cookie, one row each."""
+    return oc.page_visit_steps(read_table(spark, root, "page_visits"))
+
+
+def page_visit_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Duration of each cookie's page visits."""
+    return oc.page_visit_durations(read_table(spark, root, "page_visits"))
+
+
 # Portable SQL of the same results.
 
 CLICKS_SQL = """
@@ -300,6 +310,15 @@ FROM ({VISITS_SQL}) v LEFT JOIN ({CONVERSION_FLAG_SQL}) f ON v.cookie_id = f.id
 GROUP BY v.start_event
 """
 
+PAGE_VISIT_STEPS_SQL = "SELECT cookie, seq, event, start_time, end_time FROM page_visits"
+
+PAGE_VISIT_DURATIONS_SQL = f"""
+SELECT cookie,
+  CAST(coalesce(epoch(max({MOMENT_SQL.format(t="end_time")}))
+                - epoch(min({MOMENT_SQL.format(t="start_time")})), 0) AS BIGINT) AS duration_s
+FROM page_visits GROUP BY cookie
+"""
+
 VISIT_ROLLUP_SQL = f"""
 SELECT cookie,
   coalesce(string_agg(event, '' ORDER BY seq), '') AS events,

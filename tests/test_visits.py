@@ -126,6 +126,10 @@ def test_visit_rollup(spark):
     row = oc.visit_rollup(visits).first()
     assert (row.events, row.duration_s) == ("abc", 60)
     assert row.ends == "2019-01-01 10:00:092019-01-01 10:01:00"
+    steps = oc.page_visit_steps(visits).orderBy("seq").collect()
+    assert [x.event for x in steps] == ["a", "b", "c"]
+    assert "".join(x.end_time or "" for x in steps) == row.ends
+    assert [tuple(x) for x in oc.page_visit_durations(visits).collect()] == [("k", 60)]
 
 
 def _brute_force(lines):

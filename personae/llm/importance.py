@@ -138,8 +138,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
                                              ["doc_id", "n_words", "n_features", "weight"])
 
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
+    # Written first, as finding the ranges of the sort reads the rows once more.
+    rows = (staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long"), "resample-weights")
             .withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed))
             .withColumns({"_out": F.col("n_words") < least_words, "_low": -F.col("score"),
                           "_no_id": F.col("doc_id").isNull()}))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,28 +20,33 @@ PAYLOAD_FIELDS = {
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
 # A JSON number that is the value of a key.  Quoted, it keeps its text, which
-# ``from_json`` would write anew (0.70 becomes 0.7).
-KEYED_NUMBER = (r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)'
+# ``from_json`` would write anew (0.70 becomes 0.7).  Each match begins where
+# the last one ended and passes whole strings, so text inside quotes is never
+# taken for a number.
+QUOTED = r'"(?:[^"\\]|\\.)*+"'
+KEYED_NUMBER = (rf'(\G(?:[^"]|{QUOTED}(?!\s*+:\s*+-?[0-9]))*+{QUOTED}\s*+:\s*+)'
                 r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])")
 
-# The payload is parsed as the first of two values of an object, so that text
-# after it cannot pass unseen.
-ENVELOPE = T.StructType([
-    T.StructField("v", T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])),
-    T.StructField("end", T.IntegerType()),
-    T.StructField("_corrupt", T.StringType())])
+
+def _envelope(fields: Iterable[str]) -> T.StructType:
+    """The payload as the first of two values of an object, so that text after it cannot pass unseen."""
+    return T.StructType([
+        T.StructField("v", T.StructType([T.StructField(name, T.StringType()) for name in fields])),
+        T.StructField("end", T.IntegerType()),
+        T.StructField("_corrupt", T.StringType())])
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
-    """Decode every message with an explicit schema.
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS,
+                    fields: Mapping[str, str] = PAYLOAD_FIELDS) -> DataFrame:
+    """Decode every message with an explicit schema; ``fields`` maps payload fields to columns.
 
     A missing field, JSON null or the text null gives NULL; a number keeps
     its JSON text; empty text stays.  Values that are not exactly one JSON
     object (bad syntax, truncation, text after the object, the literal null,
-    arrays) are flagged ``corrupt`` with all five fields NULL, never a failure.
+    arrays) are flagged ``corrupt`` with all fields NULL, never a failure.
     """
     wrapped = F.concat(F.lit('{"v":'), F.regexp_replace("value", KEYED_NUMBER, '$1"$2"'), F.lit(',"end":1}'))
-    parsed = F.from_json("wrapped", ENVELOPE,
+    parsed = F.from_json("wrapped", _envelope(fields),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     staged = (messages.select(*keep, "value", wrapped.alias("wrapped"))
@@ -53,5 +60,5 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS
         return F.when(~corrupt & (text != "null"), text)
 
     return staged.select(*keep, "value",
-                         *[field(src).alias(dst) for src, dst in PAYLOAD_FIELDS.items()],
+                         *[field(src).alias(dst) for src, dst in fields.items()],
                          corrupt.alias("corrupt"))

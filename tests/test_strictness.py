@@ -44,6 +44,13 @@ def test_numbers_keep_their_text(spark):
     ) == ["0.70", "0.70", "0.70", "1e-3", "-12.50E+2"]
 
 
+def test_text_like_a_number_stays_text(spark):
+    assert decode(
+        spark, '{"DEVICE_ID":":5,x","BE_IDCARD":0.90}', '{"DEVICE_ID":":7}","BE_IDCARD":0.90}',
+        '{"BE_IDCARD":":5,"}', '{"MEMO":"\\\\","BE_IDCARD":1.0}', '{"a":[1,{"b":2.50}],"BE_IDCARD":3.10,"c":-0.0}',
+    ) == ["0.90", "0.90", ":5,", "1.0", "3.10"]
+
+
 @pytest.mark.parametrize("text, above", [
     ("0.7000000000000000000001", True), ("0.70", False), ("0.7", False), (".9", True), ("7e-1", False),
     ("7.1e-1", True), ("0000.71", True), ("0.8\n", False), ("abc", False), ("", False), (".", False),

@@ -15,7 +15,7 @@ from personae.operators import messages as mg
 from personae.operators import offsets as of
 from personae.operators import orders as od
 from personae.session import run_folder
-from personae.sinks.tables import materialize, merge_in_place
+from personae.sinks.tables import materialize, merge_in_place, read_in_place
 from personae.sources.messages import decode_messages
 from personae.sources.tables import read_table
 
@@ -24,6 +24,8 @@ from personae.sources.tables import read_table
 CURRENT_DAY = "2019-03-09"
 UPDATE_DAY = "2019-03-10"
 
+LABEL_CELLS = "rowkey string, family string, qualifier string, value string, day date"
+
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(read_table(spark, root, "auth_messages"))
@@ -215,6 +217,44 @@ def backfill_labels(messages: DataFrame, merchant_cells: DataFrame, order_state:
         "rowkey", "family", "qualifier", "value", "day")
 
 
+def catch_up_labels(messages: DataFrame, merchant_cells: DataFrame, orders: DataFrame, offsets: DataFrame,
+                    location: str) -> DataFrame:
+    """Process the messages after the saved positions and update three lasting tables.
+
+    Below ``location`` lie the tables ``orders`` and ``offsets``, which begin
+    as given, and ``labels``, the label cells of every stored order, which is
+    returned.  ``merge_in_place`` updates each as a whole, the positions last:
+    a run that stops anywhere leaves its messages unread, and reading them
+    again leads to the same tables.  A run that finds nothing unread changes none.
+    """
+    base = location.rstrip("/")
+    tables = {name: f"{base}/{name}" for name in ("orders", "labels", "offsets")}
+    unread = of.unconsumed_messages(messages, read_in_place(offsets, tables["offsets"]))
+    no_labels = messages.sparkSession.createDataFrame([], LABEL_CELLS)
+    if unread.isEmpty():
+        stored = read_in_place(orders, tables["orders"])
+        if not read_in_place(no_labels, tables["labels"]).isEmpty() or stored.isEmpty():
+            return read_in_place(no_labels, tables["labels"])
+    updates = od.order_updates(mg.latest_orders(mg.allowed_merchant_messages(
+        decode_messages(unread), mg.merchant_allowlist(merchant_cells))))
+    stored = merge_in_place(orders, tables["orders"], lambda rows: od.upsert_rows(rows, updates))
+    cells = od.metrics_to_cells(od.daily_identity_metrics(stored))
+    labels = merge_in_place(no_labels, tables["labels"], lambda _: cells)
+    merge_in_place(offsets, tables["offsets"],
+                   lambda saved: of.merge_saved_offsets(saved, of.offset_ledger(unread)))
+    return labels
+
+
+def label_catch_up(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The label table after processing the unread messages only.
+
+    Without a location the lasting tables are new ones below the work root.
+    """
+    return catch_up_labels(read_table(spark, root, "auth_messages"), read_table(spark, root, "merchant_cells"),
+                           read_table(spark, root, "order_snapshot"), read_table(spark, root, "saved_offsets"),
+                           location or run_folder(spark, "label-catch-up"))
+
+
 def identity_labels_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Whole-archive reprocessing into day-partitioned label cells."""
     return backfill_labels(read_table(spark, root, "auth_messages"),

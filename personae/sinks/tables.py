@@ -43,6 +43,13 @@ def _version(spark: SparkSession, location: str) -> int:
     return versions.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
+def read_in_place(start: DataFrame, location: str) -> DataFrame:
+    """The lasting table at ``location`` as its last merge left it, or ``start`` before the first."""
+    location = location.rstrip("/")
+    version = _version(start.sparkSession, location)
+    return start.sparkSession.read.parquet(f"{location}/data{version % 2}") if version else start
+
+
 def merge_in_place(start: DataFrame, location: str,
                    merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``merge`` to the lasting table at ``location`` and return it read back.
@@ -55,8 +62,7 @@ def merge_in_place(start: DataFrame, location: str,
     """
     spark, location = start.sparkSession, location.rstrip("/")
     version = _version(spark, location)
-    stored = spark.read.parquet(f"{location}/data{version % 2}") if version else start
-    merged = materialize(merge(stored), f"{location}/data{(version + 1) % 2}")
+    merged = materialize(merge(read_in_place(start, location)), f"{location}/data{(version + 1) % 2}")
     spark.range(version + 1, version + 2, 1, 1).select(F.col("id").alias("version")).write.mode(
         "append").parquet(f"{location}/versions")
     return merged

@@ -17,7 +17,7 @@ import argparse
 from personae.plans import first_visit, identity_labels, profile_export, tag_weighting
 from personae.session import build_session
 from personae.sources.tables import read_table
-from personae.streaming.labels import start_label_stream
+from personae.streaming.labels import run_label_stream
 from personae.streaming.source import read_message_stream
 
 
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
                                      "subscribe": args.topic},
             topic_partitions=args.topic_partitions)
         state = spark.read.parquet(args.order_state) if args.order_state else None
-        start_label_stream(messages, args.merchants, state, args.out).awaitTermination()
+        run_label_stream(messages, args.merchants, state, args.out)
 
 
 if __name__ == "__main__":

@@ -105,10 +105,12 @@ def stamp_day(messages: DataFrame, time_col: str | None = "timestamp") -> DataFr
     return messages.withColumn("day", day)
 
 
-def screen_messages(decoded: DataFrame, allowlist: DataFrame,
-                    threshold: float = SCORE_THRESHOLD) -> DataFrame:
+def screen_messages(decoded: DataFrame, allowlist: DataFrame, threshold: float = SCORE_THRESHOLD,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Every decoded message with ``reason``, its first failing check (NULL if accepted).
 
+    ``keep`` names further decoded columns to return.
+
     Checks in order: corrupt, no_identity, no_score, low_score,
     merchant_not_allowed, no_order_id.  The allowlist has one row per
     merchant, so the left join never multiplies messages.
@@ -121,7 +123,7 @@ def screen_messages(decoded: DataFrame, allowlist: DataFrame,
               .when(~score_above(F.col("score"), threshold), "low_score")
               .when(F.col("_allowed").isNull(), "merchant_not_allowed")
               .when(F.col("order_id").isNull() | (F.col("order_id") == ""), "no_order_id"))
-    return checked.select(*RECORD_COLUMNS, "value", reason.alias("reason"))
+    return checked.select(*RECORD_COLUMNS, *keep, "value", reason.alias("reason"))
 
 
 def rejected_messages(decoded: DataFrame, allowlist: DataFrame,

@@ -13,18 +13,29 @@ AMOUNT_PATTERN = r"^-?[0-9]{1,18}(\.[0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(38,2)"
 
 
-def priced_orders(messages: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Latest version of every accepted order with its ``amount``.
+def decode_priced(messages: DataFrame) -> DataFrame:
+    """Messages decoded with their ``amount`` text."""
+    return decode_messages(messages, MESSAGE_COLUMNS, PRICED_FIELDS)
+
+
+def latest_priced(accepted: DataFrame) -> DataFrame:
+    """Latest version of every order among accepted records with their ``amount`` text.
 
     Returns ``order_id``, ``identity``, ``device``, ``merchant``, ``day``,
     ``amount`` (NULL if missing or not a plain amount) and the ``version``
     that decides which record of an order is the latest.
     """
-    decoded = decode_messages(messages, MESSAGE_COLUMNS, PRICED_FIELDS)
-    accepted = mg.with_order_id(mg.at_allowed_merchant(mg.confident(decoded), allowlist))
     version = F.struct(*mg.VERSION_ORDER)
     latest = accepted.groupBy("order_id").agg(
-        F.max_by(F.struct("identity", "device", "merchant", "amount"), version).alias("r"), F.max(version).alias("version"))
+        F.max_by(F.struct("identity", "device", "merchant", "amount"), version).alias("r"),
+        F.max(version).alias("version"))
     amount = F.col("r.amount")
     return latest.select("order_id", "r.identity", "r.device", "r.merchant",
-                         F.to_date("version.timestamp").alias("day"), F.when(amount.rlike(AMOUNT_PATTERN), amount).cast(AMOUNT_TYPE).alias("amount"), "version")
+                         F.to_date("version.timestamp").alias("day"),
+                         F.when(amount.rlike(AMOUNT_PATTERN), amount).cast(AMOUNT_TYPE).alias("amount"), "version")
+
+
+def priced_orders(messages: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Latest version of every accepted order of an archive with its amount."""
+    accepted = mg.at_allowed_merchant(mg.confident(decode_priced(messages)), allowlist)
+    return latest_priced(mg.with_order_id(accepted))

@@ -1,312 +1,93 @@
-"""Real-time identity labels: a micro-batch job with exactly-once outputs.
+"""Real-time identity labels: daily counts of orders, devices and merchants.
 
-Every micro-batch runs the batch operators of the label job:
+Builds on the order changes of ``personae.streaming.orders`` with two more
+queries:
 
-1. decode and screen the payloads against the merchant dimension read
-   afresh for this batch (a dimension change is seen by the next batch, at
-   any time of day); accepted and rejected records are written apart, as
-   two partitions of one screening table per batch;
-2. keep the latest version of each order within the batch and merge it
-   into the order state, where a stored row is replaced only by a newer
-   version (rows of the starting table carry no version and always lose);
-3. recompute the daily counts for the days the batch touched (all days of
-   the starting state on the first batch) and replace those day partitions
-   of the published cells; a day left without orders is replaced by a
-   marker cell without a row key, so its old cells disappear;
-4. write the offset ledger last.
+1. **count**: Spark's keyed state holds how many orders of an identity and day
+   use each device and merchant.  Only the first use and the end of the last
+   one are handed on, as signed rows;
+2. **publish**: their sums are the distinct counts, and each batch publishes
+   the label cells that it changed.
 
-The order state is kept per day.  Batch N writes new versions of the days
-it touched only, below a folder named by N, plus a small list naming the
-current version of every day.  Everything batch N writes is computed from
-the outputs of batch N-1, which are never modified, so a batch replayed
-after a failure rewrites the same files, and a restart resumes from
-Spark's checkpoint after the last committed batch.
-
-A micro-batch holds at most what the source's per-trigger cap lets in, so
-its order updates are broadcast to meet the stored state: the state is
-scanned (only the days' current versions, pruned to the needed columns),
-never shuffled, and only touched days are rewritten.
+No batch reads or writes whole days, and an identity with very many devices is
+spread over as many keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from personae.operators import messages as mg
-from personae.operators import offsets as of
 from personae.operators import orders as od
-from personae.sinks.tables import replace_partitions
-from personae.sources.messages import decode_messages
-
-LIVE_TRIGGER = "10 seconds"
-
-VERSION_TYPE = "struct<timestamp:timestamp_ntz,topic:string,partition:int,offset:bigint>"
-STATE_SCHEMA = ", ".join(f"{c} string" for c in od.STATE_COLUMNS) + f", version {VERSION_TYPE}"
-ACCEPTED, REJECTED = "accepted", "rejected"
-
-
-@dataclass(frozen=True)
-class LabelPaths:
-    """Where one deployment of the label job keeps its outputs."""
-
-    root: str
-
-    def _at(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    @property
-    def checkpoint(self) -> str:
-        return self._at("checkpoint")
-
-    @property
-    def screened_root(self) -> str:
-        return self._at("screened")
-
-    @property
-    def cells(self) -> str:
-        return self._at("label_cells")
-
-    @property
-    def state_root(self) -> str:
-        return self._at("order_state")
-
-    @property
-    def ledger_root(self) -> str:
-        return self._at("offset_ledger")
-
-    def screened(self, batch_id: int) -> str:
-        return f"{self.screened_root}/batch={batch_id}"
-
-    def state(self, batch_id: int) -> str:
-        return f"{self.state_root}/batch={batch_id}"
-
-    def days(self, batch_id: int) -> str:
-        return self._at(f"order_state_days/batch={batch_id}")
-
-    def touched(self, batch_id: int) -> str:
-        """Days that any attempt of a batch has published."""
-        return self._at(f"touched_days/batch={batch_id}")
-
-    def ledger(self, batch_id: int) -> str:
-        return f"{self.ledger_root}/batch={batch_id}"
-
-
-def state_from_table(orders: DataFrame) -> DataFrame:
-    """Stored order rows (the layout of the order table) as state without versions."""
-    return orders.select(*od.STATE_COLUMNS, F.lit(None).cast(VERSION_TYPE).alias("version"))
-
-
-def read_state(spark: SparkSession, paths: LabelPaths, batch_id: int) -> DataFrame:
-    """The order state after ``batch_id``: each day read from its current version.
-
-    The list of current versions is one row per day; only the batch folders
-    it names are scanned, and a broadcast semi join on the partition
-    columns keeps just the current day of each.
-    """
-    days = spark.read.parquet(paths.days(batch_id))
-    versions = [r.batch for r in days.select("batch").distinct().collect()]
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    state = (spark.read.schema(f"{STATE_SCHEMA}, batch bigint")
-             .option("basePath", paths.state_root)
-             .parquet(*[paths.state(v) for v in versions]))
-    return state.join(F.broadcast(days), ["batch", "DATADATE"], "left_semi").drop("batch")
-
-
-def merge_versions(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert by order id where the newer version wins.
-
-    ``updates`` is one micro-batch of orders; while it is small,
-    Spark broadcasts it and the state is never shuffled.
-    Returns the merged rows of the touched days (days that lose or gain an
-    order) and those days.
-    """
-    keys = updates.select(od.ORDER_KEY)
-    replaced = state.join(keys, od.ORDER_KEY, "left_semi")
-    no_version = F.struct(F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-                          F.lit(None).cast("string").alias("topic"),
-                          F.lit(None).cast("int").alias("partition"),
-                          F.lit(None).cast("bigint").alias("offset"))
-    row = F.struct(*od.STATE_COLUMNS[1:], "version")
-    winners = replaced.unionByName(updates).groupBy(od.ORDER_KEY).agg(
-        F.max_by(row, F.coalesce(F.col("version"), no_version)).alias("r"))
-    winners = winners.select(od.ORDER_KEY, *[F.col(f"r.{c}").alias(c)
-                                             for c in (*od.STATE_COLUMNS[1:], "version")])
-    touched = replaced.select("DATADATE").unionByName(winners.select("DATADATE")).distinct()
-    kept = state.join(keys, od.ORDER_KEY, "left_anti").join(
-        F.broadcast(touched), "DATADATE", "left_semi")
-    return kept.unionByName(winners), touched
-
-
-def _merge_ledger(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    current = of.offset_ledger(batch)
-    if previous is None:
-        return current
-    both = previous.unionByName(current)
-    return both.groupBy(*of.TOPIC_PARTITION).agg(F.max("untiloffset").alias("untiloffset"))
-
-
-def emptied_day_markers(touched: DataFrame, rows: DataFrame) -> DataFrame:
-    """One cell without a row key for each touched day that has no orders left.
-
-    Overwriting a day partition with this marker removes the day's old
-    cells; readers skip cells without a row key, as the export does.
-    """
-    present = rows.select("DATADATE").distinct()
-    gone = touched.join(F.broadcast(present), "DATADATE", "left_anti")
-    return gone.select(
-        F.lit(None).cast("string").alias("rowkey"), F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"), F.lit(None).cast("string").alias("value"),
-        F.try_to_date("DATADATE", "yyyy-MM-dd").alias("day"))
-
-
-class LabelBatchWriter:
-    """The ``foreachBatch`` body of the label job."""
-
-    def __init__(self, merchant_cells_path: str, initial_state: DataFrame | None,
-                 paths: LabelPaths, threshold: float = mg.SCORE_THRESHOLD):
-        self.merchant_cells_path = merchant_cells_path
-        self.initial_state = initial_state
-        self.paths = paths
-        self.threshold = threshold
-        self._cached: list[DataFrame] = []
-
-    def _starting_state(self, spark: SparkSession) -> DataFrame:
-        if self.initial_state is not None:
-            return state_from_table(self.initial_state)
-        return spark.createDataFrame([], STATE_SCHEMA)
-
-    def _screen(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
-        allowlist = mg.merchant_allowlist(spark.read.parquet(self.merchant_cells_path))
-        screened = mg.screen_messages(decode_messages(batch), allowlist, self.threshold)
-        verdict = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-        screened = screened.withColumn("verdict", verdict)
-        screened.write.mode("overwrite").partitionBy("verdict").parquet(self.paths.screened(batch_id))
-        # A batch without rows leaves no file to take a schema from.
-        return spark.read.schema(screened.schema).parquet(self.paths.screened(batch_id))
-
-    def _merge_state(self, spark: SparkSession, accepted: DataFrame,
-                     batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write the new versions of the touched days and the list of current days.
-
-        Returns the rows of the days whose counts must be republished, and
-        the touched days.
-        """
-        latest = mg.latest_orders(accepted)
-        # Both are bounded by the batch cap and used several times below.
-        updates = od.order_updates(latest).join(
-            latest.select(F.col("order_id").alias(od.ORDER_KEY), "version"), od.ORDER_KEY
-        ).persist()
-        self._cached.append(updates)
-        if batch_id == 0:
-            start = self._starting_state(spark)
-            merged, touched = merge_versions(start, updates)
-            rows = start.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(merged)
-            # The first batch publishes every day of the starting state.
-            touched = touched.unionByName(start.select("DATADATE")).distinct()
-            current = None
-        else:
-            rows, touched = merge_versions(read_state(spark, self.paths, batch_id - 1), updates)
-            current = spark.read.parquet(self.paths.days(batch_id - 1))
-        touched = touched.persist()
-        self._cached.append(touched)
-        state_path = self.paths.state(batch_id)
-        rows.write.mode("overwrite").partitionBy("DATADATE").parquet(state_path)
-        written = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-        days = written.select("DATADATE").distinct().withColumn(
-            "batch", F.lit(batch_id).cast("bigint"))
-        if current is not None:
-            days = current.join(F.broadcast(touched), "DATADATE", "left_anti").unionByName(days)
-        days.write.mode("overwrite").parquet(self.paths.days(batch_id))
-        return written, touched
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        screened = self._screen(spark, batch, batch_id)
-        accepted = screened.where(F.col("verdict") == ACCEPTED)
-        _, touched = self._merge_state(spark, accepted, batch_id)
-        # An earlier attempt of this batch may have published other days, if the
-        # merchant table changed since; its list is kept and they are republished.
-        touched.write.mode("append").parquet(self.paths.touched(batch_id))
-        touched = spark.read.schema("DATADATE string").parquet(self.paths.touched(batch_id)).distinct()
-        changed = read_state(spark, self.paths, batch_id).join(
-            F.broadcast(touched), "DATADATE", "left_semi")
-        cells = od.metrics_to_cells(od.daily_identity_metrics(changed))
-        replace_partitions(cells.unionByName(emptied_day_markers(touched, changed)),
-                           self.paths.cells, ["day"])
-        previous = spark.read.parquet(self.paths.ledger(batch_id - 1)) if batch_id > 0 else None
-        _merge_ledger(previous, batch).write.mode("overwrite").parquet(self.paths.ledger(batch_id))
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-
-
-def start_label_stream(messages: DataFrame, merchant_cells_path: str,
-                       initial_state: DataFrame | None, out_root: str,
-                       trigger: dict | None = None,
-                       threshold: float = mg.SCORE_THRESHOLD) -> StreamingQuery:
-    """Start the label job on a message stream; outputs go below ``out_root``.
-
-    ``trigger`` defaults to a 10-second processing-time trigger; backfills
-    and tests pass ``{"availableNow": True}``.
-    """
-    paths = LabelPaths(out_root)
-    writer = LabelBatchWriter(merchant_cells_path, initial_state, paths, threshold)
-    return (messages.writeStream
-            .foreachBatch(writer)
-            .option("checkpointLocation", paths.checkpoint)
-            .trigger(**(trigger or {"processingTime": LIVE_TRIGGER}))
-            .start())
-
-
-def last_batch(spark: SparkSession, paths: LabelPaths) -> int:
-    """Id of the last completed batch: the ledger is its last write.
-
-    Found from the files alone, since batches without messages have no rows.
+from personae.streaming.orders import CHANGES, LIVE, OrderPaths, accept, begin, read_folder, run, track
+
+USE = ("identity", "day", "metric", "value")
+STEPS = "identity string, day string, metric string, value string, step int"
+PUBLISHED = f"identity string, day string, {', '.join(f'{m} bigint' for m in od.METRICS)}, batch bigint"
+
+
+def _first_and_last_use(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """1 when a value comes into use, -1 when its last use ends."""
+    before = state.get[0] if state.exists else 0
+    after = before + sum(int(frame["sign"].sum()) for frame in frames)
+    if after:
+        state.update((after,))
+    elif state.exists:
+        state.remove()
+    if (after > 0) != (before > 0):
+        yield pd.DataFrame([(*key, 1 if after > 0 else -1)], columns=[*USE, "step"])
+
+
+def count(spark: SparkSession, paths: OrderPaths, trigger: dict, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Turn order changes into changes of the distinct orders, devices and merchants in use."""
+    changes = read_folder(spark, paths.changes, CHANGES, files_per_trigger)
+    values = F.array(*[F.struct(F.lit(metric).alias("metric"), F.col(c).alias("value")) for metric, c in zip(
+        od.METRICS, ("order_id", "device", "merchant"), strict=True)])
+    uses = changes.select("identity", "day", "sign", F.inline(values)).where("value is not null")
+    steps = uses.groupBy(*USE).applyInPandasWithState(
+        _first_and_last_use, STEPS, "uses long", "append", GroupStateTimeout.NoTimeout)
+    return (steps.writeStream.format("parquet").option("path", paths.at("count_changes"))
+            .option("checkpointLocation", paths.checkpoint("count")).trigger(**trigger).start())
+
+
+def publish(spark: SparkSession, paths: OrderPaths, trigger: dict,
+            files_per_trigger: int | None = None) -> StreamingQuery:
+    """Sum the changes, and publish the counts that each batch changed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(paths.batch("labels", batch_id))
+
+    steps = read_folder(spark, paths.at("count_changes"), STEPS, files_per_trigger)
+    counts = steps.groupBy("identity", "day").agg(
+        *[F.sum(F.when(F.col("metric") == m, F.col("step")).otherwise(0)).alias(m) for m in od.METRICS])
+    return (counts.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", paths.checkpoint("labels")).trigger(**trigger).start())
+
+
+def run_label_stream(messages: DataFrame, merchant_cells_path: str, stored: DataFrame | None, out_root: str,
+                     trigger: dict = LIVE, files_per_trigger: int | None = None) -> OrderPaths:
+    """Run the label job on a message stream; outputs go below ``out_root``.
+
+    ``stored`` is an order table to begin from.  The job runs until it is
+    stopped, or with ``{"availableNow": True}`` until all messages are
+    processed; both ways continue from the same checkpoints.
     """
-    files = spark.read.format("binaryFile").load(paths.ledger_root)
-    return files.agg(F.max("batch")).first()[0]
-
-
-def published_cells(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """The label cells as published after the last batch (markers of emptied days skipped)."""
-    cells = spark.read.schema("rowkey string, family string, qualifier string, value string, day date")
-    return cells.parquet(paths.cells).where(F.col("rowkey").isNotNull()).select(
-        "rowkey", "family", "qualifier", "value", "day")
-
-
-def order_state(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """The order table after the last batch, in the stored layout."""
-    return read_state(spark, paths, last_batch(spark, paths)).select(*od.STATE_COLUMNS)
-
-
-def final_orders(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """Latest version of every order the stream accepted."""
-    state = read_state(spark, paths, last_batch(spark, paths))
-    return state.where(F.col("version").isNotNull()).select(
-        F.col(od.ORDER_KEY).alias("order_id"), F.col("NO_IDCARD").alias("identity"),
-        F.when(F.col("DEVICE_ID") != od.NO_DEVICE, F.col("DEVICE_ID")).alias("device"),
-        F.col("OID_TRADERNO").alias("merchant"), F.to_date("DATADATE").alias("day"))
-
-
-def screened_records(spark: SparkSession, paths: LabelPaths, verdict: str) -> DataFrame:
-    """Records of every batch with one verdict (accepted or rejected) and their reason."""
-    return spark.read.parquet(paths.screened_root).where(F.col("verdict") == verdict)
-
-
-def allowed_merchant_records(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """Every record the merchant filter let through, over all batches: accepted
-    records and those rejected only for lacking an order id."""
-    screened = spark.read.parquet(paths.screened_root)
-    passed = (F.col("verdict") == ACCEPTED) | (F.col("reason") == "no_order_id")
-    return screened.where(passed).select(*mg.RECORD_COLUMNS)
-
-
-def final_ledger(spark: SparkSession, paths: LabelPaths) -> DataFrame:
-    """The offset ledger after the last batch."""
-    return spark.read.parquet(paths.ledger(last_batch(spark, paths))).select(
-        "topic", "partition", "untiloffset")
+    spark, paths = messages.sparkSession, OrderPaths(out_root)
+    begin(spark, paths, stored)
+    run([lambda t: accept(messages, merchant_cells_path, paths, t),
+         *(lambda t, query=query: query(spark, paths, t, files_per_trigger) for query in (track, count, publish))],
+        trigger)
+    return paths
+
+
+def published_cells(spark: SparkSession, paths: OrderPaths) -> DataFrame:
+    """The label cells as last published, of every identity and day that has orders."""
+    counts = spark.read.schema(PUBLISHED).parquet(paths.at("labels"))
+    last = counts.groupBy("identity", "day").agg(F.max_by(F.struct(*od.METRICS), "batch").alias("c"))
+    rows = last.where(F.col(f"c.{od.METRIC_ORDERS}") > 0).select(
+        "identity", F.try_to_date("day", "yyyy-MM-dd").alias("day"), "c.*")
+    return od.metrics_to_cells(rows)

@@ -3,7 +3,8 @@
 Two streaming queries, the second fed by the first through a folder:
 
 1. **accept**: every micro-batch is screened against the merchant table as it
-   is at that moment, and its accepted orders are written;
+   is at that moment.  All records are kept with their verdict, the positions
+   read so far are noted, and the accepted orders are handed on;
 2. **track**: Spark's keyed state holds the latest version of each order.  A
    newer version takes the old one back and adds itself, as two signed rows;
    an older or repeated one does nothing.
@@ -17,17 +18,23 @@ restarts leave the result the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from personae.operators.messages import merchant_allowlist
-from personae.operators.spend import AMOUNT_TYPE, priced_orders
+from personae.operators.messages import RECORD_COLUMNS, merchant_allowlist, screen_messages
+from personae.operators.offsets import offset_ledger
+from personae.operators.orders import NO_DEVICE
+from personae.operators.spend import decode_priced, latest_priced
+
+LIVE = {"processingTime": "10 seconds"}
+ACCEPT, REJECT = "accepted", "rejected"
 
 # The version comes first, so that rows compare by it.
 VERSION = ("at", "topic", "partition", "offset")
@@ -35,17 +42,22 @@ ORDER = ("at long, topic string, partition int, offset long, identity string, de
          "day string, amount string")
 ACCEPTED = f"order_id string, {ORDER}"
 CHANGES = f"{ACCEPTED}, sign int"
+# The time of rows that were stored before the first message.
+STORED = -(1 << 62)
 
 
 @dataclass(frozen=True)
 class OrderPaths:
-    """Where one deployment keeps the outputs and checkpoints of its order queries."""
+    """Where one deployment keeps the outputs and checkpoints of its queries."""
 
     root: str
 
     def at(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def batch(self, name: str, batch_id: int) -> str:
+        return f"{self.at(name)}/batch={batch_id}"
+
     def checkpoint(self, query: str) -> str:
         return self.at(f"checkpoints/{query}")
 
@@ -58,24 +70,65 @@ class OrderPaths:
         return self.at("order_changes")
 
 
-def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, trigger: dict) -> StreamingQuery:
-    """Write the accepted orders of every micro-batch.
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether parquet files were ever written to ``path``."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
-    A batch that is repeated after a failure may write its rows twice, never lose them.
+
+def begin(spark: SparkSession, paths: OrderPaths, stored: DataFrame | None = None) -> None:
+    """Give the queries their folder to watch, with the rows of a stored order table if there is one.
+
+    Stored rows are older than any message.  A restart changes nothing.
+    """
+    if _exists(spark, paths.accepted):
+        return
+    rows = spark.createDataFrame([], ACCEPTED)
+    if stored is not None:
+        rows = stored.select(
+            F.col("OID_AUTHORDER").alias("order_id"), F.lit(STORED).alias("at"), F.lit("").alias("topic"),
+            F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"), F.col("NO_IDCARD").alias("identity"),
+            F.when(F.col("DEVICE_ID") != NO_DEVICE, F.col("DEVICE_ID")).alias("device"),
+            F.col("OID_TRADERNO").alias("merchant"), F.col("DATADATE").alias("day"),
+            F.lit(None).cast("string").alias("amount"))
+    rows.write.mode("append").parquet(paths.accepted)
+
+
+def accept_batch(batch: DataFrame, batch_id: int, merchant_cells_path: str, paths: OrderPaths) -> None:
+    """Screen one micro-batch and hand on its accepted orders.
+
+    Once the read positions are noted the verdicts are final: a batch that is
+    repeated after a failure takes them over, whatever became of the merchant
+    table since, and hands its orders on again.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        allowed = merchant_allowlist(batch.sparkSession.read.parquet(merchant_cells_path))
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        rows = priced_orders(batch, allowed).select(
-            "order_id", F.timestamp_diff("MICROSECOND", epoch, "version.timestamp").alias("at"), "version.topic",
-            "version.partition", "version.offset", "identity", "device", "merchant",
-            F.col("day").cast("string").alias("day"), F.col("amount").cast("string").alias("amount"))
-        rows.write.mode("append").parquet(paths.accepted)
+    spark = batch.sparkSession
+    screened, ledger = paths.batch("screened", batch_id), paths.batch("offset_ledger", batch_id)
+    allowed = merchant_allowlist(spark.read.parquet(merchant_cells_path))
+    rows = screen_messages(decode_priced(batch), allowed, keep=["amount"])
+    rows = rows.withColumn("verdict", F.when(F.col("reason").isNull(), ACCEPT).otherwise(REJECT))
+    if not _exists(spark, ledger):
+        rows.write.mode("overwrite").partitionBy("verdict").parquet(screened)
+        offset_ledger(batch).write.mode("overwrite").parquet(ledger)
+    # With the schema given, a batch without rows is no error.
+    final = spark.read.schema(rows.schema).parquet(screened).where(F.col("verdict") == ACCEPT)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    latest_priced(final).select(
+        "order_id", F.timestamp_diff("MICROSECOND", epoch, "version.timestamp").alias("at"), "version.topic",
+        "version.partition", "version.offset", "identity", "device", "merchant",
+        F.col("day").cast("string").alias("day"), F.col("amount").cast("string").alias("amount")
+    ).write.mode("append").parquet(paths.accepted)
 
-    # An empty write gives the next query a folder to watch.
-    messages.sparkSession.createDataFrame([], ACCEPTED).write.mode("append").parquet(paths.accepted)
-    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("accept"))
-            .trigger(**trigger).start())
+
+def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, trigger: dict) -> StreamingQuery:
+    """Screen the message stream batch by batch."""
+    return (messages.writeStream
+            .foreachBatch(lambda batch, batch_id: accept_batch(batch, batch_id, merchant_cells_path, paths))
+            .option("checkpointLocation", paths.checkpoint("accept")).trigger(**trigger).start())
 
 
 def _changed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -106,10 +159,55 @@ def track(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("track")).trigger(**trigger).start())
 
 
+def run(queries: Sequence[Callable[[dict], StreamingQuery]], trigger: dict) -> None:
+    """Run queries that feed one another, each given as a function of its trigger.
+
+    With ``availableNow`` they run in turn, each over all that the last one
+    wrote, and stop.  Otherwise all run side by side until one ends.
+    """
+    if "availableNow" in trigger:
+        for start in queries:
+            start(trigger).awaitTermination()
+    else:
+        for start in queries:
+            start(trigger)
+        SparkSession.active().streams.awaitAnyTermination()
+
+
 def tracked_orders(spark: SparkSession, paths: OrderPaths) -> DataFrame:
-    """The latest version of every accepted order: the last one added."""
+    """The latest version of every order, stored ones included: the last one added."""
     added = spark.read.schema(CHANGES).parquet(paths.changes).where("sign > 0")
-    fields = ("identity", "device", "merchant", "day", "amount")
+    fields = ("identity", "device", "merchant", "day", "amount", "at")
     last = added.groupBy("order_id").agg(F.max_by(F.struct(*fields), F.struct(*VERSION)).alias("o"))
-    return last.select("order_id", "o.identity", "o.device", "o.merchant", F.col("o.day").cast("date").alias("day"),
-                       F.col("o.amount").cast(AMOUNT_TYPE).alias("amount"))
+    return last.select("order_id", "o.*")
+
+
+def latest_orders(spark: SparkSession, paths: OrderPaths) -> DataFrame:
+    """The latest version of every order that the stream accepted."""
+    return tracked_orders(spark, paths).where(F.col("at") > STORED).select(
+        "order_id", "identity", "device", "merchant", F.col("day").cast("date").alias("day"))
+
+
+def order_table(spark: SparkSession, paths: OrderPaths) -> DataFrame:
+    """All orders in the layout of the stored order table."""
+    return tracked_orders(spark, paths).select(
+        F.col("order_id").alias("OID_AUTHORDER"), F.col("identity").alias("NO_IDCARD"),
+        F.coalesce("device", F.lit(NO_DEVICE)).alias("DEVICE_ID"), F.col("merchant").alias("OID_TRADERNO"),
+        F.col("day").alias("DATADATE"))
+
+
+def screened_records(spark: SparkSession, paths: OrderPaths, verdict: str) -> DataFrame:
+    """Records of every batch with one verdict (accepted or rejected) and their reason."""
+    return spark.read.parquet(paths.at("screened")).where(F.col("verdict") == verdict)
+
+
+def allowed_merchant_records(spark: SparkSession, paths: OrderPaths) -> DataFrame:
+    """Every record the merchant filter let through: accepted ones and those that only lack an order id."""
+    passed = (F.col("verdict") == ACCEPT) | (F.col("reason") == "no_order_id")
+    return spark.read.parquet(paths.at("screened")).where(passed).select(*RECORD_COLUMNS)
+
+
+def read_positions(spark: SparkSession, paths: OrderPaths) -> DataFrame:
+    """Next offset to read of every topic partition."""
+    noted = spark.read.schema("topic string, partition int, untiloffset long").parquet(paths.at("offset_ledger"))
+    return noted.groupBy("topic", "partition").agg(F.max("untiloffset").alias("untiloffset"))

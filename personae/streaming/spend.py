@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from personae.operators.spend import AMOUNT_TYPE
-from personae.streaming.orders import CHANGES, OrderPaths, accept, read_folder, track
+from personae.streaming.orders import CHANGES, LIVE, OrderPaths, accept, begin, read_folder, run, track
 
 TOTALS = f"identity string, day date, spend {AMOUNT_TYPE}, unpriced bigint, orders bigint, batch bigint"
 
@@ -22,7 +22,7 @@ def total(spark: SparkSession, paths: OrderPaths, trigger: dict,
           files_per_trigger: int | None = None) -> StreamingQuery:
     """Sum the order changes per identity and day, and publish the sums that each batch changed."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.at('spend')}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(paths.batch("spend", batch_id))
 
     changes = read_folder(spark, paths.changes, CHANGES, files_per_trigger)
     amount = F.coalesce(F.col("amount").cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
@@ -34,17 +34,14 @@ def total(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("spend")).trigger(**trigger).start())
 
 
-def catch_up(messages: DataFrame, merchant_cells_path: str, out_root: str,
-             files_per_trigger: int | None = None) -> OrderPaths:
-    """Process everything that has arrived, query by query, and stop.
-
-    Live jobs start ``accept``, ``track`` and ``total`` side by side with a
-    processing-time trigger instead; both ways continue from the same checkpoints.
-    """
-    spark, paths, now = messages.sparkSession, OrderPaths(out_root), {"availableNow": True}
-    accept(messages, merchant_cells_path, paths, now).awaitTermination()
-    track(spark, paths, now, files_per_trigger).awaitTermination()
-    total(spark, paths, now, files_per_trigger).awaitTermination()
+def run_spend_stream(messages: DataFrame, merchant_cells_path: str, out_root: str, trigger: dict = LIVE,
+                     files_per_trigger: int | None = None) -> OrderPaths:
+    """Run the spend job on a message stream; see ``run`` for the triggers."""
+    spark, paths = messages.sparkSession, OrderPaths(out_root)
+    begin(spark, paths)
+    run([lambda t: accept(messages, merchant_cells_path, paths, t),
+         lambda t: track(spark, paths, t, files_per_trigger),
+         lambda t: total(spark, paths, t, files_per_trigger)], trigger)
     return paths
 
 

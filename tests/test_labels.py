@@ -15,8 +15,10 @@ from personae.operators import messages as mg
 from personae.operators import orders as od
 from personae.sources.messages import decode_messages
 from personae.streaming import labels as lb
+from personae.streaming import orders as st
 from personae.streaming.source import MESSAGE_SCHEMA, read_message_stream
 
+NOW = {"availableNow": True}
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 
 
@@ -109,96 +111,66 @@ def test_batch_job(spark, merchant_cells):
                         7: "no_order_id", 8: "corrupt"}
 
 
-def _stage(spark, folder, batch):
-    messages(spark, (batch,)).coalesce(1).write.mode("append").parquet(folder)
+def run(spark, merchant_cells, tmp_path, *batches, stored=None, files_per_trigger=None):
+    """Let more message batches arrive, one file each, and process what is new."""
+    incoming = str(tmp_path / "incoming")
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(incoming)
+    stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
+    return lb.run_label_stream(stream, merchant_cells, stored, str(tmp_path / "out"), NOW, files_per_trigger)
 
 
 def test_stream_batches_restart_and_replay(spark, merchant_cells, tmp_path):
-    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
-    paths = lb.LabelPaths(out)
-
-    def run():
-        stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
-        lb.start_label_stream(stream, merchant_cells, None, out,
-                              trigger={"availableNow": True}).awaitTermination()
-
-    _stage(spark, incoming, 0)
-    run()
+    paths = run(spark, merchant_cells, tmp_path, messages(spark, (0,)))
     assert counts(lb.published_cells(spark, paths)) == {"p": (3, 2, 2)}
-    assert lb.final_ledger(spark, paths).first().untiloffset == 5
+    assert st.read_positions(spark, paths).first().untiloffset == 5
 
-    _stage(spark, incoming, 1)
-    run()
+    run(spark, merchant_cells, tmp_path, messages(spark, (1,)))
     after = counts(lb.published_cells(spark, paths))
     assert after == {"p": (2, 1, 1), "q": (1, 1, 1)}
-    assert lb.final_ledger(spark, paths).first().untiloffset == 9
-    assert lb.last_batch(spark, paths) == 1
+    assert st.read_positions(spark, paths).first().untiloffset == 9
 
-    writer = lb.LabelBatchWriter(merchant_cells, None, paths)
-    writer(messages(spark, (1,)), 1)
+    st.accept_batch(messages(spark, (1,)), 1, merchant_cells, paths)
+    run(spark, merchant_cells, tmp_path)
     assert counts(lb.published_cells(spark, paths)) == after
-    orders = {r.order_id: r.identity for r in lb.final_orders(spark, paths).collect()}
+    orders = {r.order_id: r.identity for r in st.latest_orders(spark, paths).collect()}
     assert orders == {"o1": "p", "o2": "q", "o3": "p"}
 
 
 def test_stream_equals_batch_on_tables(spark, sf001, tmp_path):
     from personae.plans import identity_labels as il
     from personae.sources.tables import read_table, table_path
-    folder = str(tmp_path / "incoming")
     archive = read_table(spark, sf001, "auth_messages")
-    for part in range(3):
-        archive.where(F.col("offset") % 3 == part).coalesce(1).write.mode("append").parquet(folder)
-    stream = read_message_stream(spark, "parquet", folder, files_per_trigger=1)
-    lb.start_label_stream(stream, table_path(sf001, "merchant_cells"),
-                          read_table(spark, sf001, "order_snapshot"), str(tmp_path / "out"),
-                          trigger={"availableNow": True}).awaitTermination()
-    paths = lb.LabelPaths(str(tmp_path / "out"))
-    assert lb.last_batch(spark, paths) == 2
+    paths = run(spark, table_path(sf001, "merchant_cells"), tmp_path,
+                *[archive.where(F.col("offset") % 3 == part) for part in range(3)],
+                stored=read_table(spark, sf001, "order_snapshot"))
     got = sorted(lb.published_cells(spark, paths).collect())
     assert got == sorted(il.identity_metric_cells(spark, sf001).collect())
     merged = il.order_state_merge(spark, sf001)
-    assert sorted(lb.order_state(spark, paths).collect()) == sorted(merged.collect())
+    assert sorted(st.order_table(spark, paths).collect()) == sorted(merged.collect())
 
 
 def test_day_that_loses_every_order_loses_its_cells(spark, merchant_cells, tmp_path):
-    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
-    day1 = dt.datetime(2024, 3, 1, 10, 0, 0)
-    day2 = dt.datetime(2024, 3, 2, 10, 0, 0)
-    first = [("t", 0, 0, day1, None, payload("o1", "p", "0.9", "m1", "d1"))]
-    second = [("t", 0, 1, day2, None, payload("o1", "p", "0.9", "m1", "d1"))]
-    for rows in (first, second):
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
-            incoming)
-    stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
-    lb.start_label_stream(stream, merchant_cells, None, out,
-                          trigger={"availableNow": True}).awaitTermination()
-    cells = lb.published_cells(spark, lb.LabelPaths(out)).collect()
+    value = payload("o1", "p", "0.9", "m1", "d1")
+    batches = [spark.createDataFrame([("t", 0, day, dt.datetime(2024, 3, day, 10), None, value)], MESSAGE_SCHEMA)
+               for day in (1, 2)]
+    cells = lb.published_cells(spark, run(spark, merchant_cells, tmp_path, *batches)).collect()
     assert {str(r.day) for r in cells} == {"2024-03-02"} and len(cells) == 3
 
 
 def test_dimension_change_is_seen_by_the_next_batch(spark, merchant_cells, tmp_path):
-    incoming, out = str(tmp_path / "incoming"), str(tmp_path / "out")
-    paths = lb.LabelPaths(out)
-    rows0 = [("t", 0, 0, T0, None, payload("o1", "p", "0.9", "m2", "d1"))]
-    rows1 = [("t", 0, 1, T0, None, payload("o2", "p", "0.9", "m2", "d2"))]
-
-    def run(rows):
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
-            incoming)
-        stream = read_message_stream(spark, "parquet", incoming, files_per_trigger=1)
-        lb.start_label_stream(stream, merchant_cells, None, out,
-                              trigger={"availableNow": True}).awaitTermination()
-
-    run(rows0)
+    one = lambda offset, value: spark.createDataFrame(
+        [("t", 0, offset, T0, None, payload(f"o{offset}", "p", "0.9", "m2", value))], MESSAGE_SCHEMA)
+    run(spark, merchant_cells, tmp_path, one(0, "d1"))
     # The merchant's code changes between the two batches.
     spark.createDataFrame([("m2", "info", "industry_category_code", "B00000",
                             dt.datetime(2024, 6, 1))],
                           "rowkey string, family string, qualifier string, value string, "
                           "version_ts timestamp_ntz").write.mode("append").parquet(merchant_cells)
-    run(rows1)
-    passed = {r.order_id for r in lb.allowed_merchant_records(spark, paths).collect()}
-    assert passed == {"o1"}
-    rejected = {r.offset: r.reason for r in lb.screened_records(spark, paths, "rejected").collect()}
+    paths = run(spark, merchant_cells, tmp_path, one(1, "d2"))
+    passed = {r.order_id for r in st.allowed_merchant_records(spark, paths).collect()}
+    assert passed == {"o0"}
+    rejected = {r.offset: r.reason for r in st.screened_records(spark, paths, "rejected").collect()}
     assert rejected == {1: "merchant_not_allowed"}
 
 
@@ -221,19 +193,15 @@ def test_random_batch_splits_give_the_batch_result(spark, merchant_cells, tmp_pa
     want_cells = sorted(tuple(r) for r in orders_op.metrics_to_cells(
         orders_op.daily_identity_metrics(orders_op.order_updates(latest))).collect())
     for split in range(2):
-        cuts = sorted(rng.sample(range(1, 80), 2))
-        bounds = [0, *cuts, 80]
-        paths = lb.LabelPaths(str(tmp_path / f"split{split}"))
-        writer = lb.LabelBatchWriter(merchant_cells, None, paths)
-        for b in range(3):
-            part = messages_df.where((F.col("offset") >= bounds[b]) & (F.col("offset") < bounds[b + 1]))
-            writer(part, b)
+        bounds = [0, *sorted(rng.sample(range(1, 80), 2)), 80]
+        parts = [messages_df.where((F.col("offset") >= a) & (F.col("offset") < b)) for a, b in zip(bounds, bounds[1:])]
+        paths = run(spark, merchant_cells, tmp_path / f"split{split}", *parts, files_per_trigger=split + 1)
         got_orders = {(r.order_id, r.identity, r.device, r.merchant, str(r.day))
-                      for r in lb.final_orders(spark, paths).collect()}
+                      for r in st.latest_orders(spark, paths).collect()}
         assert got_orders == want_orders
         got_cells = sorted(tuple(r) for r in lb.published_cells(spark, paths).collect())
         assert got_cells == want_cells
-        assert lb.final_ledger(spark, paths).count() == 2
+        assert st.read_positions(spark, paths).count() == 2
 
 
 def test_stream_options():

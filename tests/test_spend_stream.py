@@ -9,10 +9,11 @@ from decimal import Decimal
 
 import pytest
 
-from personae.streaming.orders import OrderPaths, tracked_orders
+from personae.streaming.orders import latest_orders
 from personae.streaming.source import MESSAGE_SCHEMA
-from personae.streaming.spend import catch_up, identity_spend
+from personae.streaming.spend import identity_spend, run_spend_stream
 
+NOW = {"availableNow": True}
 T0 = dt.datetime(2024, 3, 1, 23, 0)
 CELLS = "rowkey string, family string, qualifier string, value string, version_ts timestamp_ntz"
 
@@ -54,11 +55,11 @@ def test_spend_does_not_depend_on_batches(spark, tmp_path, merchants, seed):
         for some in (part[:4], part[4:]):
             spark.createDataFrame(some, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-        paths = catch_up(stream, merchants, out, files_per_trigger=2)
+        paths = run_spend_stream(stream, merchants, out, NOW, files_per_trigger=2)
     assert {tuple(r) for r in identity_spend(spark, paths).collect()} == SPEND
-    orders = {r.order_id: (r.identity, r.day) for r in tracked_orders(spark, OrderPaths(out)).collect()}
+    orders = {r.order_id: (r.identity, r.day) for r in latest_orders(spark, paths).collect()}
     assert orders == {"a": ("bob", DAY1), "b": ("ann", DAY2), "c": ("", DAY1), "d": ("bob", DAY1), "e": ("eve", DAY1),
                       "h": ("ann", DAY1), "i": ("ann", DAY1), "j": ("dan", DAY1)}
     before = spark.read.parquet(paths.changes).count()
-    assert {tuple(r) for r in identity_spend(spark, catch_up(stream, merchants, out)).collect()} == SPEND
+    assert {tuple(r) for r in identity_spend(spark, run_spend_stream(stream, merchants, out, NOW)).collect()} == SPEND
     assert spark.read.parquet(paths.changes).count() == before

@@ -18,6 +18,7 @@ from personae.operators import visits
 from personae.plans import identity_labels as il
 from personae.sources.messages import decode_messages
 from personae.streaming import labels as lb
+from personae.streaming import orders as st
 from personae.streaming.source import MESSAGE_SCHEMA
 
 T0 = dt.datetime(2024, 3, 1, 10)
@@ -92,38 +93,38 @@ def order(spark, number, day, score="0.9"):
     return spark.createDataFrame([("t", 0, number, dt.datetime(2024, 3, day), None, value)], MESSAGE_SCHEMA)
 
 
-def agree(spark, paths):
-    cells = {tuple(r) for r in lb.published_cells(spark, paths).collect()}
-    state = lb.order_state(spark, paths)
-    assert cells == {tuple(r) for r in od.metrics_to_cells(od.daily_identity_metrics(state)).select(
-        "rowkey", "family", "qualifier", "value", "day").collect()}
-    return cells
+def process(spark, cells, tmp_path, *batches):
+    """Screen the batches as one stream would, run the queries behind it, and compare labels with orders."""
+    paths = st.OrderPaths(str(tmp_path / "out"))
+    st.begin(spark, paths)
+    for batch_id, batch in batches:
+        st.accept_batch(batch, batch_id, cells, paths)
+    st.run([lambda t, query=query: query(spark, paths, t) for query in (st.track, lb.count, lb.publish)],
+           {"availableNow": True})
+    found = {tuple(r) for r in lb.published_cells(spark, paths).collect()}
+    assert found == {tuple(r) for r in od.metrics_to_cells(od.daily_identity_metrics(
+        st.order_table(spark, paths))).collect()}
+    return found
 
 
 def test_batches_without_orders(spark, tmp_path):
     cells = str(tmp_path / "merchants")
     merchants(spark, cells, "A01001")
-    paths = lb.LabelPaths(str(tmp_path / "out"))
-    writer = lb.LabelBatchWriter(cells, None, paths)
-    writer(spark.createDataFrame([], MESSAGE_SCHEMA), 0)
-    assert not agree(spark, paths)
-    writer(order(spark, 1, 1, score="0.1"), 1)
-    assert not agree(spark, paths)
-    writer(order(spark, 2, 1), 2)
-    writer(spark.createDataFrame([], MESSAGE_SCHEMA), 3)
-    assert len(agree(spark, paths)) == 3
+    none = spark.createDataFrame([], MESSAGE_SCHEMA)
+    assert not process(spark, cells, tmp_path, (0, none), (1, order(spark, 1, 1, score="0.1")))
+    assert len(process(spark, cells, tmp_path, (2, order(spark, 2, 1)), (3, none))) == 3
 
 
 def test_replay_after_a_merchant_change(spark, tmp_path):
+    """A batch that is repeated keeps its verdicts, in every output."""
     cells = str(tmp_path / "merchants")
     merchants(spark, cells, "A01001")
-    paths = lb.LabelPaths(str(tmp_path / "out"))
-    writer = lb.LabelBatchWriter(cells, None, paths)
-    writer(order(spark, 1, 1), 0)
-    writer(order(spark, 2, 2), 1)
+    process(spark, cells, tmp_path, (0, order(spark, 1, 1)), (1, order(spark, 2, 2)))
     merchants(spark, cells, "B00000")
-    writer(order(spark, 2, 2), 1)
-    assert {str(c[4]) for c in agree(spark, paths)} == {"2024-03-01"}
+    found = process(spark, cells, tmp_path, (1, order(spark, 2, 2)), (2, order(spark, 3, 3)))
+    assert {str(c[4]) for c in found} == {"2024-03-02"}
+    rejected = st.screened_records(spark, st.OrderPaths(str(tmp_path / "out")), "rejected")
+    assert [r.offset for r in rejected.collect()] == [3]
 
 
 def test_nothing_rejected(spark, tmp_path):

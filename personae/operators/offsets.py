@@ -47,7 +47,10 @@ def unconsumed_messages(messages: DataFrame, saved: DataFrame) -> DataFrame:
 
 def rate_capped_batches(messages: DataFrame, saved: DataFrame,
                         cap: int = RECORDS_PER_PARTITION_BATCH) -> DataFrame:
-    """Micro-batch of every unread record under a per-partition cap.
+    """Split the unread records of an archive into bounded batches for a backfill.
+
+    A backfill that runs one job per ``batch`` reads at most ``cap`` records of
+    each topic partition at a time and can stop and resume between jobs.
 
     The start is the saved position, or the partition's smallest offset
     when none is saved; offsets are contiguous, so record k after the start

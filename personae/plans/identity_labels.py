@@ -190,7 +190,7 @@ def unconsumed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_capped_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Micro-batch of every unread message under the per-partition cap."""
+    """The unread messages split into bounded batches, one backfill job each."""
     return of.rate_capped_batches(read_table(spark, root, "auth_messages"),
                                   read_table(spark, root, "saved_offsets"))
 

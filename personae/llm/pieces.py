@@ -105,7 +105,11 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
                 seen.clear()
         yield out()
 
-    return texts.select("text").mapInArrow(find, "stretch string").groupBy("stretch").agg(F.count("*").alias("seen"))
+    # Dealt by stretch once: counting, the lattice and its fold all run where a
+    # stretch then lies.  A stretch grows into many edges, so its small parts aren't combined.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.select("text").mapInArrow(find, "stretch string").repartition(parts, "stretch")
+            .groupBy("stretch").agg(F.count("*").alias("seen")))
 
 
 def merge(text: str, ids: dict[str, int], score: dict[int, float]) -> list[int]:
@@ -144,18 +148,19 @@ def encode_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["stretch"], batch["seen"], pa.array(found, pa.list_(pa.int32()))],
                                              ["stretch", "seen", "ids"])
 
-    is_long = F.length("stretch") > MASKED
-    long = stretches.where(is_long).select("stretch", "seen").mapInArrow(
-        merge_long, "stretch string, seen long, ids array<int>")
-    return fold_stretches(stretches.where(~is_long), pieces).unionByName(long)
+    folded = staged(fold_stretches(stretches, pieces), "stretches")
+    long = staged(folded.where("ids is null").select("stretch", "seen").mapInArrow(
+        merge_long, "stretch string, seen long, ids array<int>"), "long-stretches")
+    return folded.where("ids is not null").unionByName(long)
 
 
 def fold_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
-    """``encode_stretches`` for those of at most ``MASKED`` characters."""
+    """``encode_stretches`` for those of at most ``MASKED`` characters; longer ones get no ids."""
     table = stretches.sparkSession.createDataFrame(
         [(text, i, -pieces.score[i]) for i, text in pieces.text.items() if len(text) > 1],
         "piece string, id int, rank double")
-    n = F.length("stretch")
+    short = F.length("stretch") <= MASKED
+    n = F.when(short, F.length("stretch")).otherwise(1)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))).alias("start")
     sizes = F.explode(F.sequence(F.lit(2), F.greatest(
         F.least(F.lit(pieces.longest), n - F.col("start") + 1), F.lit(2)))).alias("size")
@@ -175,13 +180,13 @@ def fold_stretches(stretches: DataFrame, pieces: Pieces) -> DataFrame:
         f"""aggregate(edges, shiftleft(2L, length(stretch)) - 1, (mask, e) ->
             if((shiftright(mask, e.i) & shiftright(mask, e.j) & 1) = 1 and bit_count(mask & {inside}) = 1,
                mask & ~{inside}, mask))""")
-    return lattice.withColumn("mask", merged).select("stretch", "seen", F.expr(
+    return lattice.withColumn("mask", merged).select("stretch", "seen", F.when(short, F.expr(
         f"""transform(array_sort(concat(
               transform(filter(edges, e ->
                 (shiftright(mask, e.i) & shiftright(mask, e.j) & 1) = 1 and (mask & {inside}) = 0),
                 e -> struct(e.i as i, e.id as id)),
               transform(filter(sequence(0, length(stretch) - 1), i -> (shiftright(mask, i) & 3) = 3),
-                i -> struct(i as i, -1 - ascii(substring(stretch, i + 1, 1)) as id)))), e -> e.id)""").alias("ids"))
+                i -> struct(i as i, -1 - ascii(substring(stretch, i + 1, 1)) as id)))), e -> e.id)""")).alias("ids"))
 
 
 class Codes:
@@ -252,7 +257,7 @@ def encode_documents(docs: DataFrame, model_file: str, broadcast_stretches: int
     """
     pieces = Pieces(model_file)
     spark = docs.sparkSession
-    table = staged(encode_stretches(staged(distinct_stretches(docs, pieces), "distinct-stretches"), pieces), "stretches")
+    table = encode_stretches(distinct_stretches(docs, pieces), pieces)
     complete = table.count() <= broadcast_stretches
     top = table if complete else table.orderBy(F.desc("seen"), "stretch").limit(broadcast_stretches)
     codes = spark.sparkContext.broadcast(Codes(top.select(F.xxhash64("stretch").alias("key"), "ids").toArrow(), pieces))

@@ -39,6 +39,20 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
+def sampled(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows of ``docs`` picked by a hash of ``doc_id``, or all if there are no more.
+
+    The share to take follows from the number of rows, so each task picks on
+    its own and nothing but the picked rows moves.
+    """
+    return docs.where(draw(F.col("doc_id")) * F.lit(float(max(docs.count(), 1))) < float(size))
+
+
+def draw(key: Column) -> Column:
+    """A number in [0, 1) fixed by ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 52)) / float(1 << 52)
+
+
 def ranked(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Rows with their gapless position ``rank`` (from 0) in the order of ``order``.
 

@@ -7,17 +7,16 @@ and others, trained on two languages of one family each, decide between those.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personae.llm.common import documents, slices, utf8
+from personae.llm.common import documents, draw, slices, utf8
 
 # Language families by ISO 639-1 code; a code not listed is a family of its own.
 FAMILIES = {
@@ -33,7 +32,6 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS = 4096
 DOCS_PER_LANGUAGE = 400
-LETTER = re.compile(r"[^\W\d_]")
 # Bytes that are no letters count as one space; the rest of ASCII is lower-cased.
 FOLD = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in
                  (b if b >= 128 else ord(chr(b).lower()) for b in range(256))], np.uint32)
@@ -70,15 +68,13 @@ def duels(languages: list[str]) -> list[tuple[str, str, str]]:
 def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tuple[list[str], dict]:
     """Languages and machines from ``doc_id``, ``text`` and ``lang``.
 
-    Takes at most ``docs_per_language`` whole texts of each language, picked
-    by a hash of the id.  Each machine is fitted in a task of its own.
+    Takes about ``docs_per_language`` whole texts of each language, picked by
+    a hash of the id: the number of its documents gives the share to take.
+    Each machine is fitted in a task of its own.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    turn = Window.partitionBy("lang").orderBy("pick", "doc_id")
-    picked = (known.select("doc_id", "lang", F.xxhash64("doc_id").alias("pick"))
-              .withColumn("turn", F.row_number().over(turn))
-              .where(F.col("turn") <= docs_per_language).select("doc_id", "lang").distinct())
-    languages = sorted(r.lang for r in picked.select("lang").distinct().collect())
+    shares = {r["lang"]: docs_per_language / r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(shares)
     fights = duels(languages)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +94,9 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> tuple[
     if not sides:
         return languages, {}
     roles = docs.sparkSession.createDataFrame(sides, "duel int, lang string, side int")
-    found = (known.select("doc_id", "text", "lang").join(picked, ["doc_id", "lang"], "left_semi")
+    # One row per language.
+    taken = F.broadcast(docs.sparkSession.createDataFrame(list(shares.items()), "lang string, share double"))
+    found = (known.join(taken, "lang").where(draw(F.col("doc_id")) < F.col("share"))
              .select("lang", "text").mapInArrow(describe, "lang string, x binary")
              .join(F.broadcast(roles), "lang").groupBy("duel").applyInPandas(fit, "duel int, w binary").collect())
     return languages, {fights[r.duel]: np.frombuffer(bytes(r.w)) for r in found}
@@ -118,7 +116,7 @@ def predict_language(docs: DataFrame, languages: list[str], machines: dict) -> D
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs`` (doc_id, text).
 
     ``und`` with score 0 where the text is null or has no letter, and
-    everywhere if nothing was learned.
+    everywhere if nothing was learned.  An empty table gives an empty result.
     """
     pairs, families = list(machines), {}
     for x in languages:
@@ -127,7 +125,7 @@ def predict_language(docs: DataFrame, languages: list[str], machines: dict) -> D
     names = sorted(families)
 
     def name(text: bytes) -> tuple[str, float]:
-        if not languages or not LETTER.search(text.decode()):
+        if not languages or not any(map(str.isalpha, text.decode())):
             return "und", 0.0
         margins = dict(zip(pairs, features(text) @ weights[:-1] + weights[-1], strict=True))
         family, sure = _winner("family", names, margins)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from personae.llm.common import documents, slices, utf8
+from personae.llm.common import documents, sampled, slices, utf8
 
 SAMPLE_ROWS = 400
 WINDOW = 5
@@ -81,7 +81,7 @@ BASE_RULES = ("too few words", "repeated passages")
 
 
 def rule_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rules by share of texts rejected per second, from at most ``sample_rows`` texts."""
+    """Rules by share of texts rejected per second, from about ``sample_rows`` texts."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -92,7 +92,7 @@ def rule_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
                 yield pa.RecordBatch.from_pydict(
                     {"rule": [name], "rejected": [n], "seconds": [time.perf_counter() - start]})
 
-    sample = docs.orderBy(F.xxhash64("doc_id")).select("text").limit(sample_rows)
+    sample = sampled(docs, sample_rows).select("text")
     cost = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in
             sample.mapInArrow(measure, "rule string, rejected long, seconds double")
             .groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds"))
@@ -108,6 +108,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns.
 
     Needs ``doc_id`` and ``text``; a null text has no words and is rejected.
+    An empty table gives an empty result.
     """
     order = rule_order(docs)
 

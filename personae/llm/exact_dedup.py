@@ -26,8 +26,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     table gives an empty result.
 
     Digests are taken while the text is scanned and only they are shuffled.
-    Each refinement joins on aggregated keys, so a text that a third of the
-    rows share is combined before the shuffle and split in the join.
+    Each refinement joins on aggregated keys that were written first, so that
+    Spark can split the join where a third of the rows share a key.
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " ")
     keys = staged(
@@ -38,12 +38,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                 F.monotonically_increasing_id().alias("row")), "exact-keys")
     left = keys
     for level in (["length"], ["length", "prefix"]):
-        shared = left.groupBy(*level).count().where("count > 1").drop("count")
+        shared = staged(left.groupBy(*level).count().where("count > 1").drop("count"), "exact-shared")
         left = left.join(shared, level, "left_semi")
-    groups = (left.groupBy("text_sha256")
-              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),
-                   F.count("*").alias("size"))
-              .where("size > 1"))
+    groups = staged(left.groupBy("text_sha256")
+                    .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"),
+                         F.count("*").alias("size"))
+                    .where("size > 1"), "exact-groups")
     return (keys.join(groups, "text_sha256", "left")
             .select("doc_id",
                     F.when(F.col("size").isNull(), F.col("doc_id"))

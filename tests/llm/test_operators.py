@@ -262,3 +262,30 @@ def test_pipeline_stages_keep_columns(spark, docs, empty):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             stage_docs = stage(spark, stage_docs, "")
             assert stage_docs.columns == start.columns
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(i, t, "en" if i % 2 else "de") for i, t in enumerate(
+        ["½ ²", "12 + 3", "٣", None, "Ωmega", "the house", "das Haus", "the", "der"])], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.predict_language(docs, *language_id.train(docs)).collect()}
+    assert [found[i] == "und" for i in range(9)] == [True] * 4 + [False] * 5
+
+
+def test_joins_of_exact_dedup_can_be_split(spark):
+    """A text that most rows share: with low thresholds Spark splits every join on its key."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.shuffle.partitions": "20",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        texts = ["shared by most"] * 20_000 + [f"text {i % 500}" for i in range(2000)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(20)
+        found = exact_dedup.exact_duplicates(docs)
+        assert found.where("kept").count() == 501
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

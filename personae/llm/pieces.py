@@ -105,11 +105,10 @@ def distinct_stretches(texts: DataFrame, pieces: Pieces) -> DataFrame:
                 seen.clear()
         yield out()
 
-    # Dealt by stretch once: counting, the lattice and its fold all run where a
-    # stretch then lies.  A stretch grows into many edges, so its small parts aren't combined.
+    # A stretch grows into many edges where it then lies, so small parts aren't combined.
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (texts.select("text").mapInArrow(find, "stretch string").repartition(parts, "stretch")
-            .groupBy("stretch").agg(F.count("*").alias("seen")))
+    return (texts.select("text").mapInArrow(find, "stretch string").groupBy("stretch")
+            .agg(F.count("*").alias("seen")).repartition(parts, "stretch"))
 
 
 def merge(text: str, ids: dict[str, int], score: dict[int, float]) -> list[int]:

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from personae.plans import first_visit, identity_labels, profile_export, tag_weighting
+from personae.plans import first_visit, identity_labels, insights, profile_export, tag_weighting
 from tests.rows import diff, duckdb_rows, spark_rows
 
-MODULES = (tag_weighting, first_visit, profile_export, identity_labels)
+MODULES = (tag_weighting, first_visit, profile_export, identity_labels, insights)
 
 
 def _pairs():

@@ -21,6 +21,7 @@ WINDOW = 32
 LANES = 128
 RATE = 0.1
 LEVELS = 4
+KEPT_BYTES = 31 << 20
 
 
 class Shape(NamedTuple):
@@ -99,28 +100,35 @@ def lanes(texts: list[np.ndarray], width: int = LANES) -> tuple[np.ndarray, np.n
 
 def _softmax_step(x: np.ndarray, weights: np.ndarray, target: np.ndarray,
                   grads: np.ndarray | None, prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probabilities of the targets, and the gradient for ``x`` when training."""
-    scores = x @ weights[:-1] + weights[-1]
+    """Log-probabilities of the targets, and the gradient for ``x`` when training.
+
+    ``x`` has a column for each target; its last row is all ones, for the biases.
+    """
+    scores = weights.T @ x
     if prior is not None:
         scores += prior
-    scores -= scores.max(axis=1, keepdims=True)
-    rows = np.arange(len(x))
-    picked = scores[rows, target]
+    scores -= scores.max(axis=0)
+    columns = np.arange(len(target))
+    picked = scores[target, columns]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=1)
+    total = scores.sum(axis=0)
     if grads is None:
         return picked - np.log(total), None
-    scores /= total[:, None]
-    scores[rows, target] -= 1
-    grads[:-1] += x.T @ scores
-    grads[-1] += scores.sum(axis=0)
-    return picked - np.log(total), scores @ weights[:-1].T
+    scores /= total
+    scores[target, columns] -= 1
+    grads += x @ scores.T
+    return picked - np.log(total), weights[:-1] @ scores
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of keys from 0 on; numpy sorts short integers many times faster."""
+    return np.argsort(keys.astype(np.min_scalar_type(int(keys.max(initial=0)))), kind="stable")
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row of ``total``; rows may repeat."""
     if len(rows):
-        order = np.argsort(rows, kind="stable")
+        order = _order(rows)
         starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
         total[rows[order][starts]] += np.add.reduceat(values[order], starts, axis=0)
 
@@ -144,70 +152,76 @@ def run_window(shape: Shape, tree: list[np.ndarray], p: dict, g: dict | None, st
     places[leaves] = upper + shape.words + 1
     inputs = p["inputs"][places]
     inputs[leaves] += p["inputs"][lower]
-    inputs = inputs.reshape(steps, width, -1)
-    keep = (~fresh).astype(np.float32)[..., None]
-    old, new, n, a = (np.empty((steps, width, STATE), np.float32) for _ in range(4))
-    gates = np.empty((steps, width, 2 * STATE), np.float32)
-    z, r = gates[..., :STATE], gates[..., STATE:]
+    # Lanes come last from here on, so that each operation runs along them.
+    inputs = np.ascontiguousarray(inputs.reshape(steps, width, -1).transpose(0, 2, 1))
+    keep = (~fresh).astype(np.float32)
+    old, new, n, a = (np.empty((steps, STATE, width), np.float32) for _ in range(4))
+    gates = np.empty((steps, 2 * STATE, width), np.float32)
+    z, r = gates[:, :STATE], gates[:, STATE:]
     for t in range(steps):
         np.multiply(state, keep[t], out=old[t])
-        into = old[t] @ p["recurrent"]
+        into = p["recurrent"].T @ old[t]
         # A sigmoid, as a hyperbolic tangent.
-        np.add(inputs[t, :, :2 * STATE], into[:, :2 * STATE], out=gates[t])
+        np.add(inputs[t, :2 * STATE], into[:2 * STATE], out=gates[t])
         gates[t] *= 0.5
         np.tanh(gates[t], out=gates[t])
         gates[t] *= 0.5
         gates[t] += 0.5
-        a[t] = into[:, 2 * STATE:]
-        np.tanh(inputs[t, :, 2 * STATE:] + r[t] * a[t], out=n[t])
+        a[t] = into[2 * STATE:]
+        np.tanh(inputs[t, 2 * STATE:] + r[t] * a[t], out=n[t])
         state = new[t]
         np.subtract(old[t], n[t], out=state)
         state *= z[t]
         state += n[t]
+    # Words of one class stand together.
     at = np.flatnonzero(live.ravel())
-    hidden, target = new.reshape(-1, STATE)[at], words.ravel()[at]
+    target = words.ravel()[at]
     label = np.where(target < shape.words, np.searchsorted(shape.firsts, target, side="right"), 0)
+    order = _order(label)
+    at, target, label = at[order], target[order], label[order]
+    hidden = np.ones((STATE + 1, len(at)), np.float32)
+    hidden[:-1] = new.transpose(1, 0, 2).reshape(STATE, -1)[:, at]
     logp, back = _softmax_step(hidden, p["classes"], label, g and g["classes"])
-    order = np.argsort(label, kind="stable")
-    bounds = np.searchsorted(label[order], np.arange(len(shape.firsts) + 2))
+    bounds = np.searchsorted(label, np.arange(len(shape.firsts) + 2))
     for c, (first, last) in enumerate(zip(shape.firsts, (*shape.firsts[1:], shape.words), strict=True), 1):
-        rows = order[bounds[c]:bounds[c + 1]]
-        if len(rows) and last - first > 1:
-            more, dx = _softmax_step(hidden[rows], p["outputs"][:, first:last], target[rows] - first,
+        rows = slice(bounds[c], bounds[c + 1])
+        if rows.start < rows.stop and last - first > 1:
+            more, dx = _softmax_step(hidden[:, rows], p["outputs"][:, first:last], target[rows] - first,
                                      g and g["outputs"][:, first:last])
             logp[rows] += more
             if g is not None:
-                back[rows] += dx
-    rows = order[:bounds[1]]
-    if len(rows) and shape.branches > 1:
-        x, leaf = hidden[rows], target[rows] - shape.words
+                back[:, rows] += dx
+    rows = slice(0, bounds[1])
+    if rows.stop and shape.branches > 1:
+        leaf = target[rows] - shape.words
         for level, prior in enumerate(tree):
             node, digit = np.divmod(leaf // shape.branches ** (LEVELS - 1 - level), shape.branches)
-            more, dx = _softmax_step(x, p["levels"][level], digit, g and g["levels"][level], prior[node])
+            more, dx = _softmax_step(hidden[:, rows], p["levels"][level], digit, g and g["levels"][level],
+                                     prior[node].T)
             logp[rows] += more
             if g is not None:
-                back[rows] += dx
+                back[:, rows] += dx
     out = np.zeros(steps * width, np.float32)
     out[at] = logp
     if g is not None:
-        dnew = np.zeros((steps * width, STATE), np.float32)
-        dnew[at] = back
-        dnew = dnew.reshape(steps, width, STATE)
+        dnew = np.zeros((STATE, steps * width), np.float32)
+        dnew[:, at] = back
+        dnew = dnew.reshape(STATE, steps, width)
         to_n, to_z, to_r = (1 - z) * (1 - n * n), (old - n) * z * (1 - z), a * r * (1 - r)
         dinputs, dinto = np.empty_like(inputs), np.empty_like(inputs)
-        dh = np.zeros((width, STATE), np.float32)
+        dh = np.zeros((STATE, width), np.float32)
         for t in reversed(range(steps)):
-            d = dnew[t] + dh
-            dn = np.multiply(d, to_n[t], out=dinputs[t, :, 2 * STATE:])
-            np.multiply(d, to_z[t], out=dinto[t, :, :STATE])
-            np.multiply(dn, to_r[t], out=dinto[t, :, STATE:2 * STATE])
-            np.multiply(dn, r[t], out=dinto[t, :, 2 * STATE:])
+            d = dnew[:, t] + dh
+            dn = np.multiply(d, to_n[t], out=dinputs[t, 2 * STATE:])
+            np.multiply(d, to_z[t], out=dinto[t, :STATE])
+            np.multiply(dn, to_r[t], out=dinto[t, STATE:2 * STATE])
+            np.multiply(dn, r[t], out=dinto[t, 2 * STATE:])
             d *= z[t]
-            d += dinto[t] @ p["recurrent"].T
+            d += p["recurrent"] @ dinto[t]
             dh = np.multiply(d, keep[t], out=d)
-        dinputs[..., :2 * STATE] = dinto[..., :2 * STATE]
-        g["recurrent"] += old.reshape(-1, STATE).T @ dinto.reshape(-1, 3 * STATE)
-        dinputs = dinputs.reshape(-1, 3 * STATE)
+        dinputs[:, :2 * STATE] = dinto[:, :2 * STATE]
+        g["recurrent"] += (old @ dinto.transpose(0, 2, 1)).sum(axis=0)
+        dinputs = dinputs.transpose(0, 2, 1).reshape(-1, 3 * STATE)
         _add_rows(g["inputs"], places, dinputs)
         _add_rows(g["inputs"], lower, dinputs[leaves])
     return out.reshape(steps, width), state
@@ -223,14 +237,17 @@ def run_texts(shape: Shape, tree: list[np.ndarray], flat: np.ndarray, texts: lis
     found = np.zeros(len(texts))
     if not texts:
         return found
+    # The allocator keeps freed memory up to twice the largest block it has
+    # seen freed.  Without this one it would return and fetch every window's arrays.
+    np.empty(KEPT_BYTES, np.uint8)
     words, owner, active = lanes(texts)
     fresh = np.diff(owner, axis=0, prepend=np.full((1, owner.shape[1]), -1)) != 0
     before = np.where(fresh, -1, np.vstack([words[:1], words[:-1]]))
-    p, state = unpack(shape, flat), np.zeros((words.shape[1], STATE), np.float32)
+    p, state = unpack(shape, flat), np.zeros((STATE, words.shape[1]), np.float32)
     for start in range(0, len(words), WINDOW):
         part, width = slice(start, start + WINDOW), int(active[start])
         grads = None if squares is None else np.zeros_like(flat)
-        logp, state = run_window(shape, tree, p, None if grads is None else unpack(shape, grads), state[:width],
+        logp, state = run_window(shape, tree, p, None if grads is None else unpack(shape, grads), state[:, :width],
                                  before[part, :width], words[part, :width], fresh[part, :width],
                                  owner[part, :width] >= 0)
         live = owner[part, :width]

@@ -12,7 +12,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from personae.operators import audience, funnel, groups, related, segments
+from personae.operators import audience, funnel, groups, related, segments, trends, visitors
 from personae.plans.identity_labels import catch_up_labels
 from personae.sinks import tables as sinks
 from personae.streaming.source import MESSAGE_SCHEMA
@@ -244,3 +244,41 @@ def test_catch_up_without_messages_labels_the_stored_orders(spark, tmp_path, arc
     none = spark.createDataFrame([], MESSAGE_SCHEMA)
     found = counts(catch_up_labels(none, **archive, location=str(tmp_path)))
     assert found == {("ann", "2024-02-01"): ("1", "0", "1"), ("bob", "2024-02-02"): ("1", "1", "1")}
+
+
+def test_visitor_profiles(spark):
+    """Made-up visitors, each known to other tables."""
+    clicks = spark.createDataFrame(
+        [("a", "2024-01-01", "10:00:00"), ("a", "2024-01-02", "24:00:00"), ("a", "2024-01-01", "09:59:59"),
+         ("b", "bad", None), ("", "2024-01-01", "10:00:00"), (None, None, None)], "cookie string, data_date string, time string")
+    visits = spark.createDataFrame([("a",), ("c",), ("c",)], "cookie string")
+    outcomes = spark.createDataFrame([("a", "checkout", "success"), ("d", "checkout", None)], "id string, event string, result string")
+    profiles = spark.createDataFrame(
+        [("a", "2024-01-01", {"old": "1"}), ("a", "2024-01-02", {"x": "9", "y": "1"}), ("a", "2024-01-02", {"x": "10", "z": None}),
+         ("e", "2024-01-01", None), (None, "2024-01-03", {"x": "1"})], "cookieid string, data_date string, tagsmap map<string,string>")
+    updates = spark.createDataFrame([("a", "y", "5", 1), ("a", "y", None, 2), ("f", "n", "", 3), ("g", None, "1", 4)],
+                                    "id string, tag string, weight string, seq long")
+    got = {tuple(r)[0]: tuple(r)[1:] for r in visitors.visitor_profiles(clicks, visits, outcomes, profiles, updates).collect()}
+    none = (0, None, 0, False, {})
+    assert got == {
+        "a": (3, dt.datetime(2024, 1, 1, 10), 1, True, {"x": "9", "y": None, "z": None}),
+        "b": (1, None, 0, False, {}), "c": (0, None, 2, False, {}), "d": none, "e": none,
+        "f": (0, None, 0, False, {"n": ""}), "g": none}
+
+
+def test_monthly_retention(spark):
+    days = [(1, "2023-12-31"), (1, "2024-02-01"), (1, "2024-02-01"), (2, "2023-12-01"), (3, "2024-01-31"), (None, "2024-03-01")]
+    behavior = spark.createDataFrame(days, "user_id long, date_id string").selectExpr("user_id", "date(date_id) as date_id")
+    december, january = dt.date(2023, 12, 1), dt.date(2024, 1, 1)
+    assert sorted(map(tuple, trends.monthly_retention(behavior).collect())) == [
+        (december, 0, 2, 2, 1.0), (december, 1, 2, 0, 0.0), (december, 2, 2, 1, 0.5), (january, 0, 1, 1, 1.0), (january, 1, 1, 0, 0.0)]
+    assert trends.monthly_retention(behavior.where("false")).count() == 0
+
+
+def test_tag_coverage_changes(spark):
+    rows = [("a", "d1", {"x": "1"}), ("a", "d1", {"x": None, "y": "1"}), ("b", "d1", None), ("a", "d3", {"x": "1"}),
+            ("b", "d3", {"x": "1"}), ("b", "d4", {}), (None, "d2", {"x": "1"})]
+    profiles = spark.createDataFrame(rows, "cookieid string, data_date string, tagsmap map<string,string>")
+    assert sorted(map(tuple, trends.tag_coverage_changes(profiles).collect())) == [
+        ("d1", "x", 1, 0.5, None), ("d1", "y", 1, 0.5, None), ("d3", "x", 2, 1.0, 0.5), ("d3", "y", 0, 0.0, 0.5), ("d4", "x", 0, 0.0, 1.0)]
+    assert trends.tag_coverage_changes(profiles.where("false")).count() == 0

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from personae.operators import audience, funnel, groups, related, segments, trends, visitors
+from personae.operators import audience, funnel, groups, outcomes, related, segments, trends, visitors
 from personae.operators.messages import merchant_allowlist
-from personae.operators.outcomes import conversion_flag
 from personae.operators.spend import priced_orders
 from personae.plans.first_visit import CONVERSION_FLAG_SQL
 from personae.plans.identity_labels import ORDER_STATE_MERGE_SQL, order_state_merge
@@ -33,7 +32,7 @@ def related_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_tag_index(spark: SparkSession, root: str) -> DataFrame:
     """Profile tags over- or under-represented among visitors who checked out."""
-    converted = conversion_flag(read_table(spark, root, "visit_outcomes")).where("converted")
+    converted = outcomes.conversion_flag(read_table(spark, root, "visit_outcomes")).where("converted")
     return audience.audience_tag_index(read_table(spark, root, "profile_tags"), converted)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from personae.operators import messages as mg
@@ -18,6 +18,11 @@ def decode_priced(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, MESSAGE_COLUMNS, PRICED_FIELDS)
 
 
+def plain_amount(text: Column) -> Column:
+    """The amount as an exact number, or NULL if it is missing or not a plain amount."""
+    return F.when(text.rlike(AMOUNT_PATTERN), text).cast(AMOUNT_TYPE)
+
+
 def latest_priced(accepted: DataFrame) -> DataFrame:
     """Latest version of every order among accepted records with their ``amount`` text.
 
@@ -29,10 +34,9 @@ def latest_priced(accepted: DataFrame) -> DataFrame:
     latest = accepted.groupBy("order_id").agg(
         F.max_by(F.struct("identity", "device", "merchant", "amount"), version).alias("r"),
         F.max(version).alias("version"))
-    amount = F.col("r.amount")
     return latest.select("order_id", "r.identity", "r.device", "r.merchant",
                          F.to_date("version.timestamp").alias("day"),
-                         F.when(amount.rlike(AMOUNT_PATTERN), amount).cast(AMOUNT_TYPE).alias("amount"), "version")
+                         plain_amount(F.col("r.amount")).alias("amount"), "version")
 
 
 def priced_orders(messages: DataFrame, allowlist: DataFrame) -> DataFrame:

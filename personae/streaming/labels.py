@@ -4,17 +4,18 @@ Builds on the order changes of ``personae.streaming.orders`` with two more
 queries:
 
 1. **count**: Spark's keyed state holds how many orders of an identity and day
-   use each device and merchant.  Only the first use and the end of the last
-   one are handed on, as signed rows;
+   use each device and merchant, many of these to a state entry.  Only the
+   first use and the end of the last one are handed on, as signed rows;
 2. **publish**: their sums are the distinct counts, and each batch publishes
    the label cells that it changed.
 
 No batch reads or writes whole days, and an identity with very many devices is
-spread over as many keys.
+spread over all state entries.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,23 +25,39 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from personae.operators import orders as od
-from personae.streaming.orders import CHANGES, LIVE, OrderPaths, accept, begin, read_folder, run, track
+from personae.streaming.orders import (
+    CHANGES,
+    LIVE,
+    SHARED,
+    OrderPaths,
+    accept,
+    begin,
+    by_share,
+    held_rows,
+    hold_rows,
+    read_folder,
+    run,
+    track,
+)
 
 USE = ("identity", "day", "metric", "value")
 STEPS = "identity string, day string, metric string, value string, step int"
 PUBLISHED = f"identity string, day string, {', '.join(f'{m} bigint' for m in od.METRICS)}, batch bigint"
 
 
-def _first_and_last_use(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """1 when a value comes into use, -1 when its last use ends."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(int(frame["sign"].sum()) for frame in frames)
-    if after:
-        state.update((after,))
-    elif state.exists:
-        state.remove()
-    if (after > 0) != (before > 0):
-        yield pd.DataFrame([(*key, 1 if after > 0 else -1)], columns=[*USE, "step"])
+def _first_and_last_use(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """1 for every value that comes into use, -1 for every one whose last use ends."""
+    uses = Counter({tuple(use): n for *use, n in held_rows(state)})
+    before = {}
+    for frame in frames:
+        for *use, sign in frame[[*USE, "sign"]].astype(object).to_numpy().tolist():
+            use = tuple(use)
+            before.setdefault(use, uses[use])
+            uses[use] += sign
+    hold_rows(state, [[*use, n] for use, n in uses.items() if n])
+    steps = [(*use, 1 if uses[use] > 0 else -1) for use, n in before.items() if (uses[use] > 0) != (n > 0)]
+    if steps:
+        yield pd.DataFrame(steps, columns=[*USE, "step"])
 
 
 def count(spark: SparkSession, paths: OrderPaths, trigger: dict, files_per_trigger: int | None = None) -> StreamingQuery:
@@ -49,8 +66,8 @@ def count(spark: SparkSession, paths: OrderPaths, trigger: dict, files_per_trigg
     values = F.array(*[F.struct(F.lit(metric).alias("metric"), F.col(c).alias("value")) for metric, c in zip(
         od.METRICS, ("order_id", "device", "merchant"), strict=True)])
     uses = changes.select("identity", "day", "sign", F.inline(values)).where("value is not null")
-    steps = uses.groupBy(*USE).applyInPandasWithState(
-        _first_and_last_use, STEPS, "uses long", "append", GroupStateTimeout.NoTimeout)
+    steps = by_share(uses, *USE).applyInPandasWithState(
+        _first_and_last_use, STEPS, SHARED, "append", GroupStateTimeout.NoTimeout)
     return (steps.writeStream.format("parquet").option("path", paths.at("count_changes"))
             .option("checkpointLocation", paths.checkpoint("count")).trigger(**trigger).start())
 

@@ -7,7 +7,8 @@ Two streaming queries, the second fed by the first through a folder:
    read so far are noted, and the accepted orders are handed on;
 2. **track**: Spark's keyed state holds the latest version of each order.  A
    newer version takes the old one back and adds itself, as two signed rows;
-   an older or repeated one does nothing.
+   an older or repeated one does nothing.  Orders share state entries by the
+   hash of their id, since a call per order costs far more than its work.
 
 Whatever is counted per identity, day or merchant follows by summing the
 signed rows.  State lives in the checkpoints, and a batch writes only what
@@ -18,30 +19,37 @@ restarts leave the result the same.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from personae.operators.messages import RECORD_COLUMNS, merchant_allowlist, screen_messages
 from personae.operators.offsets import offset_ledger
 from personae.operators.orders import NO_DEVICE
-from personae.operators.spend import decode_priced, latest_priced
+from personae.operators.spend import decode_priced, plain_amount
 
 LIVE = {"processingTime": "10 seconds"}
 ACCEPT, REJECT = "accepted", "rejected"
 
 # The version comes first, so that rows compare by it.
 VERSION = ("at", "topic", "partition", "offset")
-ORDER = ("at long, topic string, partition int, offset long, identity string, device string, merchant string, "
-         "day string, amount string")
-ACCEPTED = f"order_id string, {ORDER}"
+ACCEPTED = ("order_id string, at long, topic string, partition int, offset long, identity string, device string, "
+            "merchant string, day string, amount string")
 CHANGES = f"{ACCEPTED}, sign int"
+COLUMNS = [c.split()[0] for c in CHANGES.split(", ")]
+SCREENED = ("topic string, partition int, offset long, timestamp timestamp_ntz, order_id string, identity string, "
+            "merchant string, device string, amount string, verdict string")
+# State entries that keys are spread over.  Checkpoints depend on it.
+SHARES = 1 << 15
+SHARED = "held string"
 # The time of rows that were stored before the first message.
 STORED = -(1 << 62)
 
@@ -100,46 +108,84 @@ def begin(spark: SparkSession, paths: OrderPaths, stored: DataFrame | None = Non
 
 
 def accept_batch(batch: DataFrame, batch_id: int, merchant_cells_path: str, paths: OrderPaths) -> None:
-    """Screen one micro-batch and hand on its accepted orders.
+    """Screen one micro-batch of messages and hand on its accepted orders."""
+    _accept_decoded(decode_priced(batch), batch_id, merchant_cells_path, paths)
+
+
+def _accept_decoded(decoded: DataFrame, batch_id: int, merchant_cells_path: str, paths: OrderPaths,
+                    cells: StructType | None = None) -> None:
+    """Screen one decoded micro-batch; ``cells`` is the merchant table's schema, if known.
 
     Once the read positions are noted the verdicts are final: a batch that is
     repeated after a failure takes them over, whatever became of the merchant
     table since, and hands its orders on again.
     """
-    spark = batch.sparkSession
+    spark = decoded.sparkSession
     screened, ledger = paths.batch("screened", batch_id), paths.batch("offset_ledger", batch_id)
-    allowed = merchant_allowlist(spark.read.parquet(merchant_cells_path))
-    rows = screen_messages(decode_priced(batch), allowed, keep=["amount"])
-    rows = rows.withColumn("verdict", F.when(F.col("reason").isNull(), ACCEPT).otherwise(REJECT))
-    if not _exists(spark, ledger):
-        rows.write.mode("overwrite").partitionBy("verdict").parquet(screened)
-        offset_ledger(batch).write.mode("overwrite").parquet(ledger)
     # With the schema given, a batch without rows is no error.
-    final = spark.read.schema(rows.schema).parquet(screened).where(F.col("verdict") == ACCEPT)
+    written = spark.read.schema(SCREENED).parquet
+    if not _exists(spark, ledger):
+        reader = spark.read.schema(cells) if cells else spark.read
+        rows = screen_messages(decoded, merchant_allowlist(reader.parquet(merchant_cells_path)), keep=["amount"])
+        verdict = F.when(F.col("reason").isNull(), ACCEPT).otherwise(REJECT)
+        rows.withColumn("verdict", verdict).hint("rebalance", "verdict").write.mode("overwrite").partitionBy(
+            "verdict").parquet(screened)
+        offset_ledger(written(screened)).write.mode("overwrite").parquet(ledger)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    latest_priced(final).select(
-        "order_id", F.timestamp_diff("MICROSECOND", epoch, "version.timestamp").alias("at"), "version.topic",
-        "version.partition", "version.offset", "identity", "device", "merchant",
-        F.col("day").cast("string").alias("day"), F.col("amount").cast("string").alias("amount")
+    written(screened).where(F.col("verdict") == ACCEPT).select(
+        "order_id", F.timestamp_diff("MICROSECOND", epoch, "timestamp").alias("at"), "topic", "partition", "offset",
+        "identity", "device", "merchant", F.to_date("timestamp").cast("string").alias("day"),
+        plain_amount(F.col("amount")).cast("string").alias("amount")
     ).write.mode("append").parquet(paths.accepted)
 
 
 def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, trigger: dict) -> StreamingQuery:
-    """Screen the message stream batch by batch."""
-    return (messages.writeStream
-            .foreachBatch(lambda batch, batch_id: accept_batch(batch, batch_id, merchant_cells_path, paths))
+    """Screen the message stream batch by batch.
+
+    A batch often comes as one small file, so its records are dealt to all
+    cores for decoding.
+    """
+    spark = messages.sparkSession
+    cells = spark.read.parquet(merchant_cells_path).schema
+    decoded = decode_priced(messages.repartition(spark.sparkContext.defaultParallelism))
+    return (decoded.writeStream
+            .foreachBatch(lambda batch, batch_id: _accept_decoded(batch, batch_id, merchant_cells_path, paths, cells))
             .option("checkpointLocation", paths.checkpoint("accept")).trigger(**trigger).start())
 
 
-def _changed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The signed rows by which one order moves to its newest version."""
-    version = lambda row: row[:len(VERSION)]
-    new = max((tuple(row[1:]) for frame in frames for row in frame.astype(object).to_numpy()), key=version)
-    old = tuple(state.get) if state.exists else None
-    if old is None or version(new) > version(old):
-        state.update(new)
-        moves = [(*key, *new, 1)] if old is None else [(*key, *old, -1), (*key, *new, 1)]
-        yield pd.DataFrame(moves, columns=[c.split()[0] for c in CHANGES.split(", ")])
+def by_share(rows: DataFrame, *keys: str) -> GroupedData:
+    """Rows grouped by the state entry that holds their key."""
+    return rows.withColumn("share", F.pmod(F.xxhash64(*keys), F.lit(SHARES))).groupBy("share")
+
+
+def held_rows(state: GroupState) -> list[list]:
+    """The rows of one state entry."""
+    return json.loads(state.get[0]) if state.exists else []
+
+
+def hold_rows(state: GroupState, rows: Sequence[Sequence]) -> None:
+    """Replace the rows of one state entry."""
+    if rows:
+        state.update((json.dumps(rows, ensure_ascii=False, separators=(",", ":")),))
+    elif state.exists:
+        state.remove()
+
+
+def _changed(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The signed rows by which the orders of one state entry move to their newest versions."""
+    version = lambda row: tuple(row[1:1 + len(VERSION)])
+    latest = {row[0]: row for row in held_rows(state)}
+    before = {}
+    for frame in frames:
+        for row in frame[COLUMNS[:-1]].astype(object).to_numpy().tolist():
+            old = latest.get(row[0])
+            if old is None or version(row) > version(old):
+                before.setdefault(row[0], old)
+                latest[row[0]] = row
+    if before:
+        hold_rows(state, list(latest.values()))
+        moves = [[*old, -1] for old in before.values() if old] + [[*latest[order], 1] for order in before]
+        yield pd.DataFrame(moves, columns=COLUMNS)
 
 
 def read_folder(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
@@ -153,8 +199,9 @@ def read_folder(spark: SparkSession, path: str, schema: str, files_per_trigger:
 def track(spark: SparkSession, paths: OrderPaths, trigger: dict,
           files_per_trigger: int | None = None) -> StreamingQuery:
     """Turn accepted orders into signed changes, with the latest version of each order as state."""
-    changes = read_folder(spark, paths.accepted, ACCEPTED, files_per_trigger).groupBy(
-        "order_id").applyInPandasWithState(_changed, CHANGES, ORDER, "append", GroupStateTimeout.NoTimeout)
+    accepted = read_folder(spark, paths.accepted, ACCEPTED, files_per_trigger)
+    changes = by_share(accepted, "order_id").applyInPandasWithState(
+        _changed, CHANGES, SHARED, "append", GroupStateTimeout.NoTimeout)
     return (changes.writeStream.format("parquet").option("path", paths.changes)
             .option("checkpointLocation", paths.checkpoint("track")).trigger(**trigger).start())
 

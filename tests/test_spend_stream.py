@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from personae.streaming import orders as st
 from personae.streaming.orders import latest_orders
 from personae.streaming.source import MESSAGE_SCHEMA
 from personae.streaming.spend import identity_spend, run_spend_stream
@@ -63,3 +64,17 @@ def test_spend_does_not_depend_on_batches(spark, tmp_path, merchants, seed):
     before = spark.read.parquet(paths.changes).count()
     assert {tuple(r) for r in identity_spend(spark, run_spend_stream(stream, merchants, out, NOW)).collect()} == SPEND
     assert spark.read.parquet(paths.changes).count() == before
+
+
+def test_orders_share_state_entries(spark, tmp_path, merchants, monkeypatch):
+    """State entries do not grow in number with the orders, and each order keeps its own latest version."""
+    monkeypatch.setattr(st, "SHARES", 2)
+    paths = st.OrderPaths(str(tmp_path / "out"))
+    st.begin(spark, paths)
+    for batch_id, rows in enumerate((MESSAGES[4:], MESSAGES[:6])):
+        st.accept_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), batch_id, merchants, paths)
+        query = st.track(spark, paths, NOW)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal <= 2
+    assert {r.order_id: r.identity for r in latest_orders(spark, paths).collect()} == {
+        "a": "bob", "b": "ann", "c": "", "d": "bob", "e": "eve", "h": "ann", "i": "ann", "j": "dan"}

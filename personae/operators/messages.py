@@ -65,6 +65,22 @@ def merchant_allowlist(cells: DataFrame,
         .alias("industry_category_code"))
 
 
+def allowlist_for(merchants: DataFrame, cells: DataFrame,
+                  codes: Sequence[str] = ALLOWED_INDUSTRY_CODES) -> DataFrame:
+    """The allowlist as far as it concerns ``merchants``, the merchant ids of a bounded batch.
+
+    The whole dimension is read, but only rows that ever named one of these
+    merchants are grouped, with all their cells, so their latest values are
+    those of the whole dimension.  They are few, so one task groups them.
+    """
+    cells = cells.where((F.col("family") == MERCHANT_FAMILY) & F.col("qualifier").isin(
+        "oid_traderno", "industry_category_code"))
+    named = cells.where(F.col("qualifier") == "oid_traderno").join(
+        F.broadcast(merchants.toDF("value")), "value", "left_semi")
+    concerned = cells.join(F.broadcast(named.select("rowkey")), "rowkey", "left_semi")
+    return merchant_allowlist(concerned.repartition(1), codes)
+
+
 def at_allowed_merchant(records_df: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Semi join on the merchant id.  The allowlist is one row per merchant:
     adaptive execution broadcasts it once its real size is known to be small.

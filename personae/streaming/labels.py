@@ -16,7 +16,8 @@ spread over all state entries.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from personae.streaming.orders import (
     LIVE,
     SHARED,
     OrderPaths,
-    accept,
+    accept_each,
     begin,
     by_share,
     held_rows,
@@ -85,18 +86,19 @@ def publish(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("labels")).trigger(**trigger).start())
 
 
-def run_label_stream(messages: DataFrame, merchant_cells_path: str, stored: DataFrame | None, out_root: str,
-                     trigger: dict = LIVE, files_per_trigger: int | None = None) -> OrderPaths:
-    """Run the label job on a message stream; outputs go below ``out_root``.
+def run_label_stream(messages: DataFrame | Sequence[DataFrame], merchant_cells_path: str,
+                     stored: DataFrame | None, out_root: str, trigger: dict = LIVE,
+                     files_per_trigger: int | None = None) -> OrderPaths:
+    """Run the label job on one message stream or several; outputs go below ``out_root``.
 
     ``stored`` is an order table to begin from.  The job runs until it is
     stopped, or with ``{"availableNow": True}`` until all messages are
     processed; both ways continue from the same checkpoints.
     """
-    spark, paths = messages.sparkSession, OrderPaths(out_root)
+    spark, paths = SparkSession.active(), OrderPaths(out_root)
     begin(spark, paths, stored)
-    run([lambda t: accept(messages, merchant_cells_path, paths, t),
-         *(lambda t, query=query: query(spark, paths, t, files_per_trigger) for query in (track, count, publish))],
+    run([accept_each(messages, merchant_cells_path, paths),
+         *([partial(query, spark, paths, files_per_trigger=files_per_trigger)] for query in (track, count, publish))],
         trigger)
     return paths
 

@@ -22,6 +22,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from personae.operators.messages import RECORD_COLUMNS, merchant_allowlist, screen_messages
+from personae.operators.messages import RECORD_COLUMNS, allowlist_for, confident, screen_messages
 from personae.operators.offsets import offset_ledger
 from personae.operators.orders import NO_DEVICE
 from personae.operators.spend import decode_priced, plain_amount
@@ -50,6 +52,8 @@ SCREENED = ("topic string, partition int, offset long, timestamp timestamp_ntz,
 # State entries that keys are spread over.  Checkpoints depend on it.
 SHARES = 1 << 15
 SHARED = "held string"
+# Batch numbers of one message stream; those of the next one follow.
+STREAM_BATCHES = 1 << 32
 # The time of rows that were stored before the first message.
 STORED = -(1 << 62)
 
@@ -113,34 +117,40 @@ def accept_batch(batch: DataFrame, batch_id: int, merchant_cells_path: str, path
 
 
 def _accept_decoded(decoded: DataFrame, batch_id: int, merchant_cells_path: str, paths: OrderPaths,
-                    cells: StructType | None = None) -> None:
+                    cells: StructType | None = None, stream: int = 0) -> None:
     """Screen one decoded micro-batch; ``cells`` is the merchant table's schema, if known.
 
+    Streams write at the same time, so each has batch numbers and a folder of its own.
+
     Once the read positions are noted the verdicts are final: a batch that is
     repeated after a failure takes them over, whatever became of the merchant
     table since, and hands its orders on again.
     """
-    spark = decoded.sparkSession
-    screened, ledger = paths.batch("screened", batch_id), paths.batch("offset_ledger", batch_id)
+    spark, number = decoded.sparkSession, stream * STREAM_BATCHES + batch_id
+    screened, ledger = paths.batch("screened", number), paths.batch("offset_ledger", number)
     # With the schema given, a batch without rows is no error.
     written = spark.read.schema(SCREENED).parquet
     if not _exists(spark, ledger):
         reader = spark.read.schema(cells) if cells else spark.read
-        rows = screen_messages(decoded, merchant_allowlist(reader.parquet(merchant_cells_path)), keep=["amount"])
+        decoded = decoded.persist()
+        allowed = allowlist_for(confident(decoded).select("merchant"), reader.parquet(merchant_cells_path))
+        rows = screen_messages(decoded, allowed, keep=["amount"])
         verdict = F.when(F.col("reason").isNull(), ACCEPT).otherwise(REJECT)
         rows.withColumn("verdict", verdict).hint("rebalance", "verdict").write.mode("overwrite").partitionBy(
             "verdict").parquet(screened)
+        decoded.unpersist()
         offset_ledger(written(screened)).write.mode("overwrite").parquet(ledger)
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     written(screened).where(F.col("verdict") == ACCEPT).select(
         "order_id", F.timestamp_diff("MICROSECOND", epoch, "timestamp").alias("at"), "topic", "partition", "offset",
         "identity", "device", "merchant", F.to_date("timestamp").cast("string").alias("day"),
         plain_amount(F.col("amount")).cast("string").alias("amount")
-    ).write.mode("append").parquet(paths.accepted)
+    ).write.mode("append").parquet(f"{paths.accepted}/stream={stream}")
 
 
-def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, trigger: dict) -> StreamingQuery:
-    """Screen the message stream batch by batch.
+def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, trigger: dict,
+           stream: int = 0) -> StreamingQuery:
+    """Screen a message stream batch by batch; ``stream`` is its number if there are several.
 
     A batch often comes as one small file, so its records are dealt to all
     cores for decoding.
@@ -149,8 +159,22 @@ def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, tri
     cells = spark.read.parquet(merchant_cells_path).schema
     decoded = decode_priced(messages.repartition(spark.sparkContext.defaultParallelism))
     return (decoded.writeStream
-            .foreachBatch(lambda batch, batch_id: _accept_decoded(batch, batch_id, merchant_cells_path, paths, cells))
-            .option("checkpointLocation", paths.checkpoint("accept")).trigger(**trigger).start())
+            .foreachBatch(lambda batch, batch_id: _accept_decoded(
+                batch, batch_id, merchant_cells_path, paths, cells, stream))
+            .option("checkpointLocation", paths.checkpoint(f"accept-{stream}" if stream else "accept"))
+            .trigger(**trigger).start())
+
+
+def accept_each(messages: DataFrame | Sequence[DataFrame], merchant_cells_path: str,
+                paths: OrderPaths) -> list[Callable[[dict], StreamingQuery]]:
+    """``accept`` for one message stream or several that share the topic's records, as functions of the trigger.
+
+    Small batches leave most cores idle, so a long backlog is read sooner as
+    several streams.  A stream continues from its checkpoint by its place in
+    the list.
+    """
+    streams = [messages] if isinstance(messages, DataFrame) else messages
+    return [partial(accept, one, merchant_cells_path, paths, stream=i) for i, one in enumerate(streams)]
 
 
 def by_share(rows: DataFrame, *keys: str) -> GroupedData:
@@ -189,8 +213,8 @@ def _changed(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def read_folder(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
-    """A stream of the rows that another query writes to ``path``."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the rows that other queries write to ``path`` or folders in it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
@@ -206,21 +230,31 @@ def track(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("track")).trigger(**trigger).start())
 
 
-def run(queries: Sequence[Callable[[dict], StreamingQuery]], trigger: dict) -> None:
-    """Run queries that feed one another, each given as a function of its trigger.
+def run(steps: Sequence[Sequence[Callable[[dict], StreamingQuery]]], trigger: dict) -> None:
+    """Run steps that feed one another, each of queries given as functions of their trigger.
 
-    With ``availableNow`` they run in turn, each over all that the last one
-    wrote, and stop.  Otherwise all run side by side until one ends.
+    With ``availableNow`` the steps run in turn, each over all that the last
+    one wrote, and stop.  Otherwise all run side by side until a query ends.
     """
     if "availableNow" in trigger:
-        for start in queries:
-            start(trigger).awaitTermination()
+        for step in steps:
+            finish([start(trigger) for start in step])
     else:
-        for start in queries:
+        for start in chain.from_iterable(steps):
             start(trigger)
         SparkSession.active().streams.awaitAnyTermination()
 
 
+def finish(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that end by themselves; if one fails, the others stop too."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def tracked_orders(spark: SparkSession, paths: OrderPaths) -> DataFrame:
     """The latest version of every order, stored ones included: the last one added."""
     added = spark.read.schema(CHANGES).parquet(paths.changes).where("sign > 0")

@@ -8,12 +8,15 @@ that it changed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from personae.operators.spend import AMOUNT_TYPE
-from personae.streaming.orders import CHANGES, LIVE, OrderPaths, accept, begin, read_folder, run, track
+from personae.streaming.orders import CHANGES, LIVE, OrderPaths, accept_each, begin, read_folder, run, track
 
 TOTALS = f"identity string, day date, spend {AMOUNT_TYPE}, unpriced bigint, orders bigint, batch bigint"
 
@@ -34,14 +37,13 @@ def total(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("spend")).trigger(**trigger).start())
 
 
-def run_spend_stream(messages: DataFrame, merchant_cells_path: str, out_root: str, trigger: dict = LIVE,
-                     files_per_trigger: int | None = None) -> OrderPaths:
-    """Run the spend job on a message stream; see ``run`` for the triggers."""
-    spark, paths = messages.sparkSession, OrderPaths(out_root)
+def run_spend_stream(messages: DataFrame | Sequence[DataFrame], merchant_cells_path: str, out_root: str,
+                     trigger: dict = LIVE, files_per_trigger: int | None = None) -> OrderPaths:
+    """Run the spend job on one message stream or several; see ``run`` for the triggers."""
+    spark, paths = SparkSession.active(), OrderPaths(out_root)
     begin(spark, paths)
-    run([lambda t: accept(messages, merchant_cells_path, paths, t),
-         lambda t: track(spark, paths, t, files_per_trigger),
-         lambda t: total(spark, paths, t, files_per_trigger)], trigger)
+    run([accept_each(messages, merchant_cells_path, paths),
+         *([partial(query, spark, paths, files_per_trigger=files_per_trigger)] for query in (track, total))], trigger)
     return paths
 
 

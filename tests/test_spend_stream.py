@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from personae.operators.messages import allowlist_for, merchant_allowlist
 from personae.streaming import orders as st
 from personae.streaming.orders import latest_orders
 from personae.streaming.source import MESSAGE_SCHEMA
@@ -66,6 +67,33 @@ def test_spend_does_not_depend_on_batches(spark, tmp_path, merchants, seed):
     assert spark.read.parquet(paths.changes).count() == before
 
 
+def test_several_streams_share_the_messages(spark, tmp_path, merchants):
+    """Streams side by side give what one gives, also when the job is started again with more messages."""
+    folders, out = [str(tmp_path / f"incoming{i}") for i in range(3)], str(tmp_path / "out")
+    for part in (MESSAGES[:8], MESSAGES[8:]):
+        for i, folder in enumerate(folders):
+            spark.createDataFrame(part[i::3], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        streams = [spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder) for folder in folders]
+        paths = run_spend_stream(streams, merchants, out, NOW)
+    assert {tuple(r) for r in identity_spend(spark, paths).collect()} == SPEND
+    assert spark.read.parquet(paths.at("screened")).count() == len(MESSAGES)
+
+
+def test_allowlist_of_a_batch_is_that_of_the_dimension(spark):
+    """Merchant ids that moved to other rows, and codes that changed, count with their latest values."""
+    later = T0 + dt.timedelta(hours=1)
+    values = [("1", "oid_traderno", "m", T0), ("1", "oid_traderno", "n", later), ("1", "industry_category_code", "A01001", T0),
+              ("2", "oid_traderno", "m", T0), ("2", "industry_category_code", "A01001", T0),
+              ("2", "industry_category_code", "B1", later), ("3", "oid_traderno", "o", T0),
+              ("3", "industry_category_code", "A01003", T0), ("4", "oid_traderno", "p", T0),
+              ("4", "industry_category_code", "A01003", T0)]
+    cells = spark.createDataFrame([(key, "info", *rest) for key, *rest in values], CELLS)
+    batch = spark.createDataFrame([("m",), ("n",), ("o",), ("o",), (None,)], "merchant string")
+    known = {r.oid_traderno for r in merchant_allowlist(cells).collect()}
+    assert known == {"n", "o", "p"}
+    assert {r.oid_traderno for r in allowlist_for(batch, cells).collect()} == {"n", "o"}
+
+
 def test_orders_share_state_entries(spark, tmp_path, merchants, monkeypatch):
     """State entries do not grow in number with the orders, and each order keeps its own latest version."""
     monkeypatch.setattr(st, "SHARES", 2)

@@ -97,8 +97,8 @@ def run_label_stream(messages: DataFrame | Sequence[DataFrame], merchant_cells_p
     """
     spark, paths = SparkSession.active(), OrderPaths(out_root)
     begin(spark, paths, stored)
-    run([accept_each(messages, merchant_cells_path, paths),
-         *([partial(query, spark, paths, files_per_trigger=files_per_trigger)] for query in (track, count, publish))],
+    run([partial(accept_each, messages, merchant_cells_path, paths),
+         *(partial(query, spark, paths, files_per_trigger=files_per_trigger) for query in (track, count, publish))],
         trigger)
     return paths
 

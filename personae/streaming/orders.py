@@ -22,8 +22,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -165,16 +163,16 @@ def accept(messages: DataFrame, merchant_cells_path: str, paths: OrderPaths, tri
             .trigger(**trigger).start())
 
 
-def accept_each(messages: DataFrame | Sequence[DataFrame], merchant_cells_path: str,
-                paths: OrderPaths) -> list[Callable[[dict], StreamingQuery]]:
-    """``accept`` for one message stream or several that share the topic's records, as functions of the trigger.
+def accept_each(messages: DataFrame | Sequence[DataFrame], merchant_cells_path: str, paths: OrderPaths,
+                trigger: dict) -> list[StreamingQuery]:
+    """``accept`` for one message stream or several that share the topic's records.
 
     Small batches leave most cores idle, so a long backlog is read sooner as
     several streams.  A stream continues from its checkpoint by its place in
     the list.
     """
     streams = [messages] if isinstance(messages, DataFrame) else messages
-    return [partial(accept, one, merchant_cells_path, paths, stream=i) for i, one in enumerate(streams)]
+    return [accept(one, merchant_cells_path, paths, trigger, i) for i, one in enumerate(streams)]
 
 
 def by_share(rows: DataFrame, *keys: str) -> GroupedData:
@@ -230,17 +228,18 @@ def track(spark: SparkSession, paths: OrderPaths, trigger: dict,
             .option("checkpointLocation", paths.checkpoint("track")).trigger(**trigger).start())
 
 
-def run(steps: Sequence[Sequence[Callable[[dict], StreamingQuery]]], trigger: dict) -> None:
-    """Run steps that feed one another, each of queries given as functions of their trigger.
+def run(steps: Sequence[Callable[[dict], StreamingQuery | list[StreamingQuery]]], trigger: dict) -> None:
+    """Run steps that feed one another, each a function of the trigger that starts one query or several.
 
     With ``availableNow`` the steps run in turn, each over all that the last
     one wrote, and stop.  Otherwise all run side by side until a query ends.
     """
     if "availableNow" in trigger:
-        for step in steps:
-            finish([start(trigger) for start in step])
+        for start in steps:
+            started = start(trigger)
+            finish(started if isinstance(started, list) else [started])
     else:
-        for start in chain.from_iterable(steps):
+        for start in steps:
             start(trigger)
         SparkSession.active().streams.awaitAnyTermination()
 

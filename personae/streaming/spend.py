@@ -42,8 +42,8 @@ def run_spend_stream(messages: DataFrame | Sequence[DataFrame], merchant_cells_p
     """Run the spend job on one message stream or several; see ``run`` for the triggers."""
     spark, paths = SparkSession.active(), OrderPaths(out_root)
     begin(spark, paths)
-    run([accept_each(messages, merchant_cells_path, paths),
-         *([partial(query, spark, paths, files_per_trigger=files_per_trigger)] for query in (track, total))], trigger)
+    run([partial(accept_each, messages, merchant_cells_path, paths),
+         *(partial(query, spark, paths, files_per_trigger=files_per_trigger) for query in (track, total))], trigger)
     return paths
 
 

@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def split_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The ``tokens`` of all texts of a batch in a row, and where each text starts."""
+    # White space after the last word leaves an empty word there, which is the end.
+    ended = [text + b" " if text else END for text in (text.lower().strip() for text in utf8(batch))]
+    words = pc.ascii_split_whitespace(pa.array(ended, pa.large_binary()).view(pa.large_string()))
+    return words.flatten().view(pa.large_binary()), words.offsets.to_numpy()[:-1]
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``count`` over all rows of ``texts``, summed in each task before the shuffle."""
 
@@ -93,7 +102,7 @@ class Vocabulary:
         order = np.argsort(-found[:own], kind="stable")
         words[:own] = [words[i] for i in order]
         found[:own] = found[:own][order]
-        self.number = {w: i for i, w in enumerate(words)}
+        self.known = pa.array(words, pa.large_binary())
         self.log_count = np.append(np.log10(found + 1), 0.0)
         self.own_counts = found[:own] if len(found) else np.ones(1, np.int64)
         self.others = self.tokens - int(found[:own].sum())
@@ -107,15 +116,15 @@ class Vocabulary:
             size + leaf_of(w, self.branches) for w in words[own:]), -1], np.int64)
         self.log_all = float(np.log10(self.tokens + self.distinct + 1))
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: pa.Array | list[bytes]) -> np.ndarray:
         """Number of each word, -1 if it is not among the known ones."""
-        return np.fromiter((self.number.get(w, -1) for w in words), np.int32, len(words))
+        return pc.index_in(pa.lib.asarray(words, pa.large_binary()), self.known).fill_null(-1).to_numpy()
 
-    def model_ids(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
+    def model_ids(self, words: pa.Array | list[bytes], numbers: np.ndarray) -> np.ndarray:
         """What the model calls each of ``words``, whose ``numbers`` are given."""
-        ids = self.model_id[numbers]
-        for i in np.flatnonzero(numbers < 0).tolist():
-            ids[i] = len(self.own_counts) + leaf_of(words[i], self.branches)
+        ids, others = self.model_id[numbers], np.flatnonzero(numbers < 0)
+        rare = pa.lib.asarray(words, pa.large_binary()).take(pa.array(others)).to_pylist()
+        ids[others] = [len(self.own_counts) + leaf_of(w, self.branches) for w in rare]
         return ids
 
 
@@ -142,10 +151,10 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, shape: Shape, known) -
             flat, squares, seen = start.copy(), np.full(len(start), 1e-6, np.float32), 0
             v = known.value
             for batch in slices(batches, 2000):
-                texts = map(tokens, utf8(batch))
-                ids = [v.model_ids(words, v.numbers(words)) for words in texts]
-                run_texts(shape, v.tree, flat, ids, squares)
-                seen += sum(map(len, ids))
+                words, starts = split_words(batch)
+                ids = v.model_ids(words, v.numbers(words))
+                run_texts(shape, v.tree, flat, np.split(ids, starts[1:]), squares)
+                seen += len(ids)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen], "model": [flat.tobytes()]})
         return over
@@ -182,23 +191,22 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = known.value
         for batch in slices(batches, 2000):
-            ids, out = [], []
-            for text in utf8(batch):
-                words = tokens(text)
-                n = v.numbers(words)
-                logs, named = v.log_count[n], v.model_ids(words, n)
-                in_tree = named >= shape.words
-                rare = Counter(w for w, x in zip(words, n.tolist(), strict=True) if x < 0)
-                ids.append(named)
-                shares = logs[in_tree] - v.log_total[named[in_tree] - shape.words]
-                out.append((len(n), int((n >= 0).sum()), float(logs.sum()), float(shares.sum()), list(rare.items())))
-            found = run_texts(shape, v.tree, model.value, ids) / np.log(10)
-            columns = list(zip(*out, strict=True)) if out else [()] * 5
+            words, starts = split_words(batch)
+            n = v.numbers(words)
+            logs, named = v.log_count[n], v.model_ids(words, n)
+            shares = np.where(named >= shape.words, logs - v.log_total[np.maximum(named - shape.words, 0)], 0)
+            unknown = np.flatnonzero(n < 0)
+            rare = [Counter() for _ in starts]
+            for text, word in zip((np.searchsorted(starts, unknown, side="right") - 1).tolist(),
+                                  words.take(pa.array(unknown)).to_pylist(), strict=True):
+                rare[text][word] += 1
+            found = run_texts(shape, v.tree, model.value, np.split(named, starts[1:])) / np.log(10)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(found, pa.float64()),
-                 *(pa.array(c, t) for c, t in zip(columns, (
-                     pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.map_(pa.binary(), pa.int64())), strict=True))],
+                 pa.array(np.diff(starts, append=len(words)), pa.int64()),
+                 pa.array(np.add.reduceat(n >= 0, starts, dtype=np.int64)),
+                 pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(shares, starts)),
+                 pa.array([list(r.items()) for r in rare], pa.map_(pa.binary(), pa.int64()))],
                 ["doc_id", "held_out", "model", "n_tokens", "n_known", "logs", "leaf_logs", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

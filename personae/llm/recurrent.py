@@ -22,6 +22,8 @@ LANES = 128
 RATE = 0.1
 LEVELS = 4
 KEPT_BYTES = 31 << 20
+CACHED = 1 << 13
+SAFE_EXPONENT = 80  # the exponential of a 32-bit float is neither zero nor infinite up to here
 
 
 class Shape(NamedTuple):
@@ -102,22 +104,24 @@ def _softmax_step(x: np.ndarray, weights: np.ndarray, target: np.ndarray,
                   grads: np.ndarray | None, prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probabilities of the targets, and the gradient for ``x`` when training.
 
-    ``x`` has a column for each target; its last row is all ones, for the biases.
+    ``x`` has a row for each target; its last column is all ones, for the biases.
     """
-    scores = weights.T @ x
+    scores = x @ weights
     if prior is not None:
         scores += prior
-    scores -= scores.max(axis=0)
-    columns = np.arange(len(target))
-    picked = scores[target, columns]
+    if max(scores.max(), -scores.min()) > SAFE_EXPONENT:
+        scores -= scores.max(axis=1, keepdims=True)
+    flat, width = scores.reshape(-1), scores.shape[1]
+    at = np.arange(0, len(flat), width) + target
+    picked = flat[at]
     np.exp(scores, out=scores)
-    total = scores.sum(axis=0)
+    total = scores @ np.ones(width, np.float32)
     if grads is None:
         return picked - np.log(total), None
-    scores /= total
-    scores[target, columns] -= 1
-    grads += x @ scores.T
-    return picked - np.log(total), weights[:-1] @ scores
+    scores *= (1 / total)[:, None]
+    flat[at] -= 1
+    grads += x.T @ scores
+    return picked - np.log(total), scores @ weights[:-1].T
 
 
 def _order(keys: np.ndarray) -> np.ndarray:
@@ -126,11 +130,17 @@ def _order(keys: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each of ``values`` to its row of ``total``; rows may repeat."""
-    if len(rows):
-        order = _order(rows)
-        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total[rows[order][starts]] += np.add.reduceat(values[order], starts, axis=0)
+    """Add each column of ``values`` to its row of ``total``; rows may repeat."""
+    for column, v in zip(total.T, values, strict=True):
+        np.add.at(column, rows, v)
+
+
+def _descend(flat: np.ndarray, grads: np.ndarray, squares: np.ndarray) -> None:
+    """One step against ``grads``, in parts that stay in the processor's cache."""
+    for start in range(0, len(flat), CACHED):
+        part = slice(start, start + CACHED)
+        squares[part] += grads[part] * grads[part]
+        flat[part] -= RATE * grads[part] / np.sqrt(squares[part] + 1e-8)
 
 
 def run_window(shape: Shape, tree: list[np.ndarray], p: dict, g: dict | None, state: np.ndarray, before: np.ndarray,
@@ -154,7 +164,7 @@ def run_window(shape: Shape, tree: list[np.ndarray], p: dict, g: dict | None, st
     inputs[leaves] += p["inputs"][lower]
     # Lanes come last from here on, so that each operation runs along them.
     inputs = np.ascontiguousarray(inputs.reshape(steps, width, -1).transpose(0, 2, 1))
-    keep = (~fresh).astype(np.float32)
+    keep, starts = (~fresh).astype(np.float32), fresh.any(axis=1).tolist()
     old, new, n, a = (np.empty((steps, STATE, width), np.float32) for _ in range(4))
     gates = np.empty((steps, 2 * STATE, width), np.float32)
     z, r = gates[:, :STATE], gates[:, STATE:]
@@ -179,51 +189,51 @@ def run_window(shape: Shape, tree: list[np.ndarray], p: dict, g: dict | None, st
     label = np.where(target < shape.words, np.searchsorted(shape.firsts, target, side="right"), 0)
     order = _order(label)
     at, target, label = at[order], target[order], label[order]
-    hidden = np.ones((STATE + 1, len(at)), np.float32)
-    hidden[:-1] = new.transpose(1, 0, 2).reshape(STATE, -1)[:, at]
+    hidden = np.ones((len(at), STATE + 1), np.float32)
+    hidden[:, :-1] = new.transpose(0, 2, 1).reshape(-1, STATE)[at]
     logp, back = _softmax_step(hidden, p["classes"], label, g and g["classes"])
     bounds = np.searchsorted(label, np.arange(len(shape.firsts) + 2))
     for c, (first, last) in enumerate(zip(shape.firsts, (*shape.firsts[1:], shape.words), strict=True), 1):
         rows = slice(bounds[c], bounds[c + 1])
         if rows.start < rows.stop and last - first > 1:
-            more, dx = _softmax_step(hidden[:, rows], p["outputs"][:, first:last], target[rows] - first,
+            more, dx = _softmax_step(hidden[rows], p["outputs"][:, first:last], target[rows] - first,
                                      g and g["outputs"][:, first:last])
             logp[rows] += more
             if g is not None:
-                back[:, rows] += dx
+                back[rows] += dx
     rows = slice(0, bounds[1])
     if rows.stop and shape.branches > 1:
         leaf = target[rows] - shape.words
         for level, prior in enumerate(tree):
             node, digit = np.divmod(leaf // shape.branches ** (LEVELS - 1 - level), shape.branches)
-            more, dx = _softmax_step(hidden[:, rows], p["levels"][level], digit, g and g["levels"][level],
-                                     prior[node].T)
+            more, dx = _softmax_step(hidden[rows], p["levels"][level], digit, g and g["levels"][level],
+                                     prior[node])
             logp[rows] += more
             if g is not None:
-                back[:, rows] += dx
+                back[rows] += dx
     out = np.zeros(steps * width, np.float32)
     out[at] = logp
     if g is not None:
-        dnew = np.zeros((STATE, steps * width), np.float32)
-        dnew[:, at] = back
-        dnew = dnew.reshape(STATE, steps, width)
+        dnew = np.zeros((steps * width, STATE), np.float32)
+        dnew[at] = back
+        dnew = np.ascontiguousarray(dnew.reshape(steps, width, STATE).transpose(0, 2, 1))
         to_n, to_z, to_r = (1 - z) * (1 - n * n), (old - n) * z * (1 - z), a * r * (1 - r)
-        dinputs, dinto = np.empty_like(inputs), np.empty_like(inputs)
+        dinputs, dinto = np.empty((3 * STATE, steps, width), np.float32), np.empty_like(inputs)
         dh = np.zeros((STATE, width), np.float32)
         for t in reversed(range(steps)):
-            d = dnew[:, t] + dh
-            dn = np.multiply(d, to_n[t], out=dinputs[t, 2 * STATE:])
+            d = np.add(dnew[t], dh, out=dnew[t])
+            dn = np.multiply(d, to_n[t], out=dinputs[2 * STATE:, t])
             np.multiply(d, to_z[t], out=dinto[t, :STATE])
             np.multiply(dn, to_r[t], out=dinto[t, STATE:2 * STATE])
             np.multiply(dn, r[t], out=dinto[t, 2 * STATE:])
             d *= z[t]
             d += p["recurrent"] @ dinto[t]
-            dh = np.multiply(d, keep[t], out=d)
-        dinputs[:, :2 * STATE] = dinto[:, :2 * STATE]
+            dh = np.multiply(d, keep[t], out=d) if starts[t] else d
+        dinputs[:2 * STATE] = dinto[:, :2 * STATE].transpose(1, 0, 2)
         g["recurrent"] += (old @ dinto.transpose(0, 2, 1)).sum(axis=0)
-        dinputs = dinputs.transpose(0, 2, 1).reshape(-1, 3 * STATE)
+        dinputs = dinputs.reshape(3 * STATE, -1)
         _add_rows(g["inputs"], places, dinputs)
-        _add_rows(g["inputs"], lower, dinputs[leaves])
+        _add_rows(g["inputs"], lower, dinputs[:, leaves])
     return out.reshape(steps, width), state
 
 
@@ -244,8 +254,10 @@ def run_texts(shape: Shape, tree: list[np.ndarray], flat: np.ndarray, texts: lis
     fresh = np.diff(owner, axis=0, prepend=np.full((1, owner.shape[1]), -1)) != 0
     before = np.where(fresh, -1, np.vstack([words[:1], words[:-1]]))
     p, state = unpack(shape, flat), np.zeros((STATE, words.shape[1]), np.float32)
-    for start in range(0, len(words), WINDOW):
-        part, width = slice(start, start + WINDOW), int(active[start])
+    # Scores do not depend on the length of a window, and long ones take less time.
+    window = 4 * WINDOW if squares is None else WINDOW
+    for start in range(0, len(words), window):
+        part, width = slice(start, start + window), int(active[start])
         grads = None if squares is None else np.zeros_like(flat)
         logp, state = run_window(shape, tree, p, None if grads is None else unpack(shape, grads), state[:, :width],
                                  before[part, :width], words[part, :width], fresh[part, :width],
@@ -254,6 +266,5 @@ def run_texts(shape: Shape, tree: list[np.ndarray], flat: np.ndarray, texts: lis
         found += np.bincount(live[live >= 0], logp[live >= 0], minlength=len(texts))
         if grads is not None:
             grads /= WINDOW * words.shape[1]  # windows with few texts left count less
-            squares += grads * grads
-            flat -= RATE * grads / np.sqrt(squares + 1e-8)
+            _descend(flat, grads, squares)
     return found

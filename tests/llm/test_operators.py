@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ import corpus_pipeline
 from personae.llm import exact_dedup, language_id, lm_scoring, mixing, pieces, quality, recurrent, sharding, simhash
 from personae.llm import substring_dedup as words_dedup
 from personae.llm import suffix_dedup as bytes_dedup
+from personae.llm.common import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, text_key string, rank int"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -219,6 +221,14 @@ def test_model_tells_all_words_apart(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_texts_split_together_have_their_own_words(rows):
+    texts = [*(t for _, t, *_ in rows), "A\x0bÉb\x1cC\x85 \x00 d", "\t\nx\r\x0c y  "]
+    for batch in slices([pa.record_batch([pa.array(texts)], ["text"]).slice(1)], 30):
+        words, starts = lm_scoring.split_words(batch)
+        found = [part.tolist() for part in np.split(np.array(words.to_pylist(), object), starts[1:])]
+        assert found == [lm_scoring.tokens((t or "").encode()) for t in batch["text"].to_pylist()]
+
+
 def test_probabilities_of_all_words_sum_to_one():
     counts, branches = np.array([9, 5, 3]), 2
     shape = recurrent.classes_of(counts, 2, branches)
